@@ -19,7 +19,7 @@ YEAR_TEXT = r"^\d{4}$"
 
 def parse_date(col: Column, fmt: str) -> Column:
     """Text in ``fmt`` (``dd/MM/yyyy``, ``yyyyMMdd`` ...) to a date; bad text gives NULL."""
-    return F.try_to_date(col, F.lit(fmt))
+    return F.try_to_date(col, fmt)
 
 
 def standardize_dates(df: DataFrame, cols: Sequence[str], fmt: str) -> DataFrame:
@@ -77,7 +77,7 @@ def partial_date_parts(df: DataFrame, col: str) -> DataFrame:
     finer parts NULL; any other text gives all parts NULL.
     """
     text = F.col(col)
-    full = F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    full = F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
     year_only = F.when(text.rlike(YEAR_TEXT), text.try_cast("int"))
     year = F.coalesce(F.year(full), year_only)
     return df.withColumns(

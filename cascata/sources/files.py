@@ -73,7 +73,7 @@ def ingestion_date_from_path(path: Column) -> Column:
         F.regexp_extract(path, DATED_FOLDER_PATTERN, 2),
         F.regexp_extract(path, DATED_FOLDER_PATTERN, 3),
     )
-    return F.try_to_date(F.nullif(text, F.lit("--")), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.nullif(text, F.lit("--")), "yyyy-MM-dd")
 
 
 def kind_from_path(path: Column) -> Column:
