@@ -299,6 +299,16 @@ def merge_sources(
     return joined.select(*cols)
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    Beyond the bound the frame is returned unmarked and the join falls back
+    to a shuffle join.  Meant for stored lookup tables, whose count is cheap.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df
+
+
 def attach_scalar(df: DataFrame, scalar_df: DataFrame, out: str) -> DataFrame:
     """Add the single value of a one-row, one-column frame as a column.
 
