@@ -360,8 +360,8 @@ def rental_lossless_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 RENTAL_DEPENDENCY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{entity}' AS entity, CAST({key} AS BIGINT) AS key_value, count(DISTINCT ({', '.join(cols)})) AS variants "
-    f"FROM rental_wide GROUP BY {key} HAVING count(DISTINCT ({', '.join(cols)})) > 1"
+    f"SELECT '{entity}' AS entity, CAST({key} AS BIGINT) AS key_value, count(DISTINCT ROW({', '.join(cols)})) AS variants "
+    f"FROM rental_wide GROUP BY {key} HAVING count(DISTINCT ROW({', '.join(cols)})) > 1"
     for entity, (key, cols) in DEPENDENCIES.items()
 )
 
