@@ -473,6 +473,15 @@ def api_listings_trusted_job(spark: SparkSession, root: str, out: str | None = N
     return read_kind_tables(spark, out).select(*trusted.columns)
 
 
+def api_details_trusted_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write trusted detail records per kind, partitioned by ingestion date; read them back."""
+    out = out or fresh_folder(spark, "trusted_details")
+    trusted = trusted_details_table(spark, root).drop("file_path", "position")
+    for kind, folder in (("movie", "movies"), ("series", "series")):
+        write_partitioned(trusted.filter(F.col("kind") == kind), f"{out}/{folder}", "ingestion_date")
+    return read_kind_tables(spark, out).select(*trusted.columns)
+
+
 def api_detail_hydration_job(spark: SparkSession, root: str) -> DataFrame:
     return api_detail_hydration(load_table(spark, root, "api_listing_files"), load_table(spark, root, "api_detail_files"))
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from cascata.functions.dates import combine_date_time_expr
 from cascata.operators.keys import assign_dense_ids
+from cascata.operators.quality import Rule, check_constraints
 from cascata.operators.relational import bounded_broadcast
 from cascata.sources.files import load_table
 
@@ -308,6 +309,44 @@ def rental_lossless_check(wide: DataFrame) -> DataFrame:
     )
 
 
+# Keys, required columns and references of the normalised model.
+MODEL_RULES = [
+    Rule("country", "primary_key", ("country_id",)),
+    Rule("state", "primary_key", ("state_id",)),
+    Rule("city", "primary_key", ("city_id",)),
+    Rule("customer", "primary_key", ("customer_id",)),
+    Rule("seller", "primary_key", ("seller_id",)),
+    Rule("brand", "primary_key", ("brand_id",)),
+    Rule("model", "primary_key", ("model_id",)),
+    Rule("fuel", "primary_key", ("fuel_id",)),
+    Rule("car", "primary_key", ("car_id",)),
+    Rule("rental", "primary_key", ("rental_id",)),
+    Rule("state", "foreign_key", ("country_id",), "country", ("country_id",)),
+    Rule("city", "foreign_key", ("state_id",), "state", ("state_id",)),
+    Rule("customer", "foreign_key", ("city_id",), "city", ("city_id",)),
+    Rule("seller", "foreign_key", ("state_id",), "state", ("state_id",)),
+    Rule("model", "foreign_key", ("brand_id",), "brand", ("brand_id",)),
+    Rule("car", "foreign_key", ("model_id",), "model", ("model_id",)),
+    Rule("car", "foreign_key", ("fuel_id",), "fuel", ("fuel_id",)),
+    Rule("rental", "foreign_key", ("customer_id",), "customer", ("customer_id",)),
+    Rule("rental", "foreign_key", ("car_id",), "car", ("car_id",)),
+    Rule("rental", "foreign_key", ("seller_id",), "seller", ("seller_id",)),
+    Rule("customer", "not_null", ("name", "city_id")),
+    Rule("seller", "not_null", ("name", "state_id")),
+    Rule("car", "not_null", ("model_id", "fuel_id")),
+    Rule("rental", "not_null", ("pickup_ts", "customer_id", "car_id", "seller_id")),
+]
+
+
+def rental_constraint_violations(wide: DataFrame) -> DataFrame:
+    """Primary-key, foreign-key and NOT NULL violations of the normalised model.
+
+    A seller whose state no customer lives in, for instance, shows up as a
+    NULL ``state_id`` instead of breaking the load.
+    """
+    return check_constraints(normalize_rentals(wide), MODEL_RULES)
+
+
 # ---------------------------------------------------------------------------
 # Runners over a table root
 # ---------------------------------------------------------------------------
@@ -355,6 +394,10 @@ def rental_normalize_job(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def rental_constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_constraint_violations(_wide(spark, root))
+
+
 def rental_lossless_check_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_lossless_check(_wide(spark, root))
 
