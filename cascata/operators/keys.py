@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,13 +42,16 @@ def assign_dense_ids(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = "__dense_tie"
     # The tie-break only spreads rows that are equal in every key; their
-    # relative order is free.
+    # relative order is free.  The input is kept (memory, then local disk)
+    # while the range bounds are sampled and the rows shuffled, so the plan
+    # that produces it runs once, not once per pass.
+    source = df.withColumn(tie, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        df.withColumn(tie, F.monotonically_increasing_id())
-        .repartitionByRange(n, *order, F.col(tie))
+        source.repartitionByRange(n, *order, F.col(tie))
         .sortWithinPartitions(*order, F.col(tie))
         .checkpoint(eager=True)
     )
+    source.unpersist()
     part = "__dense_part"
     local = "__dense_local"
     numbered = ranged.withColumn(part, F.spark_partition_id()).withColumn(

@@ -133,3 +133,19 @@ SELECT nullif(upper(canal), '') AS canal, nullif(upper(densidade_canal), '') AS
        nullif(translate(nr_identificacao, '.', ''), '') AS nr_identificacao,
        try_strptime(data_inicio_oferta, '%d/%m/%Y')::DATE AS data_inicio_oferta
 FROM channel_registry"""
+
+CHANNEL_SUMMARY_SQL = f"""
+WITH c AS ({CHANNELS_CLEAN_SQL})
+SELECT '{SUMMARY_LABEL}' AS about, count(*) AS total,
+       count(*) FILTER (WHERE lower(densidade_canal) = 'alta definição') AS hd,
+       count(*) FILTER (WHERE lower(pais_programadora) IS NOT NULL AND lower(pais_programadora) <> 'brasil') AS "foreign",
+       count(*) FILTER (WHERE contains(classificacao_programadora, 'art.17')) AS art17
+FROM c
+WHERE (cnpj_programadora IS NOT NULL
+       AND date_sub('year', data_inicio_oferta, DATE '2024-12-31') <= date_sub('year', DATE '2010-01-01', DATE '2024-12-31'))
+   OR contains(tipo_conteudo_canal, 'geral')"""
+
+CHANNEL_TAX_ID_PSEUDONYMS_SQL = f"""
+WITH c AS ({CHANNELS_CLEAN_SQL})
+SELECT cnpj_programadora, sha1(cnpj_programadora) AS tax_id_digest, count(*) AS channels
+FROM c WHERE cnpj_programadora IS NOT NULL GROUP BY cnpj_programadora"""

@@ -698,3 +698,14 @@ SELECT a.artist_name, coalesce(known, 0) AS known_titles, coalesce(resolved, 0)
        coalesce(animation, 0) AS animation,
        CASE WHEN coalesce(resolved, 0) > 0 THEN animation / resolved END AS share
 FROM a LEFT JOIN s USING (artist_name)"""
+
+API_LISTINGS_TRUSTED_SQL = f"""
+WITH rec AS ({_sql_records('api_listing_files')}),
+g AS (SELECT kind, map_from_entries(list(struct_pack(k := genre_id, v := name))) AS m
+      FROM (SELECT DISTINCT kind, genre_id, name FROM api_genres) GROUP BY kind)
+SELECT rec.kind, r.id AS id, coalesce(r.title, r.name) AS title, coalesce(r.original_title, r.original_name) AS original_title,
+       try_strptime(coalesce(nullif(r.release_date, ''), nullif(r.first_air_date, '')), '%Y-%m-%d')::DATE AS release_date,
+       list_transform(r.genre_ids, lambda x: g.m[x]) AS genres, r.original_language AS original_language,
+       r.popularity AS popularity, r.vote_average AS vote_average, r.vote_count AS vote_count, r.adult AS adult,
+       CASE WHEN rec.kind = 'movie' THEN r.video END AS video, r.origin_country AS origin_country, ingestion_date
+FROM rec LEFT JOIN g ON g.kind = CASE rec.kind WHEN 'movie' THEN 'movie' WHEN 'series' THEN 'tv' END"""

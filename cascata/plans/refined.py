@@ -653,8 +653,9 @@ merged AS (
          CASE WHEN a.has_api THEN a.person_name ELSE l.person_name END AS person_name,
          CASE WHEN a.has_api THEN a.person_gender ELSE l.person_gender END AS person_gender,
          l.birth_year, l.death_year,
-         CASE WHEN a.has_api THEN a.occupation ELSE l.occupation END AS occupation
-  FROM local_prepared l FULL OUTER JOIN (SELECT *, true AS has_api FROM api_prepared) a
+         CASE WHEN a.has_api THEN a.occupation ELSE l.occupation END AS occupation,
+         coalesce(l.has_local, false) AS has_local, coalesce(a.has_api, false) AS has_api
+  FROM (SELECT *, true AS has_local FROM local_prepared) l FULL OUTER JOIN (SELECT *, true AS has_api FROM api_prepared) a
     ON l.title = a.title AND l.genre = a.genre AND l.person_name = a.person_name
    AND l."character" = a."character" AND l.occupation = a.occupation),
 unified AS (
@@ -712,3 +713,120 @@ SELECT row_number() OVER (ORDER BY complete_date) AS id, complete_date,
        CAST(weekofyear(full_date) AS INTEGER) AS week,
        CAST(floor(coalesce(year(full_date), year_only) / 10) * 10 AS INTEGER) AS decade
 FROM p"""
+
+
+def _star_ctes() -> str:
+    """The CTEs above plus identities, the seven star tables and per-title figures."""
+    return _sql_ctes() + """,
+nodes_of AS (
+  SELECT id, CASE WHEN coalesce(imdb_id, '') <> '' THEN 'i:' || imdb_id
+                  WHEN tmdb_id IS NOT NULL THEN 't:' || coalesce(type, '') || ':' || CAST(tmdb_id AS VARCHAR)
+                  ELSE 'n:' || coalesce(type, '') || ':' || coalesce(title, '') END AS node
+  FROM unified),
+links AS (
+  SELECT DISTINCT 'i:' || imdb_id AS src, 't:' || coalesce(type, '') || ':' || CAST(tmdb_id AS VARCHAR) AS dst
+  FROM unified WHERE coalesce(imdb_id, '') <> '' AND tmdb_id IS NOT NULL),
+und AS (SELECT src, dst FROM links UNION SELECT dst, src FROM links),
+reach(node, label) AS (
+  SELECT node, node FROM (SELECT node FROM nodes_of UNION SELECT src FROM und)
+  UNION
+  SELECT und.dst, reach.label FROM reach JOIN und ON reach.node = und.src),
+comp AS (SELECT node, min(label) AS identity FROM reach GROUP BY node),
+ukeyed AS (SELECT u.*, comp.identity FROM unified u JOIN nodes_of USING (id) JOIN comp USING (node)),
+media AS (
+  SELECT identity,
+         coalesce(min(title) FILTER (WHERE tmdb_id IS NOT NULL), min(title) FILTER (WHERE tmdb_id IS NULL)) AS title,
+         min(tmdb_id) AS tmdb_id,
+         coalesce(min(imdb_id) FILTER (WHERE tmdb_id IS NOT NULL), min(imdb_id) FILTER (WHERE tmdb_id IS NULL)) AS imdb_id,
+         coalesce(min(type) FILTER (WHERE tmdb_id IS NOT NULL), min(type) FILTER (WHERE tmdb_id IS NULL)) AS type
+  FROM ukeyed GROUP BY identity),
+dim_media AS (
+  SELECT row_number() OVER (ORDER BY title NULLS FIRST, tmdb_id NULLS FIRST, imdb_id NULLS FIRST, type NULLS FIRST) AS id, *
+  FROM media),
+dim_genre AS (SELECT row_number() OVER (ORDER BY genre) AS id, genre FROM (SELECT DISTINCT genre FROM unified WHERE genre IS NOT NULL)),
+dim_country AS (
+  SELECT row_number() OVER (ORDER BY origin_country) AS id, origin_country
+  FROM (SELECT DISTINCT origin_country FROM unified WHERE origin_country IS NOT NULL)),
+dim_occupation AS (
+  SELECT row_number() OVER (ORDER BY occupation) AS id, occupation
+  FROM (SELECT DISTINCT occupation FROM unified WHERE occupation IS NOT NULL)),
+dim_people AS (
+  SELECT row_number() OVER (ORDER BY person_tmdb_id NULLS FIRST, person_name NULLS FIRST) AS id,
+         person_tmdb_id AS people_tmdb_id, person_name AS people_name, min(person_gender) AS people_gender,
+         min(birth_year) AS birth_year, min(death_year) AS death_year
+  FROM unified WHERE person_tmdb_id IS NOT NULL OR person_name IS NOT NULL GROUP BY person_tmdb_id, person_name),
+date_values AS (
+  SELECT DISTINCT complete_date FROM (
+    SELECT release_date AS complete_date FROM unified UNION ALL SELECT end_date FROM unified
+    UNION ALL SELECT strftime(ingestion_date, '%Y-%m-%d') FROM unified)
+  WHERE complete_date IS NOT NULL AND complete_date <> ''),
+dim_date AS (
+  SELECT row_number() OVER (ORDER BY complete_date) AS id, complete_date,
+         CAST(coalesce(year(full_date), year_only) AS INTEGER) AS year,
+         CAST(floor(coalesce(year(full_date), year_only) / 10) * 10 AS INTEGER) AS decade
+  FROM (SELECT complete_date,
+               CASE WHEN regexp_full_match(complete_date, '\\d{4}-\\d{2}-\\d{2}') THEN try_strptime(complete_date, '%Y-%m-%d')::DATE END AS full_date,
+               CASE WHEN regexp_full_match(complete_date, '\\d{4}') THEN CAST(complete_date AS INTEGER) END AS year_only
+        FROM date_values)),
+fact AS (
+  SELECT u.id, dr.id AS release_date, de.id AS end_date, di.id AS ingestion_date, m.id AS media_id, g.id AS genre_id,
+         c.id AS origin_country, p.id AS people_id, o.id AS occupation_id, u.minute_duration, u.vote_average,
+         u.vote_count, u.budget, u.revenue, u.popularity
+  FROM ukeyed u
+  LEFT JOIN dim_date dr ON dr.complete_date = u.release_date
+  LEFT JOIN dim_date de ON de.complete_date = u.end_date
+  LEFT JOIN dim_date di ON di.complete_date = strftime(u.ingestion_date, '%Y-%m-%d')
+  LEFT JOIN dim_media m ON m.identity = u.identity
+  LEFT JOIN dim_genre g ON g.genre = u.genre
+  LEFT JOIN dim_country c ON c.origin_country = u.origin_country
+  LEFT JOIN dim_occupation o ON o.occupation = u.occupation
+  LEFT JOIN dim_people p ON p.people_tmdb_id IS NOT DISTINCT FROM u.person_tmdb_id
+                        AND p.people_name IS NOT DISTINCT FROM u.person_name),
+tm AS (
+  SELECT m.id AS media_id, x.popularity, x.budget, x.revenue
+  FROM (SELECT * FROM ukeyed WHERE tmdb_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY identity ORDER BY ingestion_date DESC NULLS LAST, id) = 1) x
+  JOIN dim_media m ON m.identity = x.identity),
+cc AS (SELECT alpha_2 AS code, min(name) AS country_name, min(nullif(region, '')) AS region FROM country_codes GROUP BY alpha_2),
+fc AS (SELECT DISTINCT f.media_id, c.origin_country AS code FROM fact f JOIN dim_country c ON f.origin_country = c.id),
+ty AS (SELECT f.media_id, min(d.year) AS release_year FROM fact f JOIN dim_date d ON f.release_date = d.id
+       WHERE d.year IS NOT NULL GROUP BY f.media_id),
+fg AS (SELECT DISTINCT f.media_id, g.genre FROM fact f JOIN dim_genre g ON f.genre_id = g.id)"""
+
+
+def _star_sql(body: str) -> str:
+    return f"WITH RECURSIVE {_star_ctes()}\n{body}"
+
+
+DIM_MEDIA_SQL = _star_sql("SELECT id, title, tmdb_id, imdb_id, type FROM dim_media")
+FACT_MEDIA_EVALUATION_SQL = _star_sql("SELECT * FROM fact")
+CREDIT_MERGE_MATCH_REPORT_SQL = _star_sql(
+    """SELECT type, occupation, count(*) FILTER (WHERE has_local AND has_api) AS matched,
+       count(*) FILTER (WHERE has_local AND NOT has_api) AS local_only,
+       count(*) FILTER (WHERE has_api AND NOT has_local) AS api_only
+FROM merged GROUP BY type, occupation"""
+)
+REFINED_ROW_AUDIT_SQL = _star_sql(
+    """SELECT 'local_input' AS stage, count(*) AS rows FROM t
+UNION ALL SELECT 'local_filtered', count(*) FROM lk
+UNION ALL SELECT 'local_exploded', count(*) FROM local_prepared
+UNION ALL SELECT 'api_stacked', count(*) FROM stacked
+UNION ALL SELECT 'api_distinct', count(*) FROM ad
+UNION ALL SELECT 'api_exploded', count(*) FROM api_prepared
+UNION ALL SELECT 'unified', count(*) FROM merged
+UNION ALL SELECT 'matched', count(*) FROM merged WHERE has_local AND has_api"""
+)
+REFINED_V2_BUILD_SQL = _star_sql(
+    """SELECT 'dim_genre' AS table_name, count(*) AS row_count FROM dim_genre
+UNION ALL SELECT 'dim_country', count(*) FROM dim_country
+UNION ALL SELECT 'dim_occupation', count(*) FROM dim_occupation
+UNION ALL SELECT 'dim_media', count(*) FROM dim_media
+UNION ALL SELECT 'dim_people', count(*) FROM dim_people
+UNION ALL SELECT 'dim_date', count(*) FROM date_values
+UNION ALL SELECT 'fact_media_evaluation', count(*) FROM fact"""
+)
+STAR_INTEGRITY_CHECK_SQL = """
+SELECT * FROM (VALUES ('dup_genre', 0), ('dup_country', 0), ('dup_occupation', 0), ('dup_media', 0), ('dup_people', 0),
+  ('dup_date', 0), ('dangling_release_date', 0), ('dangling_end_date', 0), ('dangling_ingestion_date', 0),
+  ('dangling_media_id', 0), ('dangling_genre_id', 0), ('dangling_origin_country', 0), ('dangling_people_id', 0),
+  ('dangling_occupation_id', 0), ('fact_vs_unified', 0)) AS v("check", violations)"""
