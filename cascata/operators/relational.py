@@ -191,6 +191,17 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, keys: Sequence[str] |
     return df.sample(fraction=fraction, seed=seed)
 
 
+def sample_stride(df: DataFrame, order_by: Sequence[Column | str], step: int, out: str = "row_number") -> DataFrame:
+    """Every ``step``-th row of an ordering (rows 1, 1 + step, ...), numbered.
+
+    The numbering is the distributed dense numbering, not a global window.
+    """
+    from cascata.operators.keys import assign_dense_ids
+
+    numbered = assign_dense_ids(df, order_by, out=out)
+    return numbered.filter((F.col(out) - F.lit(1)) % F.lit(step) == F.lit(0))
+
+
 # ---------------------------------------------------------------------------
 # Joins
 # ---------------------------------------------------------------------------
@@ -309,6 +320,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(df) if rows <= max_rows else df
 
 
+def enrich_geography(df: DataFrame, countries: DataFrame, code_col: str, max_rows: int = 100_000) -> DataFrame:
+    """Add country name and region by ISO alpha-2 code (``NA`` is a code, blank region is NULL).
+
+    The country table is reduced to one row per code and broadcast after a
+    size check, so a code never multiplies rows.
+    """
+    lookup = countries.groupBy(F.col("alpha_2").alias("__code")).agg(
+        F.min("name").alias("country_name"), F.min(F.nullif("region", F.lit(""))).alias("region")
+    )
+    side = bounded_broadcast(lookup, max_rows)
+    return df.join(side, F.col(code_col) == F.col("__code"), "left").drop("__code")
+
+
 def attach_scalar(df: DataFrame, scalar_df: DataFrame, out: str) -> DataFrame:
     """Add the single value of a one-row, one-column frame as a column.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cascata.operators.relational import bounded_broadcast
+from cascata.operators.relational import bounded_broadcast, enrich_geography
 from cascata.plans.refined import Star, _star_sql, star_for
 from cascata.sources.files import load_table
 
@@ -80,13 +80,6 @@ class StarTables:
         )
 
 
-def country_lookup(countries: DataFrame) -> DataFrame:
-    """One row per alpha-2 code: country name and region (blank region → NULL)."""
-    return countries.groupBy(F.col("alpha_2").alias("country_code")).agg(
-        F.min("name").alias("country_name"), F.min(F.nullif("region", F.lit(""))).alias("region")
-    )
-
-
 def _title_countries(t: StarTables) -> DataFrame:
     return t.fact_with("country").filter(F.col("country_code").isNotNull()).select("media_id", "country_code").distinct()
 
@@ -97,7 +90,7 @@ def popularity_by_country(t: StarTables, countries: DataFrame) -> DataFrame:
     per_country = pairs.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("titles"), F.avg("popularity").alias("mean_popularity")
     )
-    named = per_country.join(bounded_broadcast(country_lookup(countries)), "country_code", "left")
+    named = enrich_geography(per_country, countries, "country_code")
     return named.select(
         F.col("country_code").alias("origin_country"), "country_name", "region", "titles", "mean_popularity"
     )
@@ -106,7 +99,7 @@ def popularity_by_country(t: StarTables, countries: DataFrame) -> DataFrame:
 def titles_by_country(t: StarTables, countries: DataFrame) -> DataFrame:
     """Distinct titles per origin country, with the country's name."""
     per_country = _title_countries(t).groupBy("country_code").agg(F.count(F.lit(1)).alias("titles"))
-    named = per_country.join(bounded_broadcast(country_lookup(countries)), "country_code", "left")
+    named = enrich_geography(per_country, countries, "country_code")
     return named.select(F.col("country_code").alias("origin_country"), "country_name", "titles")
 
 
@@ -121,9 +114,7 @@ def titles_by_country_approx(t: StarTables) -> DataFrame:
 
 def production_by_region(t: StarTables, countries: DataFrame) -> DataFrame:
     """Distinct titles per (world region, release year); a title counts once per region."""
-    regions = _title_countries(t).join(
-        bounded_broadcast(country_lookup(countries).select("country_code", "region")), "country_code", "left"
-    ).select("media_id", "region").distinct()
+    regions = enrich_geography(_title_countries(t), countries, "country_code").select("media_id", "region").distinct()
     with_year = regions.join(t.title_release_year(), "media_id", "left")
     return with_year.groupBy("region", "release_year").agg(F.count_distinct("media_id").alias("titles"))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cascata.functions.text import NULL_TOKENS, null_if_token, recode_expr
 from cascata.operators.keys import assert_unique, assign_dense_ids, md5_key
-from cascata.operators.relational import key_hash_fraction
+from cascata.operators.relational import key_hash_fraction, sample_stride
 from cascata.session import fresh_folder
 from cascata.sources.files import ingestion_date_from_path, kind_from_path, load_table
 from cascata.sources.sinks import envelope_batches, land_raw, write_partitioned
@@ -329,8 +329,7 @@ TRUSTED_LOCAL_COLUMNS = [target for _, target, _ in LOCAL_FIELDS] + ["kind", "in
 
 def credits_stride_sample(trusted_local: DataFrame, step: int = 100) -> DataFrame:
     """Every ``step``-th trusted credit row in ascending order of all columns."""
-    numbered = assign_dense_ids(trusted_local, list(TRUSTED_LOCAL_COLUMNS), out="row_number")
-    kept = numbered.filter((F.col("row_number") - F.lit(1)) % F.lit(step) == F.lit(0))
+    kept = sample_stride(trusted_local, list(TRUSTED_LOCAL_COLUMNS), step)
     return kept.select("row_number", "id", "artist_name", "character", "ingestion_date")
 
 

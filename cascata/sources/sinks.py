@@ -41,18 +41,20 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], mode: str = "overwrite") -> None:
     """Parquet table partitioned by ``by`` (for example ``ingestion_date``).
 
-    Rows are clustered by the partition value first, so each task writes few
-    files instead of one per partition value it happens to hold.
+    Rows are clustered by the partition value first (a ``rebalance`` hint),
+    so each task writes few files instead of one per partition value it holds;
+    adaptive execution splits a partition value that holds a large share of
+    the rows over several tasks and merges small ones.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, by: str | Sequence[str], fmt: str = "parquet", **options: str) -> None:
     """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
     cols = [by] if isinstance(by, str) else list(by)
     (
-        df.repartition(*cols)
+        df.hint("rebalance", *cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**options)
