@@ -63,6 +63,10 @@ UNIFIED_COLUMNS = [
     "origin_country", "person_tmdb_id", "person_name", "person_gender", "birth_year", "death_year",
     "occupation",
 ]
+# Dimensions of naturally bounded size (genres, countries, occupations,
+# dates) are numbered in one task when they hold at most this many rows.
+SMALL_DIMENSION_ROWS = 100_000
+
 # Numbering order of unified rows: these first, then every other column.
 UNIFIED_LEADING_ORDER = ["release_date", "title", "genre", "person_name"]
 
@@ -267,7 +271,7 @@ def unify_credits(local_prepared: DataFrame, api_prepared: DataFrame) -> DataFra
 def value_dimension(unified: DataFrame, col: str) -> DataFrame:
     """Distinct non-NULL values of one column, numbered in binary order."""
     values = unified.filter(F.col(col).isNotNull()).select(col).distinct()
-    return assign_dense_ids(values, [col]).select("id", col)
+    return assign_dense_ids(values, [col], small_rows=SMALL_DIMENSION_ROWS).select("id", col)
 
 
 def media_dimension_with_identity(unified: DataFrame) -> DataFrame:
@@ -310,7 +314,7 @@ def date_dimension(unified: DataFrame) -> DataFrame:
     )
     values = texts.filter(F.col("complete_date").isNotNull() & (F.col("complete_date") != F.lit(""))).distinct()
     parts = partial_date_parts(values, "complete_date")
-    numbered = assign_dense_ids(parts, ["complete_date"])
+    numbered = assign_dense_ids(parts, ["complete_date"], small_rows=SMALL_DIMENSION_ROWS)
     return numbered.select("id", "complete_date", "year", "month", "day", "quarter", "week", "decade")
 
 

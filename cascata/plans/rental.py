@@ -36,6 +36,9 @@ WIDE_COLUMNS = [
     "data_entrega", "hora_entrega", "id_vendedor", "nome_vendedor", "sexo_vendedor", "estado_vendedor",
 ]
 
+# Geography and car-make levels are numbered in one task up to this size.
+SMALL_LEVEL_ROWS = 100_000
+
 # Entities of the export: key column and the columns that depend on it.
 DEPENDENCIES = {
     "rental": ("id_locacao", [c for c in WIDE_COLUMNS if c != "id_locacao"]),
@@ -162,11 +165,11 @@ def rental_geography_ids(wide: DataFrame) -> DataFrame:
         "pais_cliente", "estado_cliente", "cidade_cliente",
     )
     countries = rows.groupBy("country_key").agg(F.min("pais_cliente").alias("country"))
-    countries = assign_dense_ids(countries, ["country_key"], out="country_id")
+    countries = assign_dense_ids(countries, ["country_key"], out="country_id", small_rows=SMALL_LEVEL_ROWS)
     states = rows.groupBy("country_key", "state_key").agg(F.min("estado_cliente").alias("state"))
-    states = assign_dense_ids(states, ["country_key", "state_key"], out="state_id")
+    states = assign_dense_ids(states, ["country_key", "state_key"], out="state_id", small_rows=SMALL_LEVEL_ROWS)
     cities = rows.groupBy("country_key", "state_key", "city_key").agg(F.min("cidade_cliente").alias("city"))
-    cities = assign_dense_ids(cities, ["country_key", "state_key", "city_key"], out="city_id")
+    cities = assign_dense_ids(cities, ["country_key", "state_key", "city_key"], out="city_id", small_rows=SMALL_LEVEL_ROWS)
     joined = cities.join(states, ["country_key", "state_key"]).join(countries, ["country_key"])
     return joined.select("city_id", "city", "state_id", "state", "country_id", "country")
 
@@ -204,7 +207,8 @@ def normalize_rentals(wide: DataFrame) -> dict[str, DataFrame]:
 
     cars = rental_car_dimension(wide)
     brand = assign_dense_ids(
-        cars.filter(F.col("brand").isNotNull()).select(F.col("brand").alias("name")).distinct(), ["name"], out="brand_id"
+        cars.filter(F.col("brand").isNotNull()).select(F.col("brand").alias("name")).distinct(), ["name"],
+        out="brand_id", small_rows=SMALL_LEVEL_ROWS,
     )
     model = assign_dense_ids(
         cars.filter(F.col("model").isNotNull())
@@ -213,6 +217,7 @@ def normalize_rentals(wide: DataFrame) -> dict[str, DataFrame]:
         .distinct(),
         ["brand_id", "name"],
         out="model_id",
+        small_rows=SMALL_LEVEL_ROWS,
     )
     fuel = cars.filter(F.col("fuel_id").isNotNull()).groupBy("fuel_id").agg(F.min("fuel_type").alias("fuel_type"))
     car = (
