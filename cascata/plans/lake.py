@@ -708,3 +708,8 @@ SELECT rec.kind, r.id AS id, coalesce(r.title, r.name) AS title, coalesce(r.orig
        r.popularity AS popularity, r.vote_average AS vote_average, r.vote_count AS vote_count, r.adult AS adult,
        CASE WHEN rec.kind = 'movie' THEN r.video END AS video, r.origin_country AS origin_country, ingestion_date
 FROM rec LEFT JOIN g ON g.kind = CASE rec.kind WHEN 'movie' THEN 'movie' WHEN 'series' THEN 'tv' END"""
+
+CREDITS_STRIDE_SAMPLE_SQL = f"""
+WITH t AS ({TRUSTED_LOCAL_SQL}),
+n AS (SELECT row_number() OVER (ORDER BY {", ".join(f'"{c}" NULLS FIRST' for c in TRUSTED_LOCAL_COLUMNS)}) AS row_number, * FROM t)
+SELECT row_number, id, artist_name, "character", ingestion_date FROM n WHERE (row_number - 1) % 100 = 0"""

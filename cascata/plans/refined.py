@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -398,8 +399,13 @@ def build_star(spark: SparkSession, root: str, out: str, register: bool = True)
     """
     star = Star(out)
     local, api = prepared_sources(spark, root)
+    # Each prepared source feeds the matched, local-only and API-only
+    # branches of the merge; keep it so it is computed once.
+    local, api = local.persist(StorageLevel.MEMORY_AND_DISK), api.persist(StorageLevel.MEMORY_AND_DISK)
     unified = unify_credits(local, api)
     star.paths.update(write_warehouse({"unified_credits": unified}, out))
+    local.unpersist()
+    api.unpersist()
     stored = star.table(spark, "unified_credits")
 
     dims = {
