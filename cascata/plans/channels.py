@@ -15,7 +15,6 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from cascata.functions.dates import parse_date
 from cascata.functions.text import strip_chars, title_case_expr
 from cascata.session import fresh_folder
-from cascata.sources.files import load_table
 from cascata.sources.sinks import EXACT_CSV_READ, write_csv
 
 REGISTRY_FIELDS = [

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cascata.operators.relational import bounded_broadcast, enrich_geography
-from cascata.plans.refined import Star, _star_sql, star_for
+from cascata.plans.refined import Star, star_sql, star_for
 from cascata.sources.files import load_table
 
 # Occupations that make a credit part of the cast.
@@ -299,53 +299,53 @@ def people_per_genre_approx_job(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB SQL stating the same answers, star built in SQL from the raw tables
 # ---------------------------------------------------------------------------
 
-POPULARITY_BY_COUNTRY_SQL = _star_sql(
+POPULARITY_BY_COUNTRY_SQL = star_sql(
     """SELECT code AS origin_country, cc.country_name, cc.region, count(*) AS titles, avg(tm.popularity) AS mean_popularity
 FROM fc LEFT JOIN tm USING (media_id) LEFT JOIN cc USING (code) GROUP BY code, cc.country_name, cc.region"""
 )
-TITLES_BY_COUNTRY_SQL = _star_sql(
+TITLES_BY_COUNTRY_SQL = star_sql(
     """SELECT code AS origin_country, cc.country_name, count(*) AS titles
 FROM fc LEFT JOIN cc USING (code) GROUP BY code, cc.country_name"""
 )
 # Exact counts that the approximate queries estimate.
-EXACT_TITLES_BY_COUNTRY_SQL = _star_sql(
+EXACT_TITLES_BY_COUNTRY_SQL = star_sql(
     "SELECT code AS origin_country, CAST(count(*) AS DOUBLE) AS approx_titles FROM fc GROUP BY code"
 )
-PRODUCTION_BY_REGION_SQL = _star_sql(
+PRODUCTION_BY_REGION_SQL = star_sql(
     """SELECT r.region, ty.release_year, count(DISTINCT r.media_id) AS titles
 FROM (SELECT DISTINCT fc.media_id, cc.region FROM fc LEFT JOIN cc USING (code)) r LEFT JOIN ty USING (media_id)
 GROUP BY r.region, ty.release_year"""
 )
-GENRE_DISTRIBUTION_SQL = _star_sql(
+GENRE_DISTRIBUTION_SQL = star_sql(
     """SELECT g.genre, coalesce(n.titles, 0) AS titles, coalesce(n.titles, 0) / (SELECT count(DISTINCT media_id) FROM fg) AS share
 FROM dim_genre g LEFT JOIN (SELECT genre, count(*) AS titles FROM fg GROUP BY genre) n USING (genre)"""
 )
-OCCUPATION_DISTRIBUTION_SQL = _star_sql(
+OCCUPATION_DISTRIBUTION_SQL = star_sql(
     """, fo AS (SELECT DISTINCT f.people_id, o.occupation FROM fact f JOIN dim_occupation o ON f.occupation_id = o.id
            WHERE f.people_id IS NOT NULL)
 SELECT o.occupation, coalesce(n.people, 0) AS people, coalesce(n.people, 0) / (SELECT count(DISTINCT people_id) FROM fo) AS share
 FROM dim_occupation o LEFT JOIN (SELECT occupation, count(*) AS people FROM fo GROUP BY occupation) n USING (occupation)"""
 )
-GENDER_SPLIT_BY_ROLE_SQL = _star_sql(
+GENDER_SPLIT_BY_ROLE_SQL = star_sql(
     """, pr AS (SELECT DISTINCT CASE WHEN o.occupation IN ('actor', 'actress', 'voice actor') THEN 'cast' ELSE 'crew' END AS role, f.people_id
            FROM fact f JOIN dim_occupation o ON f.occupation_id = o.id WHERE f.people_id IS NOT NULL)
 SELECT role, p.people_gender, count(*) AS people, count(*) / sum(count(*)) OVER (PARTITION BY role) AS share
 FROM pr LEFT JOIN dim_people p ON p.id = pr.people_id GROUP BY role, p.people_gender"""
 )
-GENRE_MIX_BY_TYPE_SQL = _star_sql(
+GENRE_MIX_BY_TYPE_SQL = star_sql(
     """SELECT m.type, fg.genre, count(*) AS titles, count(*) / sum(count(*)) OVER (PARTITION BY m.type) AS share
 FROM fg LEFT JOIN dim_media m ON m.id = fg.media_id GROUP BY m.type, fg.genre"""
 )
-GENRE_HEATMAP_SQL = _star_sql(
+GENRE_HEATMAP_SQL = star_sql(
     """, top AS (SELECT genre FROM fg GROUP BY genre ORDER BY count(*) DESC, genre LIMIT 10)
 SELECT fg.genre, CAST(floor(ty.release_year / 10) * 10 AS INTEGER) AS decade, count(*) AS titles, avg(tm.popularity) AS mean_popularity
 FROM fg JOIN top USING (genre) LEFT JOIN ty USING (media_id) LEFT JOIN tm USING (media_id)
 GROUP BY fg.genre, decade"""
 )
-COUNT_TITLES_WITH_GENRE_SQL = _star_sql(
+COUNT_TITLES_WITH_GENRE_SQL = star_sql(
     "SELECT 'animation' AS genre, count(DISTINCT media_id) AS titles FROM fg WHERE genre = 'animation'"
 )
-GENRE_COOCCURRENCE_BY_DECADE_SQL = _star_sql(
+GENRE_COOCCURRENCE_BY_DECADE_SQL = star_sql(
     """, c AS (
   SELECT CAST(floor(ty.release_year / 10) * 10 AS INTEGER) AS decade, fg.genre, count(*) AS titles
   FROM fg LEFT JOIN ty USING (media_id)
@@ -353,14 +353,14 @@ GENRE_COOCCURRENCE_BY_DECADE_SQL = _star_sql(
   GROUP BY decade, fg.genre)
 SELECT decade, genre, titles, CAST(row_number() OVER (PARTITION BY decade ORDER BY titles DESC, genre) AS INTEGER) AS rank FROM c"""
 )
-TITLE_PROFITABILITY_SQL = _star_sql(
+TITLE_PROFITABILITY_SQL = star_sql(
     """SELECT m.id AS media_id, m.title, tm.budget, tm.revenue,
        CASE WHEN coalesce(tm.revenue, 0) <> 0 THEN tm.revenue - tm.budget END AS profit,
        CASE WHEN coalesce(tm.revenue, 0) <> 0 THEN (tm.revenue - tm.budget) / tm.budget END AS roi,
        CASE WHEN coalesce(tm.revenue, 0) <> 0 THEN tm.revenue > tm.budget END AS profitable
 FROM dim_media m JOIN tm ON tm.media_id = m.id WHERE m.type = 'movie' AND tm.budget > 0"""
 )
-EXACT_PEOPLE_PER_GENRE_SQL = _star_sql(
+EXACT_PEOPLE_PER_GENRE_SQL = star_sql(
     """SELECT g.genre, CAST(count(DISTINCT f.people_id) AS DOUBLE) AS approx_people
 FROM dim_genre g LEFT JOIN fact f ON f.genre_id = g.id GROUP BY g.genre"""
 )

@@ -603,7 +603,7 @@ TRUSTED_LOCAL_SQL = (
 LOCAL_CREDITS_TRUSTED_SQL = TRUSTED_LOCAL_SQL
 
 
-def _sql_records(table: str) -> str:
+def sql_records(table: str) -> str:
     return (
         f"SELECT file_path, landed_at, {_SQL_KIND.format(p='file_path')} AS kind, "
         f"{_SQL_DAY.format(p='file_path')} AS ingestion_date, "
@@ -612,8 +612,8 @@ def _sql_records(table: str) -> str:
 
 
 API_DETAIL_HYDRATION_SQL = f"""
-WITH l AS (SELECT DISTINCT kind, r.id AS id FROM ({_sql_records('api_listing_files')})),
-d AS (SELECT kind, r.id AS id, file_path, landed_at FROM ({_sql_records('api_detail_files')})),
+WITH l AS (SELECT DISTINCT kind, r.id AS id FROM ({sql_records('api_listing_files')})),
+d AS (SELECT kind, r.id AS id, file_path, landed_at FROM ({sql_records('api_detail_files')})),
 c AS (SELECT kind, id, count(*) AS n FROM d GROUP BY ALL),
 t AS (SELECT kind, id, file_path FROM d
       QUALIFY row_number() OVER (PARTITION BY kind, id ORDER BY landed_at DESC, file_path DESC) = 1)
@@ -621,7 +621,7 @@ SELECT l.kind, l.id, c.n IS NOT NULL AS detail_found, t.file_path AS detail_file
 FROM l LEFT JOIN c ON l.kind = c.kind AND l.id = c.id LEFT JOIN t ON l.kind = t.kind AND l.id = t.id"""
 
 ANIMATION_CATALOGUE_SQL = f"""
-WITH lt AS (SELECT * FROM ({_sql_records('api_listing_files')})
+WITH lt AS (SELECT * FROM ({sql_records('api_listing_files')})
             QUALIFY row_number() OVER (PARTITION BY kind, r.id ORDER BY landed_at DESC, file_path DESC, pos DESC) = 1),
 k AS (SELECT kind, r.id AS id, coalesce(r.title, r.name) AS title,
              try_strptime(nullif(CASE WHEN kind = 'movie' THEN r.release_date ELSE r.first_air_date END, ''), '%Y-%m-%d')::DATE AS release_date,
@@ -645,7 +645,7 @@ SELECT 'api_listings', {_SQL_KIND.format(p='file_path')}, {_SQL_DAY.format(p='fi
 FROM api_listing_files WHERE file_path LIKE '%.json' GROUP BY ALL"""
 
 API_TITLES_CURRENT_SQL = f"""
-WITH lt AS (SELECT * FROM ({_sql_records('api_detail_files')})
+WITH lt AS (SELECT * FROM ({sql_records('api_detail_files')})
             QUALIFY row_number() OVER (PARTITION BY kind, r.id ORDER BY landed_at DESC, file_path DESC, pos DESC) = 1)
 SELECT kind, r.id AS id, r.imdb_id AS imdb_id, coalesce(r.title, r.name) AS title,
        try_strptime(coalesce(nullif(r.release_date, ''), nullif(r.first_air_date, '')), '%Y-%m-%d')::DATE AS release_date,
@@ -668,8 +668,8 @@ FROM v"""
 _SQL_NAMES = f"""
 names AS (
   SELECT artist_name AS name FROM ({TRUSTED_LOCAL_SQL})
-  UNION ALL SELECT unnest(r.credits."cast").name FROM ({_sql_records('api_detail_files')})
-  UNION ALL SELECT unnest(r.credits.crew).name FROM ({_sql_records('api_detail_files')})
+  UNION ALL SELECT unnest(r.credits."cast").name FROM ({sql_records('api_detail_files')})
+  UNION ALL SELECT unnest(r.credits.crew).name FROM ({sql_records('api_detail_files')})
 )"""
 
 ARTIST_PSEUDONYMS_SQL = f"""
@@ -699,7 +699,7 @@ SELECT a.artist_name, coalesce(known, 0) AS known_titles, coalesce(resolved, 0)
 FROM a LEFT JOIN s USING (artist_name)"""
 
 API_LISTINGS_TRUSTED_SQL = f"""
-WITH rec AS ({_sql_records('api_listing_files')}),
+WITH rec AS ({sql_records('api_listing_files')}),
 g AS (SELECT kind, map_from_entries(list(struct_pack(k := genre_id, v := name))) AS m
       FROM (SELECT DISTINCT kind, genre_id, name FROM api_genres) GROUP BY kind)
 SELECT rec.kind, r.id AS id, coalesce(r.title, r.name) AS title, coalesce(r.original_title, r.original_name) AS original_title,

@@ -604,9 +604,9 @@ def star_integrity_check_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _sql_ctes() -> str:
-    from cascata.plans.lake import TRUSTED_LOCAL_SQL, _sql_records
+    from cascata.plans.lake import TRUSTED_LOCAL_SQL, sql_records
 
-    details = _sql_records("api_detail_files")
+    details = sql_records("api_detail_files")
     record = """r.id AS tmdb_id, r.imdb_id AS imdb_id, coalesce(r.title, r.name) AS title,
       strftime(try_strptime(coalesce(nullif(r.release_date, ''), nullif(r.first_air_date, '')), '%Y-%m-%d'), '%Y-%m-%d') AS release_date,
       strftime(try_strptime(nullif(r.last_air_date, ''), '%Y-%m-%d'), '%Y-%m-%d') AS end_date,
@@ -804,19 +804,19 @@ ty AS (SELECT f.media_id, min(d.year) AS release_year FROM fact f JOIN dim_date
 fg AS (SELECT DISTINCT f.media_id, g.genre FROM fact f JOIN dim_genre g ON f.genre_id = g.id)"""
 
 
-def _star_sql(body: str) -> str:
+def star_sql(body: str) -> str:
     return f"WITH RECURSIVE {_star_ctes()}\n{body}"
 
 
-DIM_MEDIA_SQL = _star_sql("SELECT id, title, tmdb_id, imdb_id, type FROM dim_media")
-FACT_MEDIA_EVALUATION_SQL = _star_sql("SELECT * FROM fact")
-CREDIT_MERGE_MATCH_REPORT_SQL = _star_sql(
+DIM_MEDIA_SQL = star_sql("SELECT id, title, tmdb_id, imdb_id, type FROM dim_media")
+FACT_MEDIA_EVALUATION_SQL = star_sql("SELECT * FROM fact")
+CREDIT_MERGE_MATCH_REPORT_SQL = star_sql(
     """SELECT type, occupation, count(*) FILTER (WHERE has_local AND has_api) AS matched,
        count(*) FILTER (WHERE has_local AND NOT has_api) AS local_only,
        count(*) FILTER (WHERE has_api AND NOT has_local) AS api_only
 FROM merged GROUP BY type, occupation"""
 )
-REFINED_ROW_AUDIT_SQL = _star_sql(
+REFINED_ROW_AUDIT_SQL = star_sql(
     """SELECT 'local_input' AS stage, count(*) AS rows FROM t
 UNION ALL SELECT 'local_filtered', count(*) FROM lk
 UNION ALL SELECT 'local_exploded', count(*) FROM local_prepared
@@ -826,7 +826,7 @@ UNION ALL SELECT 'api_exploded', count(*) FROM api_prepared
 UNION ALL SELECT 'unified', count(*) FROM merged
 UNION ALL SELECT 'matched', count(*) FROM merged WHERE has_local AND has_api"""
 )
-REFINED_V2_BUILD_SQL = _star_sql(
+REFINED_V2_BUILD_SQL = star_sql(
     """SELECT 'dim_genre' AS table_name, count(*) AS row_count FROM dim_genre
 UNION ALL SELECT 'dim_country', count(*) FROM dim_country
 UNION ALL SELECT 'dim_occupation', count(*) FROM dim_occupation

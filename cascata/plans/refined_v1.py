@@ -279,9 +279,9 @@ def refined_v1_build_job(spark: SparkSession, root: str, out: str | None = None)
 
 
 def _sql_sources() -> str:
-    from cascata.plans.lake import TRUSTED_LOCAL_SQL, _sql_records
+    from cascata.plans.lake import TRUSTED_LOCAL_SQL, sql_records
 
-    return f"t AS ({TRUSTED_LOCAL_SQL}),\nd AS ({_sql_records('api_detail_files')})"
+    return f"t AS ({TRUSTED_LOCAL_SQL}),\nd AS ({sql_records('api_detail_files')})"
 
 
 def _sql_key(col: str) -> str:
