@@ -50,7 +50,7 @@ def test_dense_ids_descending_and_gap_free(spark):
 
 
 def test_md5_key_matches_hash_of_json_array(spark):
-    names = ["josé da silva", "a\"b", None]
+    names = ["josé da silva", "a\"b", None]  # made-up names
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = {r.n: r.k for r in df.select("n", md5_key("n").alias("k")).collect()}
     for n in names:
@@ -168,6 +168,7 @@ def test_flatten_credits_stacks_cast_and_crew(spark):
         "id long, credits struct<cast:array<struct<id:long,name:string,gender:int,popularity:double,character:string,order:int>>,"
         "crew:array<struct<id:long,name:string,gender:int,popularity:double,job:string,department:string,credit_id:string>>>"
     )
+    # Credits made up for the test.
     rows = [
         (1, ([(10, "Ana", 1, 1.0, "Hero", 0)], [(11, "Bo", 2, 0.5, "Director", "Directing", "c1")])),
         (2, None),

@@ -16,6 +16,7 @@ FUNNEL_SCHEMA = "customer_id int, product_id int, store_id int, visit_page_date
 
 
 def test_funnel_sales_count_in_visit_month_and_empty_months_are_null(spark):
+    # Visits made up for the test.
     visits = spark.createDataFrame(
         [
             (1, 1, 1, D(2024, 1, 10), D(2024, 2, 3), decimal.Decimal("-0.10")),  # paid a month later
@@ -64,6 +65,7 @@ SALES_SCHEMA = "source_file string, id string, produto string, quantidade string
 
 
 def _sales_rows(spark):
+    # Sales lines made up for the test.
     day1 = "vendas/loja_1/dados_de_vendas_20231231.csv"
     day2 = "vendas/loja_1/dados_de_vendas_20240102.csv"
     rows = [(day1, str(i), f"p{i % 3}", "1", "2.5", "31/12/2023") for i in range(12)]
@@ -130,6 +132,7 @@ LOCAL_RAW = "source_file string, landed_at timestamp, " + ", ".join(f"{c} string
 
 
 def _local_rows(spark):
+    # Credit lines (titles, people) made up for the test.
     base = ["tt1", "Título", "Title", "1999", "\\N", "90", "Animation,Comedy", "7.5", "1200", "actress", "Hero", "Ana Lima", "1970", "\\N", "actress,voice_actor", "tt1,tt9"]
     odd = ["tt2", "Outro", "", "19xx", "", "abc", "Animation,Adult", "x", "-3", "\\N", "\\N", "Bo ", "", "", "", "\\N"]
     ts = dt.datetime(2024, 7, 2, 10, 0)
@@ -171,6 +174,7 @@ def test_merge_keeps_every_pair_and_prefers_api_values(spark):
         ", tmdb_id bigint, budget bigint, revenue bigint, popularity double, origin_country string, person_tmdb_id bigint"
     )
 
+    # Credits made up for the test.
     def row(title, character, value, extra):
         base = {c: None for c in cols}
         base.update(title=title, genre="animation", person_name="ana", occupation="actor", character=character, imdb_id=value, type="movie")
