@@ -27,7 +27,9 @@ from cascata.functions.dates import combine_date_time_expr
 from cascata.operators.keys import assign_dense_ids
 from cascata.operators.quality import Rule, check_constraints
 from cascata.operators.relational import bounded_broadcast
+from cascata.session import fresh_folder
 from cascata.sources.files import load_table
+from cascata.sources.sinks import write_warehouse
 
 WIDE_COLUMNS = [
     "id_locacao", "id_cliente", "nome_cliente", "cidade_cliente", "estado_cliente", "pais_cliente",
@@ -237,6 +239,21 @@ def normalize_rentals(wide: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# The ten tables, parents before the tables that reference them.
+MODEL_TABLES = ["country", "state", "city", "customer", "seller", "brand", "model", "fuel", "car", "rental"]
+
+
+def store_model(wide: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Write the ten normalised tables (parents first) and return them read back.
+
+    Checks and rebuilds then read the stored tables instead of recomputing
+    the split once per rule.
+    """
+    spark = wide.sparkSession
+    paths = write_warehouse(normalize_rentals(wide), out, order=MODEL_TABLES)
+    return {name: spark.read.parquet(paths[name]) for name in MODEL_TABLES}
+
+
 def rebuild_wide(tables: dict[str, DataFrame]) -> DataFrame:
     """Join the normalised tables back into one typed row per rental."""
     t = tables
@@ -263,6 +280,9 @@ def rebuild_wide(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+# Labels whose case variants the model merges into one spelling.
+MERGED_LABELS = ["city", "state", "country", "brand", "model", "seller_state"]
+
 TYPED_COLUMNS = [
     "rental_id", "customer_id", "customer_name", "city", "state", "country", "car_id", "mileage",
     "chassis", "brand", "model", "car_year", "fuel_id", "fuel_type", "pickup_ts", "days", "daily_rate",
@@ -288,28 +308,33 @@ def typed_source(wide: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def rental_lossless_check(wide: DataFrame) -> DataFrame:
+def rental_lossless_check(wide: DataFrame, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild the wide rows from the normalised tables and count what came back.
 
     Rows are compared exactly (NULL equal to NULL) after parsing moments, so
     rows whose labels were merged with another spelling, or whose keys carry
-    two versions of an entity, are reported as not coming back.
+    two versions of an entity, are reported as not coming back;
+    ``matched_ignoring_case`` counts the rows that come back once merged
+    spellings are compared without case, leaving only genuine conflicts.
     """
     source = typed_source(wide)
-    rebuilt = rebuild_wide(normalize_rentals(wide)).distinct()
+    rebuilt = rebuild_wide(tables or normalize_rentals(wide)).distinct()
     matched = source.intersect(rebuilt)
-    counts = [
-        source.agg(F.count(F.lit(1)).alias("n")),
-        rebuilt.agg(F.count(F.lit(1)).alias("n")),
-        matched.agg(F.count(F.lit(1)).alias("n")),
-    ]
-    src, reb, hit = (c.scalar() for c in counts)
+
+    def folded(df: DataFrame) -> DataFrame:
+        return df.select(*[F.lower(c).alias(c) if c in MERGED_LABELS else F.col(c) for c in TYPED_COLUMNS])
+
+    matched_folded = folded(source).intersectAll(folded(rebuilt))
+    src, reb, hit, hit_folded = (
+        df.agg(F.count(F.lit(1))).scalar() for df in (source, rebuilt, matched, matched_folded)
+    )
     one = wide.sparkSession.range(1)
     return one.select(
         src.alias("source_rows"),
         reb.alias("rebuilt_rows"),
         hit.alias("matched_rows"),
         (src - hit).alias("missing_rows"),
+        hit_folded.alias("matched_ignoring_case"),
         ((src - hit) == F.lit(0)).alias("lossless"),
     )
 
@@ -343,13 +368,13 @@ MODEL_RULES = [
 ]
 
 
-def rental_constraint_violations(wide: DataFrame) -> DataFrame:
+def rental_constraint_violations(wide: DataFrame, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Primary-key, foreign-key and NOT NULL violations of the normalised model.
 
     A seller whose state no customer lives in, for instance, shows up as a
     NULL ``state_id`` instead of breaking the load.
     """
-    return check_constraints(normalize_rentals(wide), MODEL_RULES)
+    return check_constraints(tables or normalize_rentals(wide), MODEL_RULES)
 
 
 # ---------------------------------------------------------------------------
@@ -389,9 +414,9 @@ def rental_geography_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_geography_ids(_wide(spark, root))
 
 
-def rental_normalize_job(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of each of the ten normalised tables."""
-    tables = normalize_rentals(_wide(spark, root))
+def rental_normalize_job(spark: SparkSession, root: str, out_folder: str | None = None) -> DataFrame:
+    """Write the ten normalised tables; one row per table with its row count."""
+    tables = store_model(_wide(spark, root), out_folder or fresh_folder(spark, "rental_model"))
     out = None
     for name, df in tables.items():
         one = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
@@ -400,11 +425,13 @@ def rental_normalize_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rental_constraint_violations_job(spark: SparkSession, root: str) -> DataFrame:
-    return rental_constraint_violations(_wide(spark, root))
+    wide = _wide(spark, root)
+    return rental_constraint_violations(wide, store_model(wide, fresh_folder(spark, "rental_model")))
 
 
 def rental_lossless_check_job(spark: SparkSession, root: str) -> DataFrame:
-    return rental_lossless_check(_wide(spark, root))
+    wide = _wide(spark, root)
+    return rental_lossless_check(wide, store_model(wide, fresh_folder(spark, "rental_model")))
 
 
 RENTAL_DEPENDENCY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
