@@ -58,6 +58,18 @@ ARTIST_GENDER_CODES = {"actor": "M", "actress": "F"}
 INTEGER_PATTERN = r"^-?[0-9]+$"
 DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
+# A landed API detail envelope: page range, record count and the records.
+DETAIL_ENVELOPE_SCHEMA = (
+    "start_page int, end_page int, registry_count int, results array<struct<"
+    "id:bigint, imdb_id:string, title:string, original_title:string, name:string, original_name:string, "
+    "release_date:string, first_air_date:string, last_air_date:string, genres:array<struct<id:int, name:string>>, "
+    "origin_country:array<string>, original_language:string, overview:string, popularity:double, "
+    "vote_average:double, vote_count:int, runtime:int, budget:bigint, revenue:bigint, adult:boolean, "
+    "number_of_seasons:int, credits:struct<"
+    "cast:array<struct<id:bigint, name:string, gender:int, popularity:double, character:string, order:int>>, "
+    "crew:array<struct<id:bigint, name:string, gender:int, popularity:double, job:string, department:string, credit_id:string>>>>>"
+)
+
 # API genre lookup kinds: the lake's 'series' are the lookup's 'tv'.
 GENRE_LOOKUP_KIND = {"movie": "movie", "series": "tv"}
 
