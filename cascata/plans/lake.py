@@ -119,6 +119,17 @@ def _json_records(files: DataFrame, with_position: bool = False) -> DataFrame:
     return json_files.select(*base, F.explode("results").alias("r"))
 
 
+def utc_wall_clock(df: DataFrame, col: str) -> Column:
+    """A timestamp column as UTC wall-clock time (``timestamp_ntz``), whatever the session zone.
+
+    Zone-less input is kept as it is; a zoned timestamp is rendered in UTC.
+    """
+    if dict(df.dtypes)[col] == "timestamp_ntz":
+        return F.col(col)
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    return F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col(col).cast("timestamp_ntz"))
+
+
 def _iso_date(text: Column) -> Column:
     return F.try_to_date(F.nullif(text, F.lit("")), "yyyy-MM-dd")
 
@@ -297,7 +308,7 @@ def current_titles(detail_files: DataFrame) -> DataFrame:
         r["budget"].alias("budget"),
         r["revenue"].alias("revenue"),
         F.col("ingestion_date").alias("ingestion_date"),
-        F.col("landed_at").cast("timestamp_ntz").alias("landed_at"),
+        utc_wall_clock(recs, "landed_at").alias("landed_at"),
         F.col("file_path").alias("file_path"),
         F.col("position").alias("position"),
     )
