@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -250,7 +251,10 @@ def store_model(wide: DataFrame, out: str) -> dict[str, DataFrame]:
     the split once per rule.
     """
     spark = wide.sparkSession
-    paths = write_warehouse(normalize_rentals(wide), out, order=MODEL_TABLES)
+    # Every table is derived from the export; keep it while the ten are written.
+    kept = wide.persist(StorageLevel.MEMORY_AND_DISK)
+    paths = write_warehouse(normalize_rentals(kept), out, order=MODEL_TABLES)
+    kept.unpersist()
     return {name: spark.read.parquet(paths[name]) for name in MODEL_TABLES}
 
 
