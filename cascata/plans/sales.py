@@ -129,7 +129,8 @@ def daily_report_job(
     glob = f"{delivery_root.rstrip('/')}/*/dados_de_vendas_{day:%Y%m%d}.csv"
     report = sales_daily_report(read_deliveries(spark, glob), day, run_at)
     replace_partitions(report, report_root, "snapshot_date")
-    return spark.read.parquet(report_root).filter(F.col("snapshot_date") == F.lit(day))
+    stored = spark.read.parquet(report_root).filter(F.col("snapshot_date") == F.lit(day))
+    return stored.select(*report.columns)
 
 
 def sales_consolidated_report_job(spark: SparkSession, root: str) -> DataFrame:

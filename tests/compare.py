@@ -19,7 +19,7 @@ def _norm(v):
     if isinstance(v, dt.date):
         return v.isoformat()
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)) or hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
