@@ -119,33 +119,49 @@ def build_dimension(
     return numbered.select(out, *keys, *attrs)
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_iterations: int = 50) -> DataFrame:
+def _neighbours_to_smallest(edges: DataFrame, larger: bool) -> DataFrame:
+    """One star step: link neighbours of each node to the smallest node among them and itself.
+
+    With ``larger`` only neighbours above the node move, else the node and those below it.
+    """
+    ends = edges.select(F.col("a").alias("node"), F.col("b").alias("other"))
+    if larger:
+        ends = ends.union(edges.select(F.col("b").alias("node"), F.col("a").alias("other")))
+    smallest = ends.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
+    joined = ends.join(smallest, "node")
+    if larger:
+        moved = joined.filter(F.col("other") > F.col("node")).select(F.col("other").alias("a"), F.col("least").alias("b"))
+    else:
+        moved = joined.select(F.col("other").alias("a"), F.col("least").alias("b")).union(
+            smallest.select(F.col("node").alias("a"), F.col("least").alias("b"))
+        )
+    return moved.filter(F.col("a") != F.col("b")).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
-    Iterative minimum-label propagation on the edge list: each round joins
-    edges to the current labels and keeps the smallest label seen by each
-    node.  Labels are stored after every round (reliable checkpoint) to keep
-    the lineage short; the loop stops when no label changes.  Returns
-    ``(node, component)``.
+    Large-star and small-star steps take turns until no edge changes.  Each round shortens paths
+    by a factor, so a long chain needs few rounds, and the edges never grow in number.  Edges are
+    stored after every round (reliable checkpoint).  Returns ``(node, component)``; rows with a
+    NULL end are ignored.
     """
     checkpoint_root(edges.sparkSession)
-    both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).union(
-        edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
-    ).distinct().checkpoint(eager=True)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).select(
-        F.col("a").alias("node"), "label"
-    ).checkpoint(eager=True)
-    for _ in range(max_iterations):
-        neighbour = both.join(labels, both.a == labels.node).select(
-            F.col("b").alias("node"), F.col("label").alias("offer")
-        )
-        new = (
-            labels.join(neighbour.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint(eager=True)
-        )
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if not changed:
+    ends = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"), F.col(src), F.col(dst))
+    nodes = ends.dropna()
+    stars = nodes.select("a", "b").distinct().checkpoint()
+    state = None
+    while True:
+        # Every edge points from its larger end "a" to its smaller end "b".
+        moved = _neighbours_to_smallest(_neighbours_to_smallest(stars, larger=True), larger=False).checkpoint()
+        found = moved.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("b", "a"))
+        ).first()
+        stars = moved
+        if found == state:
             break
-    return labels.withColumnRenamed("label", "component")
+        state = found
+    members = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    loops = nodes.filter(F.col("a") == F.col("b")).select(F.col("a").alias("node"), F.col("a").alias("component"))
+    return members.union(roots).union(loops).groupBy("node").agg(F.min("component").alias("component"))
