@@ -5,8 +5,8 @@ their leading tokens, where a token with a digit counts as a variable field.  Tw
 template are read off its leaves:
 
 * lines that are equal once their tokens with digits are masked, and
-* lines of one leaf that agree in most of the remaining positions; the positions where they
-  differ are variable fields too.
+* lines of one leaf that agree in most sections of their remaining tokens; the sections where
+  they differ hold variable fields too.
 
 A template recurs if more than ``DOCUMENTS`` different texts hold it.  Copies of a document must
 not make its own lines look like boilerplate.  Equal texts therefore count once, and only texts
@@ -32,23 +32,34 @@ DOCUMENTS = 6
 # Texts count if at least this share of their other lines stands in no other text.
 OWN_LINES = 0.75
 LEADING_TOKENS = 3
-# A position below the tree is fixed if this share of the leaf's lines has the same token there;
-# the leaf has a template if at least half of these positions are fixed.
+# The tokens below the tree fall into this many sections.  A section is fixed if this share of the
+# leaf's lines has the same tokens there; a leaf with half of its sections fixed has a template.
+SECTIONS = 4
 FIXED_SHARE = 0.9
-FIXED_POSITIONS = 0.5
+FIXED_SECTIONS = 0.5
 
 _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
 
 
 def masked(line: Column) -> Column:
-    """The line with single spaces between tokens and ``<*>`` for each token that has a digit."""
-    spaced = F.trim(F.when(line.rlike(r"\s\s|[^\S ]"), F.regexp_replace(line, r"\s+", " ")).otherwise(line))
-    return F.when(spaced.rlike("[0-9]"), F.regexp_replace(spaced, _VARIABLE, "<*>")).otherwise(spaced)
+    """The line without outer spaces and with ``<*>`` for each token that has a digit."""
+    trimmed = F.trim(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(trimmed, _VARIABLE, "<*>")).otherwise(trimmed)
 
 
-def _leaf(template: Column) -> Column:
-    tokens = F.length(template) - F.length(F.replace(template, F.lit(" "), F.lit("")))
-    return F.xxhash64(tokens, F.substring_index(template, " ", LEADING_TOKENS))
+def _leaf(tokens: Column) -> Column:
+    return F.xxhash64(F.size(tokens), F.slice(tokens, 1, LEADING_TOKENS))
+
+
+def _sections(tokens: Column) -> Column:
+    """Hashes of the sections of the tokens below the tree; an empty section is NULL."""
+    below = F.size(tokens) - LEADING_TOKENS
+    hashes = []
+    for number in range(SECTIONS):
+        start, stop = (F.floor(below * n / SECTIONS).cast("int") for n in (number, number + 1))
+        part = F.slice(tokens, start + LEADING_TOKENS + 1, stop - start)
+        hashes.append(F.when((below > 0) & (stop > start), F.xxhash64(part)))
+    return F.array(*hashes)
 
 
 def _text_key(text: Column) -> Column:
@@ -56,10 +67,14 @@ def _text_key(text: Column) -> Column:
 
 
 def _lines(documents: DataFrame, text: str) -> DataFrame:
-    """One row for each line that is not blank: key of its text, number, template and leaf."""
-    split = documents.select(_text_key(F.col(text)).alias("key"), F.posexplode(F.split(text, "\n")).alias("number", "line"))
-    parsed = split.withColumn("line", masked(F.col("line"))).filter("line != ''")
-    return parsed.select("key", "number", F.xxhash64("line").alias("template"), _leaf(F.col("line")).alias("leaf"))
+    """One row for each line that is not blank: key of its text, number, template, leaf, sections."""
+    # Masked inside the array, so that the pattern runs once for each line.
+    lines = F.transform(F.split(text, "\n"), masked)
+    split = documents.select(_text_key(F.col(text)).alias("key"), F.posexplode(lines).alias("number", "line"))
+    tokens = F.split("line", " ")
+    return split.filter("line != ''").select(
+        "key", "number", F.xxhash64("line").alias("template"), _leaf(tokens).alias("leaf"), _sections(tokens).alias("sections")
+    )
 
 
 def _counting(lines: DataFrame) -> DataFrame:
@@ -79,29 +94,32 @@ def _recurring(held: DataFrame, by: str) -> DataFrame:
     return held.select(by, "key").distinct().groupBy(by).count().filter(F.col("count") > DOCUMENTS).select(by)
 
 
-def _generalised(documents: DataFrame, text: str, held: DataFrame) -> DataFrame:
-    """Templates (masked lines) that fit a template with further variable fields."""
-    leaves = _recurring(held, "leaf")
+def _generalised(lines: DataFrame, held: DataFrame) -> DataFrame:
+    """Templates that fit a more general one, with whole sections as variable fields."""
     # Each template is learnt from once; copies add nothing.
-    split = documents.select(F.explode(F.split(text, "\n")).alias("line")).select(masked(F.col("line")).alias("line"))
-    known = split.filter("line != ''").select(_leaf(F.col("line")).alias("leaf"), "line").join(leaves, "leaf").distinct()
-    below = F.slice(F.split("line", " "), LEADING_TOKENS + 1, F.size(F.split("line", " ")))
-    # Lines that end within the tree have nothing left to generalise.
-    tokens = known.select("leaf", F.xxhash64("line").alias("template"), below.alias("tokens")).filter(F.size("tokens") > 0)
-    places = tokens.select("leaf", F.posexplode("tokens").alias("place", "token"))
-    counts = places.groupBy("leaf", "place", "token").count()
-    common = counts.groupBy("leaf", "place").agg(F.max_by("token", "count").alias("token"), F.max("count").alias("n"), F.sum("count").alias("lines"))
-    fixed = F.when(F.col("n") >= FIXED_SHARE * F.col("lines"), F.col("token"))
-    # A leaf has as many positions as its lines have tokens, so this list stays short.
+    known = lines.select("leaf", "template", "sections").join(_recurring(held, "leaf"), "leaf").distinct()
+    places = known.select("leaf", F.posexplode("sections").alias("place", "hash")).filter("hash is not null")
+    common = (
+        places.groupBy("leaf", "place", "hash")
+        .count()
+        .groupBy("leaf", "place")
+        .agg(F.max_by("hash", "count").alias("hash"), F.max("count").alias("most"), F.sum("count").alias("lines"))
+    )
+    fixed = F.when(F.col("most") >= FIXED_SHARE * F.col("lines"), F.col("hash"))
     patterns = (
-        common.groupBy("leaf")
-        .agg(F.array_sort(F.collect_list(F.struct("place", fixed.alias("token")))).alias("pattern"), F.max("lines").alias("lines"))
-        .filter(F.col("lines") > DOCUMENTS)
-        .select("leaf", F.col("pattern.token").alias("pattern"))
-        .filter(F.size(F.filter("pattern", lambda t: t.isNotNull())) >= FIXED_POSITIONS * F.size("pattern"))
+        common.filter(F.col("lines") > DOCUMENTS)
+        .groupBy("leaf")
+        .agg(
+            *[F.max(F.when(F.col("place") == n, fixed)).alias(f"fixed{n}") for n in range(SECTIONS)],
+            F.count(fixed).alias("agreed"),
+            F.count(F.lit(1)).alias("all"),
+        )
+        .filter(F.col("agreed") >= FIXED_SECTIONS * F.col("all"))
     )
-    fits = F.forall(F.zip_with("tokens", "pattern", lambda t, p: p.isNull() | (t == p)), lambda ok: ok)
-    return tokens.join(patterns, "leaf").filter(fits).select("template").distinct()
+    fits = F.lit(True)
+    for number in range(SECTIONS):
+        fits = fits & F.coalesce(F.get("sections", number) == F.col(f"fixed{number}"), F.col(f"fixed{number}").isNull())
+    return known.join(patterns, "leaf").filter(fits).select("template")
 
 
 def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -109,7 +127,7 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     checkpoint_root(documents.sparkSession)
     lines = _lines(documents, text).checkpoint()
     held = _counting(lines).checkpoint()
-    recurring = _recurring(held, "template").union(_generalised(documents, text, held)).distinct()
+    recurring = _recurring(held, "template").union(_generalised(lines, held)).distinct()
     hit = lines.join(recurring, "template", "left_semi").select("key", "number").distinct()
     # Per text, the numbers of its dropped lines: never more than the text has lines.
     flags = hit.groupBy("key").agg(F.array_sort(F.collect_list("number")).alias("numbers"))
