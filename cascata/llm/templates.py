@@ -70,7 +70,9 @@ def _lines(documents: DataFrame, text: str) -> DataFrame:
     """One row for each line that is not blank: key of its text, number, template, leaf, sections."""
     # Masked inside the array, so that the pattern runs once for each line.
     lines = F.transform(F.split(text, "\n"), masked)
-    split = documents.select(_text_key(F.col(text)).alias("key"), F.posexplode(lines).alias("number", "line"))
+    # Keyed in a step of its own; next to the explosion the whole text would be hashed for each line.
+    keyed = documents.select(F.col(text), _text_key(F.col(text)).alias("key"))
+    split = keyed.select("key", F.posexplode(lines).alias("number", "line"))
     tokens = F.split("line", " ")
     return split.filter("line != ''").select(
         "key", "number", F.xxhash64("line").alias("template"), _leaf(tokens).alias("leaf"), _sections(tokens).alias("sections")
