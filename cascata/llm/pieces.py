@@ -14,9 +14,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +29,7 @@ from cascata.sources.files import load_table
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # A task's table starts anew at this many characters; that costs time, never correctness.
-TABLE_CHARS = 1 << 24
+TABLE_CHARS = 1 << 21
 
 _CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
 
@@ -75,6 +77,18 @@ def load_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _encode_all(codec: ChunkCodec, texts: pa.Array) -> tuple[pa.ListArray, list[bool]]:
+    """Ids of each text in one flat array, and whether decoding them restores the text."""
+    flat, ends, restored = array("i"), [0], []
+    for text in texts:
+        own = text.as_py() or ""
+        ids = codec.encode(own)
+        restored.append(codec.decode(ids) == own)
+        flat.extend(ids)
+        ends.append(len(flat))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(flat, np.int32))), restored
+
+
 def encode_column(spark: SparkSession, text: Column | str, model: bytes) -> Column:
     """Token ids of each text as an array."""
     shared = spark.sparkContext.broadcast(model)
@@ -83,7 +97,7 @@ def encode_column(spark: SparkSession, text: Column | str, model: bytes) -> Colu
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = ChunkCodec(shared.value)
         for part in parts:
-            yield pa.array([codec.encode(text.as_py()) for text in part], pa.list_(pa.int32()))
+            yield _encode_all(codec, part)[0]
 
     return encode(text)
 
@@ -138,17 +152,12 @@ def tokenize_documents(spark: SparkSession, docs: DataFrame, model_path: str | N
     """Token ids of every document, and whether decoding them restores its text."""
     shared = spark.sparkContext.broadcast(load_model(model_path))
 
-    def row(codec: ChunkCodec, text: str | None) -> dict[str, object]:
-        ids = codec.encode(text)
-        return {"ids": ids, "restored": codec.decode(ids) == (text or "")}
-
-    kind = pa.struct([("ids", pa.list_(pa.int32())), ("restored", pa.bool_())])
-
     @F.arrow_udf("ids array<int>, restored boolean")
     def tokenize(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = ChunkCodec(shared.value)
         for part in parts:
-            yield pa.array([row(codec, text.as_py()) for text in part], kind)
+            ids, restored = _encode_all(codec, part)
+            yield pa.StructArray.from_arrays([ids, pa.array(restored)], ["ids", "restored"])
 
     return docs.select("doc_id", tokenize(docs["text"]).alias("r")).select("doc_id", F.size("r.ids").alias("n_tokens"), "r.*")
 
