@@ -39,9 +39,10 @@ def combine_date_time_expr(date_text: Column, time_text: Column, date_fmt: str =
     anything else (or an impossible date) gives NULL.
     """
     valid_time = time_text.rlike(r"^\d{1,2}:\d{2}$")
-    padded = F.lpad(time_text, 5, "0")
-    ts = F.try_to_timestamp(F.concat_ws(" ", date_text, padded), F.lit(f"{date_fmt} HH:mm"))
-    return F.when(valid_time, ts).cast("timestamp_ntz")
+    day = F.try_to_date(date_text, date_fmt)
+    hour, minute = (F.when(valid_time, F.substring_index(time_text, ":", n)).cast("int") for n in (1, -1))
+    # Put together from its parts: a parsed timestamp would pass through the session's time zone.
+    return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.day(day), hour, minute, F.lit(0))
 
 
 def combine_date_time(df: DataFrame, date: str, time: str, out: str) -> DataFrame:

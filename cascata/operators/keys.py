@@ -30,21 +30,17 @@ def assign_dense_ids(
     order_by: Sequence[Column | str],
     out: str = "id",
     partitions: int | None = None,
-    small_rows: int | None = None,
 ) -> DataFrame:
     """Number rows 1..N without gaps in ``order_by`` order (NULL first by default).
 
     Same result as ``row_number() over (order by ...)`` for any partitioning
-    of the input, but computed in parallel.  With ``small_rows``, an input
-    checked to hold at most that many rows (a dimension of genres or
-    countries, say) is numbered by a plain window in one task instead.
+    of the input, but computed in parallel.  Without ``partitions``, adaptive
+    execution merges small range partitions, so a short dimension takes few
+    tasks and a long table as many as the session's shuffle partitions.
     """
     spark = df.sparkSession
     order = _order_columns(order_by)
-    if small_rows is not None and df.limit(small_rows + 1).count() <= small_rows:
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tie = "__dense_tie"
     # The tie-break only spreads rows that are equal in every key; their
     # relative order is free.  The input is kept (memory, then local disk)
@@ -52,7 +48,7 @@ def assign_dense_ids(
     # that produces it runs once, not once per pass.
     source = df.withColumn(tie, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        source.repartitionByRange(n, *order, F.col(tie))
+        source.repartitionByRange(*([partitions] if partitions else []), *order, F.col(tie))
         .sortWithinPartitions(*order, F.col(tie))
         .checkpoint(eager=True)
     )

@@ -28,7 +28,7 @@ from cascata.operators.keys import assert_unique, assign_dense_ids, md5_key
 from cascata.operators.relational import key_hash_fraction, sample_stride
 from cascata.session import fresh_folder
 from cascata.sources.files import ingestion_date_from_path, kind_from_path, load_table
-from cascata.sources.sinks import envelope_batches, land_raw, write_partitioned
+from cascata.sources.sinks import complete_folders, envelope_batches, land_raw, write_partitioned
 
 # Local credit fields in file order: raw name → (trusted name, type).
 LOCAL_FIELDS = [
@@ -420,42 +420,13 @@ def title_sample(current: DataFrame, fraction: float = 0.01, seed: int = 42) ->
     return kept.select("kind", "id", "title", "vote_count")
 
 
-LISTING_PAGE_SIZE = 20
+def listing_rebatch(listing_pages: DataFrame, group: int = 5) -> DataFrame:
+    """Pack fetched listing pages into envelopes of ``group`` pages per kind.
 
-
-def listing_pages(listing_files: DataFrame, page_size: int = LISTING_PAGE_SIZE) -> DataFrame:
-    """Fetched listing records with their page number, one copy per (kind, page, slot).
-
-    A record's page is its envelope's start page plus its position divided
-    by the page size; when a page was landed more than once the latest copy
-    is kept.
+    A page that was fetched more than once counts as fetched last.
     """
-    recs = _json_records(listing_files, with_position=True).join(
-        listing_files.select("file_path", "start_page"), "file_path"
-    )
-    paged = recs.select(
-        "kind",
-        (F.col("start_page") + F.floor(F.col("position") / F.lit(page_size))).cast("int").alias("page"),
-        (F.col("position") % F.lit(page_size)).alias("slot"),
-        "landed_at",
-        "file_path",
-        "r",
-    )
-    latest = paged.groupBy("kind", "page", "slot").agg(
-        F.max_by("r", F.struct("landed_at", "file_path")).alias("r")
-    )
-    return latest
-
-
-def listing_rebatch(listing_files: DataFrame, group: int = 5) -> DataFrame:
-    """Re-pack fetched listing pages into envelopes of ``group`` pages per kind."""
-    pages = listing_pages(listing_files)
-    out = None
-    for kind in ("movie", "series"):
-        one = pages.filter(F.col("kind") == kind).select("page", "slot", "r")
-        env = envelope_batches(one, page_col="page", group=group, position_col="slot").withColumn("kind", F.lit(kind))
-        out = env if out is None else out.unionByName(env)
-    return out.select("kind", "batch", "start_page", "end_page", "registry_count", "results")
+    latest = listing_pages.groupBy("kind", "page").agg(F.max_by("results", "fetched_at").alias("results"))
+    return envelope_batches(latest, group)
 
 
 # ---------------------------------------------------------------------------
@@ -471,37 +442,32 @@ def trusted_details_table(spark: SparkSession, root: str) -> DataFrame:
     return trust_api_details(load_table(spark, root, "api_detail_files"))
 
 
-def read_kind_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The movies and series tables stored under ``root``, as one frame."""
-    movies = spark.read.parquet(f"{root}/movies")
-    return movies.unionByName(spark.read.parquet(f"{root}/series"))
+def _stored_by_kind(trusted: DataFrame, out: str) -> DataFrame:
+    """Store a trusted table in one pass, a folder per kind with a folder per ingestion date; read it back.
+
+    Each ``kind=...`` folder is a table of its own.  The declared schema also
+    serves a lake that has one kind only, or none.
+    """
+    write_partitioned(trusted, out, ["kind", "ingestion_date"])
+    return trusted.sparkSession.read.schema(trusted.schema).parquet(out).select(*trusted.columns)
 
 
 def local_credits_trusted_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write movies and series as separate trusted tables by ingestion date; read both back."""
-    out = out or fresh_folder(spark, "trusted_local")
-    trusted = trusted_local_table(spark, root)
-    for kind, folder in (("movie", "movies"), ("series", "series")):
-        write_partitioned(trusted.filter(F.col("kind") == kind), f"{out}/{folder}", "ingestion_date")
-    return read_kind_tables(spark, out).select(*TRUSTED_LOCAL_COLUMNS)
+    stored = _stored_by_kind(trusted_local_table(spark, root), out or fresh_folder(spark, "trusted_local"))
+    return stored.select(*TRUSTED_LOCAL_COLUMNS)
 
 
 def api_listings_trusted_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write trusted listings per kind, partitioned by ingestion date; read them back."""
-    out = out or fresh_folder(spark, "trusted_listings")
     trusted = trust_api_listings(load_table(spark, root, "api_listing_files"), load_table(spark, root, "api_genres"))
-    for kind, folder in (("movie", "movies"), ("series", "series")):
-        write_partitioned(trusted.filter(F.col("kind") == kind), f"{out}/{folder}", "ingestion_date")
-    return read_kind_tables(spark, out).select(*trusted.columns)
+    return _stored_by_kind(trusted, out or fresh_folder(spark, "trusted_listings"))
 
 
 def api_details_trusted_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write trusted detail records per kind, partitioned by ingestion date; read them back."""
-    out = out or fresh_folder(spark, "trusted_details")
     trusted = trusted_details_table(spark, root).drop("file_path", "position")
-    for kind, folder in (("movie", "movies"), ("series", "series")):
-        write_partitioned(trusted.filter(F.col("kind") == kind), f"{out}/{folder}", "ingestion_date")
-    return read_kind_tables(spark, out).select(*trusted.columns)
+    return _stored_by_kind(trusted, out or fresh_folder(spark, "trusted_details"))
 
 
 def api_detail_hydration_job(spark: SparkSession, root: str) -> DataFrame:
@@ -521,21 +487,19 @@ def lake_ingestion_day_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def api_titles_current_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Upsert detail files into a stored current-titles table, in landing order.
+    """Upsert detail files into the stored current-titles table at ``table``.
 
-    Files are applied in two rounds (earlier and later landings) to show the
-    merge; each round stores a new snapshot of the table.
+    The table is a row of snapshots; a run merges its files into the newest
+    complete one and stores the next, so readers never see half a table.
     """
     table = table or fresh_folder(spark, "current_titles")
-    files = load_table(spark, root, "api_detail_files")
-    cut = files.agg(F.percentile_approx("landed_at", 0.5)).scalar()
-    existing = None
-    for i, part in enumerate((files.filter(F.col("landed_at") <= cut), files.filter(F.col("landed_at") > cut))):
-        merged = merge_current_titles(existing, current_titles(part))
-        path = f"{table}/snapshot={i:06d}"
-        merged.write.mode("overwrite").parquet(path)
-        existing = spark.read.parquet(path)
-    return existing.select(*CURRENT_TITLE_COLUMNS)
+    done = [int(p.rsplit("=", 1)[1]) for p in complete_folders(spark, table) if "/snapshot=" in p]
+    newest = max(done, default=-1)
+    before = spark.read.parquet(f"{table}/snapshot={newest:06d}") if done else None
+    merged = merge_current_titles(before, current_titles(load_table(spark, root, "api_detail_files")))
+    path = f"{table}/snapshot={newest + 1:06d}"
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*CURRENT_TITLE_COLUMNS)
 
 
 def vote_grade_bands_job(spark: SparkSession, root: str) -> DataFrame:
@@ -570,7 +534,7 @@ def title_sample_job(spark: SparkSession, root: str) -> DataFrame:
 def listing_rebatch_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Re-pack listing pages into five-page envelopes, write them as JSON, read them back."""
     out = out or fresh_folder(spark, "listing_batches")
-    envelopes = listing_rebatch(load_table(spark, root, "api_listing_files"))
+    envelopes = listing_rebatch(load_table(spark, root, "api_listing_pages"))
     envelopes.write.mode("overwrite").partitionBy("kind").json(out)
     return spark.read.schema(envelopes.schema).json(out).select(*envelopes.columns)
 

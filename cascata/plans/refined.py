@@ -34,6 +34,7 @@ from cascata.operators.keys import assign_dense_ids, connected_components
 from cascata.operators.relational import bounded_broadcast
 from cascata.plans.lake import trusted_details_table, trusted_local_table
 from cascata.session import fresh_folder
+from cascata.sources.files import table_version
 from cascata.sources.sinks import register_tables, write_warehouse
 
 # Distinct columns of the local credits before exploding.
@@ -64,9 +65,6 @@ UNIFIED_COLUMNS = [
     "origin_country", "person_tmdb_id", "person_name", "person_gender", "birth_year", "death_year",
     "occupation",
 ]
-# Dimensions of naturally bounded size (genres, countries, occupations,
-# dates) are numbered in one task when they hold at most this many rows.
-SMALL_DIMENSION_ROWS = 100_000
 
 # Numbering order of unified rows: these first, then every other column.
 UNIFIED_LEADING_ORDER = ["release_date", "title", "genre", "person_name"]
@@ -272,7 +270,7 @@ def unify_credits(local_prepared: DataFrame, api_prepared: DataFrame) -> DataFra
 def value_dimension(unified: DataFrame, col: str) -> DataFrame:
     """Distinct non-NULL values of one column, numbered in binary order."""
     values = unified.filter(F.col(col).isNotNull()).select(col).distinct()
-    return assign_dense_ids(values, [col], small_rows=SMALL_DIMENSION_ROWS).select("id", col)
+    return assign_dense_ids(values, [col]).select("id", col)
 
 
 def media_dimension_with_identity(unified: DataFrame) -> DataFrame:
@@ -315,7 +313,7 @@ def date_dimension(unified: DataFrame) -> DataFrame:
     )
     values = texts.filter(F.col("complete_date").isNotNull() & (F.col("complete_date") != F.lit(""))).distinct()
     parts = partial_date_parts(values, "complete_date")
-    numbered = assign_dense_ids(parts, ["complete_date"], small_rows=SMALL_DIMENSION_ROWS)
+    numbered = assign_dense_ids(parts, ["complete_date"])
     return numbered.select("id", "complete_date", "year", "month", "day", "quarter", "week", "decade")
 
 
@@ -390,7 +388,7 @@ def prepared_sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFra
     return prepare_local_credits(trusted_local_table(spark, root)), prepare_api_credits(trusted_details_table(spark, root))
 
 
-def build_star(spark: SparkSession, root: str, out: str, register: bool = True) -> Star:
+def build_star(spark: SparkSession, root: str, out: str, register: bool = False) -> Star:
     """Build and write the star from the lake tables under ``root`` into ``out``.
 
     The unified table is written once (``unified_credits``) and every
@@ -432,20 +430,28 @@ def build_star(spark: SparkSession, root: str, out: str, register: bool = True)
     )
     star.paths.update(write_warehouse({"fact_media_evaluation": fact}, out))
     if register:
-        register_tables(spark, {name: star.paths[name] for name in STAR_TABLES})
+        register_tables(spark, {name: star.paths[name] for name in STAR_TABLES}, database=STAR_DATABASE)
     return star
 
 
-_BUILT: dict[tuple[int, str], Star] = {}
+# The lake tables that a star is built from, and the database that publishes its tables.
+STAR_SOURCES = ("local_credits", "api_detail_files")
+STAR_DATABASE = "media_star"
+
+_BUILT: dict[tuple, Star] = {}
+
+
+def _star_key(spark: SparkSession, root: str) -> tuple:
+    return id(spark), root, table_version(spark, root, *STAR_SOURCES)
 
 
 def star_for(spark: SparkSession, root: str) -> Star:
-    """The star built from ``root`` in this session, building it on first use.
+    """The star built from the present files of ``root``, building it on first use.
 
     Queries over the star read its stored tables, the way dashboard queries
     read the warehouse, instead of rebuilding it each time.
     """
-    key = (id(spark), root)
+    key = _star_key(spark, root)
     if key not in _BUILT:
         _BUILT[key] = build_star(spark, root, fresh_folder(spark, "star"))
     return _BUILT[key]
@@ -576,8 +582,9 @@ fact_media_evaluation_job = _dimension_job("fact_media_evaluation")
 
 def refined_v2_build_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build, write and register the star; one row per table with its row count."""
-    star = build_star(spark, root, out or fresh_folder(spark, "star"))
-    _BUILT[(id(spark), root)] = star
+    key = _star_key(spark, root)
+    star = build_star(spark, root, out or fresh_folder(spark, "star"), register=True)
+    _BUILT[key] = star
     counts = [
         star.table(spark, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"

@@ -219,6 +219,9 @@ def v1_media_fact(trusted_local: DataFrame, details: DataFrame) -> DataFrame:
     return numbered.select("id", *facts.columns)
 
 
+COMPACT_DATABASE = "media_star_compact"
+
+
 def build_v1(spark: SparkSession, root: str, out: str, register: bool = True) -> dict[str, str]:
     """Write the compact date, people and media dimensions, then the credit fact."""
     trusted_local = trusted_local_table(spark, root)
@@ -233,7 +236,7 @@ def build_v1(spark: SparkSession, root: str, out: str, register: bool = True) ->
         assert_unique(spark.read.parquet(paths[name]), ["id"], name)
     paths.update(write_warehouse({"v1_media_fact": v1_media_fact(trusted_local, details)}, out))
     if register:
-        register_tables(spark, paths)
+        register_tables(spark, paths, database=COMPACT_DATABASE)
     return paths
 
 

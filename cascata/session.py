@@ -39,9 +39,8 @@ def build_session(master: str | None = None, app_name: str = "cascata", **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged tables.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when it is unset (local
-    runs, tests) does it fall back to a folder inside the session's warehouse
-    directory, which is shared storage on a cluster as well.
+    Uses the cluster's ``spark.checkpoint.dir``.  Only a local session may leave
+    it unset; its own warehouse folder serves then.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -49,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.get()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_cascata_checkpoints"
     sc.setCheckpointDir(configured)

@@ -19,6 +19,19 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def table_version(spark: SparkSession, root: str, *names: str) -> tuple:
+    """Path, size and modification time of every file of the named tables."""
+    jvm = spark.sparkContext._jvm
+    files = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            file = found.next()
+            files.append((str(file.getPath()), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(files))
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Scan a Parquet table; ``key=value`` folders come back as columns."""
     return spark.read.parquet(path)

@@ -47,7 +47,9 @@ def write_partitioned(df: DataFrame, path: str, by: str | Sequence[str], mode: s
     the rows over several tasks and merges small ones.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    df.hint("rebalance", *cols).write.mode(mode).partitionBy(*cols).parquet(path)
+    # An overwrite replaces the whole table, also partitions that the new data lacks.
+    writer = df.hint("rebalance", *cols).write.mode(mode).option("partitionOverwriteMode", "static")
+    writer.partitionBy(*cols).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, by: str | Sequence[str], fmt: str = "parquet", **options: str) -> None:
@@ -85,6 +87,15 @@ def _path_has_success_marker(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly under ``path`` that a finished write left (none if there is no such path)."""
+    jvm = spark.sparkContext._jvm
+    parent = jvm.org.apache.hadoop.fs.Path(path)
+    store = parent.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [str(s.getPath()) for s in store.listStatus(parent)] if store.exists(parent) else []
+    return [p for p in found if _path_has_success_marker(spark, p)]
+
+
 def raw_path(root: str, source: str, fmt: str, entity: str, day) -> str:
     """``<root>/raw/<source>/<fmt>/<entity>/yyyy/MM/dd``."""
     return f"{root.rstrip('/')}/raw/{source}/{fmt}/{entity}/{day:%Y/%m/%d}"
@@ -104,42 +115,21 @@ def land_raw(df: DataFrame, root: str, source: str, fmt: str, entity: str, day,
     return path, True
 
 
-def write_json_batches(pages: DataFrame, path: str, page_col: str = "page", group: int = 5) -> None:
-    """Pack each run of ``group`` pages into one envelope document.
-
-    ``pages`` holds one row per record with its page number.  Each envelope
-    is ``{start_page, end_page, registry_count, results}``; the last run may
-    hold fewer pages.  Records of one envelope stay in page order.
-    """
-    envelopes = envelope_batches(pages, page_col, group)
-    envelopes.write.mode("overwrite").json(path)
-
-
-def envelope_batches(pages: DataFrame, page_col: str = "page", group: int = 5, position_col: str | None = None) -> DataFrame:
-    """Group records into envelopes of ``group`` consecutive pages.
+def envelope_batches(pages: DataFrame, group: int = 5) -> DataFrame:
+    """Pack each run of ``group`` page numbers (kind, page, results) into one envelope per kind.
 
-    The work per envelope is bounded by ``group`` pages, so no group grows
-    with the data.
+    Every record of every page is kept, in page order, whatever the page's
+    size.  An envelope holds at most ``group`` pages, so none grows with the data.
     """
-    batch = F.floor((F.col(page_col) - F.lit(1)) / F.lit(group))
-    order = [F.col(page_col)] + ([F.col(position_col)] if position_col else [])
-    record_cols = [c for c in pages.columns if c not in {page_col, position_col}]
-    keyed = pages.select(
-        batch.alias("batch"),
-        F.struct(*order, F.struct(*record_cols).alias("record")).alias("item"),
-    )
-    grouped = keyed.groupBy("batch").agg(
-        F.min(F.col("item").getField(page_col)).alias("start_page"),
-        F.max(F.col("item").getField(page_col)).alias("end_page"),
-        F.count(F.lit(1)).alias("registry_count"),
-        F.array_sort(F.collect_list("item")).alias("items"),
+    batch = F.floor((F.col("page") - F.lit(1)) / F.lit(group)).alias("batch")
+    packed = pages.groupBy("kind", batch).agg(
+        F.min("page").alias("start_page"),
+        F.max("page").alias("end_page"),
+        F.array_sort(F.collect_list(F.struct("page", "results"))).alias("pages"),
     )
-    return grouped.select(
-        "batch",
-        "start_page",
-        "end_page",
-        "registry_count",
-        F.transform("items", lambda x: x["record"]).alias("results"),
+    results = F.flatten("pages.results")
+    return packed.select(
+        "kind", "batch", "start_page", "end_page", F.size(results).alias("registry_count"), results.alias("results")
     )
 
 
@@ -149,14 +139,25 @@ def archive_snapshot(df: DataFrame, root: str, by: str = "snapshot_date") -> Non
 
 
 def register_tables(spark: SparkSession, paths: Mapping[str, str], database: str | None = None, prefix: str = "") -> list[str]:
-    """Expose Parquet folders as named SQL tables (external, replaced if present)."""
+    """Expose Parquet folders as named SQL tables, with the partitions they hold.
+
+    An external table of the same name is pointed at the new folder.  A managed
+    table is someone's data, so its name is refused.
+    """
     names = []
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, path in paths.items():
         full = f"`{database}`.`{prefix}{name}`" if database else f"`{prefix}{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {full}")
+        if spark.catalog.tableExists(full.replace("`", "")):
+            if spark.catalog.getTable(full.replace("`", "")).tableType == "MANAGED":
+                raise ValueError(f"{full} is a managed table; its data would be lost")
+            spark.sql(f"DROP TABLE {full}")
         spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        if spark.catalog.listColumns(full.replace("`", "")) and any(
+            c.isPartition for c in spark.catalog.listColumns(full.replace("`", ""))
+        ):
+            spark.catalog.recoverPartitions(full.replace("`", ""))
         names.append(full)
     return names
 

@@ -193,11 +193,16 @@ def test_split_to_rows_counts_repeated_tokens(spark):
     assert sorted(r.g for r in split_to_rows(df, "g", ";").collect()) == ["Art", "Art", "Music"]
 
 
-def test_envelopes_hold_five_pages_and_the_last_is_clipped(spark):
-    pages = spark.createDataFrame([(p, s, f"r{p}-{s}") for p in range(1, 13) for s in range(2)], "page int, slot int, v string")
-    got = envelope_batches(pages, "page", 5, "slot").orderBy("batch").collect()
-    assert [(r.start_page, r.end_page, r.registry_count) for r in got] == [(1, 5, 10), (6, 10, 10), (11, 12, 4)]
-    assert [x.v for x in got[0].results][:3] == ["r1-0", "r1-1", "r2-0"]
+def test_envelopes_hold_five_pages_and_every_record(spark):
+    sizes = {p: 20 + p for p in range(1, 13)}
+    rows = [("movie", p, [f"r{p}-{s}" for s in range(n)]) for p, n in sizes.items()]
+    pages = spark.createDataFrame(rows, "kind string, page long, results array<string>")
+    got = envelope_batches(pages, 5).orderBy("batch").collect()
+    counts = [sum(n for p, n in sizes.items() if (p - 1) // 5 == b) for b in range(3)]
+    assert [(r.start_page, r.end_page, r.registry_count) for r in got] == [
+        (1, 5, counts[0]), (6, 10, counts[1]), (11, 12, counts[2])
+    ]
+    assert [x for r in got for x in r.results] == [x for _, _, results in rows for x in results]
 
 
 def test_land_raw_writes_once(spark, scratch):
