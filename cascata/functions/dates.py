@@ -22,16 +22,6 @@ def parse_date(col: Column, fmt: str) -> Column:
     return F.try_to_date(col, fmt)
 
 
-def standardize_dates(df: DataFrame, cols: Sequence[str], fmt: str) -> DataFrame:
-    """Parse several text columns in one format into dates."""
-    return df.withColumns({c: parse_date(F.col(c), fmt) for c in cols})
-
-
-def format_dates(df: DataFrame, cols: Sequence[str], fmt: str) -> DataFrame:
-    """Render date columns back to text for reports."""
-    return df.withColumns({c: F.date_format(F.col(c), fmt) for c in cols})
-
-
 def combine_date_time_expr(date_text: Column, time_text: Column, date_fmt: str = "yyyyMMdd") -> Column:
     """Join a date text and an ``H:mm``/``HH:mm`` time into a timestamp without zone.
 
@@ -45,32 +35,11 @@ def combine_date_time_expr(date_text: Column, time_text: Column, date_fmt: str =
     return F.try_make_timestamp_ntz(F.year(day), F.month(day), F.day(day), hour, minute, F.lit(0))
 
 
-def combine_date_time(df: DataFrame, date: str, time: str, out: str) -> DataFrame:
-    """Add a timestamp column built from a date text and a time text."""
-    return df.withColumn(out, combine_date_time_expr(F.col(date), F.col(time)))
-
-
 def decade_expr(year: Column) -> Column:
     """Year rounded down to a multiple of ten."""
     return (F.floor(year / F.lit(10)) * F.lit(10)).cast("int")
 
 
-def calendar_parts(df: DataFrame, col: str, with_time: bool = False) -> DataFrame:
-    """Decade, year, quarter, month, ISO week and day (and hour, minute)."""
-    c = F.col(col)
-    parts = {
-        "year": F.year(c),
-        "quarter": F.quarter(c),
-        "month": F.month(c),
-        "week": F.weekofyear(c),
-        "day": F.dayofmonth(c),
-        "decade": decade_expr(F.year(c)),
-    }
-    if with_time:
-        parts.update({"hour": F.hour(c), "minute": F.minute(c)})
-    return df.withColumns(parts)
-
-
 def partial_date_parts(df: DataFrame, col: str) -> DataFrame:
     """Calendar parts of date text that may hold a full date or a year only.
 
@@ -106,13 +75,3 @@ def age_years(df: DataFrame, col: str, as_of: dt.date, out: str = "age") -> Data
     """Whole days from ``col`` to ``as_of`` integer-divided by 365 (no leap days)."""
     days = F.datediff(F.lit(as_of), F.col(col))
     return df.withColumn(out, F.floor(days / F.lit(365)).cast("int"))
-
-
-def whole_years_between(start: Column, end: Column) -> Column:
-    """Completed years from ``start`` to ``end`` (birthday rule)."""
-    return F.floor(F.months_between(end, start) / F.lit(12)).cast("int")
-
-
-def elapsed_years(df: DataFrame, col: str, as_of: dt.date, out: str = "years") -> DataFrame:
-    """Whole years elapsed from a date column to ``as_of``."""
-    return df.withColumn(out, whole_years_between(F.col(col), F.lit(as_of)))

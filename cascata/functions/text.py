@@ -20,17 +20,6 @@ def null_if_token(col: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     return F.when(~col.isin(list(tokens)), col)
 
 
-def null_sentinels(df: DataFrame, cols: Sequence[str], tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
-    """Turn sentinel text (``\\N``, empty) into NULL in the given columns."""
-    return df.withColumns({c: null_if_token(F.col(c), tokens) for c in cols})
-
-
-def normalize_case(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Apply ``'lower'`` / ``'upper'`` per column; an empty result becomes NULL."""
-    fn = {"lower": F.lower, "upper": F.upper}
-    return df.withColumns({c: F.nullif(fn[rule](F.col(c)), F.lit("")) for c, rule in rules.items()})
-
-
 def title_case_expr(col: Column) -> Column:
     """Capitalise every letter that starts the text or follows a non-letter.
 
@@ -42,37 +31,11 @@ def title_case_expr(col: Column) -> Column:
     return F.array_join(F.transform(runs, lambda r: F.initcap(r)), "")
 
 
-def title_case(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Title-case the given columns, keeping accents."""
-    return df.withColumns({c: title_case_expr(F.col(c)) for c in cols})
-
-
 def strip_chars(col: Column, chars: str) -> Column:
     """Remove every occurrence of each character in ``chars``."""
     return F.translate(col, chars, "")
 
 
-def strip_punctuation(df: DataFrame, cols: Mapping[str, str]) -> DataFrame:
-    """Remove characters per column (``{'tax_id': './-'}``); values stay text."""
-    return df.withColumns({c: strip_chars(F.col(c), chars) for c, chars in cols.items()})
-
-
-def snake_to_words(col: Column) -> Column:
-    """``snake_case`` label to spaced, lower-case words."""
-    return F.lower(F.translate(col, "_", " "))
-
-
-def words_to_snake(col: Column) -> Column:
-    """Spaced label to ``snake_case``."""
-    return F.lower(F.translate(col, " ", "_"))
-
-
-def normalize_labels(df: DataFrame, col: str, style: str = "words") -> DataFrame:
-    """Convert a label column between ``snake_case`` and spaced words."""
-    fn = snake_to_words if style == "words" else words_to_snake
-    return df.withColumn(col, fn(F.col(col)))
-
-
 def recode_expr(col: Column, mapping: Mapping) -> Column:
     """Map codes to labels with a literal map; an unknown code gives NULL."""
     lookup = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])
@@ -84,40 +47,16 @@ def recode(df: DataFrame, col: str, mapping: Mapping, out: str | None = None) ->
     return df.withColumn(out or col, recode_expr(F.col(col), mapping))
 
 
-def pseudonymize(df: DataFrame, cols: Sequence[str], suffix: str = "_digest") -> DataFrame:
-    """Add the SHA-1 hex digest of each column's UTF-8 bytes.
-
-    Digests are repeatable and guessable (no salt): they hide a value from a
-    casual reader, they do not anonymise it.
-    """
-    return df.withColumns({f"{c}{suffix}": F.sha1(F.encode(F.col(c), "UTF-8")) for c in cols})
-
-
 def clean_counts_expr(col: Column) -> Column:
     """``'10,000+'`` → 10000; text that still does not parse gives NULL."""
     return F.translate(col, ",+", "").try_cast("bigint")
 
 
-def clean_counts(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
-    """Turn install-count text into an integer column."""
-    return df.withColumn(out or col, clean_counts_expr(F.col(col)))
-
-
 def clean_prices_expr(col: Column) -> Column:
     """Drop one leading ``$`` and read the rest as decimal(18,2); bad text gives NULL."""
     return F.regexp_replace(col, r"^\$", "").try_cast("decimal(18,2)")
 
 
-def clean_prices(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
-    """Turn price text into a decimal column."""
-    return df.withColumn(out or col, clean_prices_expr(F.col(col)))
-
-
-def round_measures(df: DataFrame, cols: Sequence[str], scale: int = 2) -> DataFrame:
-    """Widen float measures to double and round the representation noise away."""
-    return df.withColumns({c: F.round(F.col(c).cast("double"), scale) for c in cols})
-
-
 def band_expr(col: Column, edges: Sequence[float], labels: Sequence[str], closed: str = "left") -> Column:
     """Label numeric ranges.
 

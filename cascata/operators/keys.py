@@ -77,15 +77,6 @@ def md5_key(*cols: Column | str) -> Column:
     return F.conv(F.substring(F.md5(F.encode(text, "UTF-8")), 1, 15), 16, 10).cast("bigint")
 
 
-def assign_surrogate_ids(df: DataFrame, key: Sequence[str], out: str = "id") -> DataFrame:
-    """Stable 64-bit ids hashed from the natural key; unordered, not consecutive.
-
-    They do not depend on partitioning or run order, so a dimension and its
-    fact can be built in separate jobs.
-    """
-    return df.withColumn(out, md5_key(*key))
-
-
 def assert_unique(df: DataFrame, cols: Sequence[str], what: str) -> None:
     """Raise if two rows share the same values of ``cols``."""
     dup = df.groupBy(*cols).count().filter(F.col("count") > 1).limit(1).collect()

@@ -1,4 +1,4 @@
-"""Data-quality checks: key constraints and row-count audits as Spark jobs.
+"""Data-quality checks: key constraints as Spark jobs.
 
 Constraints a relational schema would enforce on insert are checked after
 the fact, one aggregate or anti join per rule, and reported as violation
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -67,14 +67,3 @@ def check_constraints(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) ->
         )
         out = one if out is None else out.unionByName(one)
     return out
-
-
-def row_count_audit(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Rows at each stage of a pipeline and the change from the previous stage."""
-    out = None
-    for i, (name, df) in enumerate(stages):
-        one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("step"), F.lit(name).alias("stage"), "rows")
-        out = one if out is None else out.unionByName(one)
-    # One row per stage: the window spans only a handful of rows.
-    change = F.col("rows") - F.lag("rows").over(Window.orderBy("step"))
-    return out.withColumn("change", change).orderBy("step")

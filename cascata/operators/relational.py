@@ -1,4 +1,4 @@
-"""Relational building blocks: filters, joins, aggregates, sorts and set operations.
+"""Relational building blocks: filters, samples, joins, shares and rankings.
 
 Each function is a thin, declarative composition of DataFrame calls so that
 Catalyst sees the whole plan: filters and projections reach the Parquet scan,
@@ -9,63 +9,17 @@ at run time by adaptive execution.  None of them collects data to the driver.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import StructType
 
 # ---------------------------------------------------------------------------
 # Projections and filters
 # ---------------------------------------------------------------------------
 
 
-def project(df: DataFrame, exprs: Mapping[str, Column | str | int | float | None]) -> DataFrame:
-    """Select named expressions; plain values become constant columns."""
-    cols = []
-    for name, expr in exprs.items():
-        if isinstance(expr, Column):
-            cols.append(expr.alias(name))
-        elif isinstance(expr, str):
-            cols.append(F.col(expr).alias(name))
-        else:
-            cols.append(F.lit(expr).alias(name))
-    return df.select(*cols)
-
-
-def drop_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Remove the listed columns (missing names are ignored)."""
-    return df.drop(*cols)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename many columns in one projection."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def apply_mapping(
-    df: DataFrame,
-    mapping: Sequence[tuple[str, str, DataType | str]],
-    null_tokens: Sequence[str] = ("\\N", ""),
-    keep_others: bool = True,
-) -> DataFrame:
-    """Type and rename text columns in one projection.
-
-    For each ``(source, target, type)``: ``null_tokens`` become NULL, array
-    types split the text on commas, scalar types use ``try_cast`` (bad text
-    gives NULL, never an error).  A column mapped to its own name is kept.
-    """
-    mapped = {src for src, _, _ in mapping}
-    out = [F.col(c) for c in df.columns if keep_others and c not in mapped]
-    for src, target, dtype in mapping:
-        clean = F.when(~F.col(src).isin(list(null_tokens)), F.col(src))
-        if isinstance(dtype, ArrayType) or (isinstance(dtype, str) and dtype.startswith("array")):
-            out.append(F.split(clean, ",").alias(target))
-        else:
-            out.append(clean.try_cast(dtype).alias(target))
-    return df.select(*out)
-
-
 def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     """Fit ``df`` to ``schema``: cast present columns, fill missing ones with NULL."""
     present = set(df.columns)
@@ -78,60 +32,11 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def derive_ratio(df: DataFrame, col: str, divisor: float, threshold: float, out: str) -> DataFrame:
-    """Add ``round(col / divisor, 2)`` and a flag ``> threshold`` on the rounded value."""
-    ratio = F.round(F.try_divide(F.col(col), F.lit(divisor)), 2)
-    return df.withColumn(out, ratio).withColumn(f"{out}_above", F.col(out) > F.lit(threshold))
-
-
-_COMPARATORS = {
-    "=": lambda c, v: c == v,
-    "==": lambda c, v: c == v,
-    "!=": lambda c, v: c != v,
-    "<>": lambda c, v: c != v,
-    "<": lambda c, v: c < v,
-    "<=": lambda c, v: c <= v,
-    ">": lambda c, v: c > v,
-    ">=": lambda c, v: c >= v,
-}
-
-
-def filter_compare(df: DataFrame, col: str, op: str, value) -> DataFrame:
-    """Comparison filter; a NULL value never passes."""
-    return df.filter(_COMPARATORS[op](F.col(col), F.lit(value)))
-
-
-def filter_range(df: DataFrame, col: str, lo, hi) -> DataFrame:
-    """Inclusive range filter on numbers or dates."""
-    return df.filter(F.col(col).between(F.lit(lo), F.lit(hi)))
-
-
-def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """List membership."""
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def filter_like(df: DataFrame, col: str, pattern: str, ignore_case: bool = False) -> DataFrame:
-    """SQL ``LIKE`` with ``%`` and ``_``, optionally ignoring case."""
-    c = F.col(col)
-    return df.filter(c.ilike(pattern) if ignore_case else c.like(pattern))
-
-
-def require_present(df: DataFrame, cols: Sequence[str], how: str = "all") -> DataFrame:
-    """Keep rows where all (``how='all'``) or any of ``cols`` are non-NULL."""
-    return df.dropna(how="any" if how == "all" else "all", subset=list(cols))
-
-
 def starts_with_pattern(col: Column, regex: str) -> Column:
     """True when the **start** of the value matches ``regex``."""
     return col.rlike("^(?:" + regex + ")")
 
 
-def filter_pattern(df: DataFrame, col: str, regex: str) -> DataFrame:
-    """Keep values whose start matches ``regex`` (NULL never matches)."""
-    return df.filter(starts_with_pattern(F.col(col), regex))
-
-
 def contains_any_keyword(col: Column, words: Sequence[str]) -> Column:
     """Case-insensitive test for any of ``words`` inside the text."""
     if not words:
@@ -140,11 +45,6 @@ def contains_any_keyword(col: Column, words: Sequence[str]) -> Column:
     return F.lower(col).rlike(alternation)
 
 
-def exclude_keywords(df: DataFrame, col: str, words: Sequence[str]) -> DataFrame:
-    """Drop rows whose text contains any keyword, ignoring case."""
-    return df.filter(~contains_any_keyword(F.col(col), words))
-
-
 # An optionally signed run of ASCII digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -154,30 +54,6 @@ def integer_text(col: Column) -> Column:
     return F.when(col.rlike(INTEGER_TEXT), col.try_cast("bigint"))
 
 
-def filter_integers(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
-    """Keep rows whose text is an integer and convert it."""
-    converted = integer_text(F.col(col))
-    return df.withColumn(out or col, converted).filter(F.col(out or col).isNotNull())
-
-
-def filter_tags(df: DataFrame, col: str, include: str, exclude: str | None = None) -> DataFrame:
-    """Array holds ``include`` and (optionally) lacks ``exclude``; case-sensitive."""
-    cond = F.array_contains(F.col(col), include)
-    if exclude is not None:
-        cond = cond & ~F.array_contains(F.col(col), exclude)
-    return df.filter(cond)
-
-
-def filter_compound(df: DataFrame, condition: Column) -> DataFrame:
-    """Filter on a Boolean combination; a NULL outcome drops the row."""
-    return df.filter(F.coalesce(condition, F.lit(False)))
-
-
-def deduplicate(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows, or distinct values of a projection."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def key_hash_fraction(keys: Sequence[Column | str], seed: int) -> Column:
     """A value in [0, 1) decided only by the keys and the seed."""
     h = F.xxhash64(F.lit(seed), *[F.col(k) if isinstance(k, str) else k for k in keys])
@@ -233,14 +109,6 @@ def attach_counts(df: DataFrame, events: DataFrame, key: str, out: str = "count"
     return df.join(counts, key, "left")
 
 
-def flatten_snowflake(df: DataFrame, links: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
-    """Follow a chain of foreign keys with successive left joins."""
-    out = df
-    for dim, on in links:
-        out = out.join(dim, on, "left")
-    return out
-
-
 def null_safe_join(
     df: DataFrame,
     dim: DataFrame,
@@ -261,29 +129,6 @@ def null_safe_join(
     return df.join(renamed, cond, how).drop(*[f"__dim_{k}" for k in keys])
 
 
-def role_playing_join(
-    df: DataFrame, dim: DataFrame, key: str, value: str, roles: Mapping[str, str]
-) -> DataFrame:
-    """Look one dimension up once per role: ``roles`` maps a column to its output.
-
-    ``dim`` maps natural ``key`` to surrogate ``value``; every role column is
-    replaced by the surrogate of its value.
-    """
-    out = df
-    for col, target in roles.items():
-        side = dim.select(F.col(key).alias("__role_key"), F.col(value).alias("__role_val"))
-        out = out.join(side, F.col(col) == F.col("__role_key"), "left").drop("__role_key")
-        if target == col:
-            out = out.drop(col)
-        out = out.withColumnRenamed("__role_val", target)
-    return out
-
-
-def expression_join(df: DataFrame, dim: DataFrame, condition: Column, how: str = "left") -> DataFrame:
-    """Join on a computed condition; constants stay inside the ON clause."""
-    return df.join(dim, condition, how)
-
-
 def merge_sources(
     primary: DataFrame, secondary: DataFrame, keys: Sequence[str], indicator: bool = False
 ) -> DataFrame:
@@ -333,53 +178,16 @@ def enrich_geography(df: DataFrame, countries: DataFrame, code_col: str, max_row
     return df.join(side, F.col(code_col) == F.col("__code"), "left").drop("__code")
 
 
-def attach_scalar(df: DataFrame, scalar_df: DataFrame, out: str) -> DataFrame:
-    """Add the single value of a one-row, one-column frame as a column.
-
-    Planned as an uncorrelated scalar subquery that runs once, not as a join.
-    """
-    return df.withColumn(out, scalar_df.scalar())
-
-
 # ---------------------------------------------------------------------------
 # Aggregations
 # ---------------------------------------------------------------------------
 
 
-def count_by(df: DataFrame, keys: Sequence[str], out: str = "count") -> DataFrame:
-    """Frequency table; NULL is its own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-
-
-def sum_by(df: DataFrame, keys: Sequence[str], expr: Column, out: str = "total") -> DataFrame:
-    """Grouped sum of an expression."""
-    return df.groupBy(*keys).agg(F.sum(expr).alias(out))
-
-
-def max_per_key(df: DataFrame, key: str | Sequence[str], col: str) -> DataFrame:
-    """Collapse versions of an entity to its largest value."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return df.groupBy(*keys).agg(F.max(col).alias(col))
-
-
-def date_span(df: DataFrame, col: str) -> DataFrame:
-    """First and last (real) date of a column."""
-    return df.agg(F.min(col).alias(f"first_{col}"), F.max(col).alias(f"last_{col}"))
-
-
 def count_distinct(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """Exact, case-sensitive count of distinct non-NULL values."""
     return df.agg(F.count_distinct(col).alias(out or f"distinct_{col}"))
 
 
-def conditional_counts(df: DataFrame, conditions: Mapping[str, Column], total: str = "total") -> DataFrame:
-    """Total row count plus one count per condition, in a single pass."""
-    return df.agg(
-        F.count(F.lit(1)).alias(total),
-        *[F.count_if(F.coalesce(c, F.lit(False))).alias(name) for name, c in conditions.items()],
-    )
-
-
 def share_of_total(df: DataFrame, keys: Sequence[str], out: str = "share_pct", scale: float = 100.0) -> DataFrame:
     """Group count as a percentage of all rows.
 
@@ -393,61 +201,11 @@ def share_of_total(df: DataFrame, keys: Sequence[str], out: str = "share_pct", s
     )
 
 
-def pivot_mean(df: DataFrame, row: str, col: str, value: str, values: Sequence | None = None) -> DataFrame:
-    """Matrix of means; an empty cell is NULL."""
-    grouped = df.groupBy(row)
-    pivoted = grouped.pivot(col, list(values)) if values is not None else grouped.pivot(col)
-    return pivoted.agg(F.avg(value))
-
-
-def consolidate_entities(
-    df: DataFrame,
-    key: str | Sequence[str],
-    scalars: Sequence[str] = (),
-    arrays: Sequence[str] = (),
-    priority: Column | None = None,
-) -> DataFrame:
-    """One row per key: smallest non-NULL value of each scalar, merged arrays.
-
-    With ``priority`` (smaller wins), a scalar takes its smallest non-NULL
-    value among the rows of the best priority that have one.  Arrays become
-    sorted, distinct unions.  Everything is a hash aggregate with a partial
-    step before the shuffle.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    aggs = []
-    for c in scalars:
-        if priority is None:
-            aggs.append(F.min(c).alias(c))
-        else:
-            ranked = F.when(F.col(c).isNotNull(), F.struct(priority.alias("p"), F.col(c).alias("v")))
-            aggs.append(F.min(ranked)["v"].alias(c))
-    for c in arrays:
-        aggs.append(F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c))
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def aggregate_by_period(df: DataFrame, col: str, unit: str, aggs: Sequence[Column], out: str = "period") -> DataFrame:
-    """Group by a calendar period (``'month'``, ``'year'``, ...)."""
-    return df.groupBy(F.date_trunc(unit, F.col(col)).cast("date").alias(out)).agg(*aggs)
-
-
 # ---------------------------------------------------------------------------
 # Sorts and limits
 # ---------------------------------------------------------------------------
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Multi-key sort with mixed directions."""
-    return df.orderBy(*keys)
-
-
-def sort_nulls_last(df: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
-    """Sort with missing values last."""
-    order = [F.desc_nulls_last(k) if descending else F.asc_nulls_last(k) for k in keys]
-    return df.orderBy(*order)
-
-
 def top_k(df: DataFrame, by: Sequence[Column], k: int, rank_col: str | None = "rank") -> DataFrame:
     """First ``k`` rows of an ordering, with an explicit 1-based rank column.
 
@@ -461,46 +219,6 @@ def top_k(df: DataFrame, by: Sequence[Column], k: int, rank_col: str | None = "r
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*by)).cast("int"))
 
 
-def argmax_row(df: DataFrame, col: str, tie_break: Sequence[Column | str] = ()) -> DataFrame:
-    """The whole row with the largest non-NULL value of ``col``."""
-    return df.filter(F.col(col).isNotNull()).orderBy(F.desc(col), *tie_break).limit(1)
-
-
 def preview(df: DataFrame, order_by: Sequence[Column | str], n: int = 10) -> DataFrame:
     """First ``n`` rows of an explicit ordering."""
     return df.orderBy(*order_by).limit(n)
-
-
-# ---------------------------------------------------------------------------
-# Set operations
-# ---------------------------------------------------------------------------
-
-
-def union_all(frames: Sequence[DataFrame], schema: StructType | None = None) -> DataFrame:
-    """Positional union keeping duplicates, after fitting each input to ``schema``."""
-    frames = [conform_schema(f, schema) for f in frames] if schema is not None else list(frames)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.union(f)
-    return out
-
-
-def union_by_name(frames: Mapping[str, DataFrame] | Sequence[DataFrame], tag: str | None = None) -> DataFrame:
-    """Align by column name, fill missing columns with NULL, optionally tag each input."""
-    items = list(frames.items()) if isinstance(frames, Mapping) else [(None, f) for f in frames]
-    out = None
-    for name, f in items:
-        if tag is not None:
-            f = f.withColumn(tag, F.lit(name))
-        out = f if out is None else out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
-    """Set union."""
-    return union_all(frames).distinct()
-
-
-def intersect_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Set intersection; NULLs compare equal."""
-    return a.intersect(b)

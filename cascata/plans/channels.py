@@ -15,7 +15,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from cascata.functions.dates import parse_date
 from cascata.functions.text import strip_chars, title_case_expr
 from cascata.session import fresh_folder
-from cascata.sources.sinks import EXACT_CSV_READ, write_csv
+from cascata.sources.files import read_csv_positions
+from cascata.sources.sinks import EXACT_CSV_READ, query_files, write_csv, write_json
 
 REGISTRY_FIELDS = [
     "canal", "densidade_canal", "nome_programadora", "classificacao_canal",
@@ -94,6 +95,29 @@ def channel_tax_id_pseudonyms(clean: DataFrame) -> DataFrame:
     )
 
 
+# Asked of the stored clean registry.
+DIRECTORY_QUERY = """
+SELECT nome_programadora AS company, cnpj_programadora AS tax_id, count(DISTINCT canal) AS channels,
+       count(DISTINCT canal) FILTER (WHERE lower(densidade_canal) = 'alta definição') AS hd_channels,
+       min(data_inicio_oferta) AS first_offer
+FROM {registry} GROUP BY nome_programadora, cnpj_programadora"""
+
+
+def programmer_directory(registry: DataFrame, out: str) -> DataFrame:
+    """Companies with their channels, saved as JSON records at ``out`` and read back.
+
+    Every record has all fields, also those that are NULL.
+    """
+    directory = query_files(registry.sparkSession, DIRECTORY_QUERY, registry=registry)
+    write_json(directory, out)
+    return registry.sparkSession.read.schema(directory.schema).json(out)
+
+
+def registry_fields(spark: SparkSession, path: str, positions: tuple[int, ...] = (4, 9)) -> DataFrame:
+    """Chosen fields of a registry delivery in Latin-1 (by default a channel's class and its tax id)."""
+    return read_csv_positions(spark, path, list(positions))
+
+
 # ---------------------------------------------------------------------------
 # Runners over a table root
 # ---------------------------------------------------------------------------
@@ -111,6 +135,10 @@ def channels_clean_job(spark: SparkSession, root: str, out: str | None = None) -
     return spark.read.schema(CLEAN_SCHEMA).options(**EXACT_CSV_READ).csv(out)
 
 
+def programmer_directory_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return programmer_directory(channels_clean_job(spark, root), out or fresh_folder(spark, "programmers"))
+
+
 def channel_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return channel_summary(clean_channels(read_registry(spark, root)))
 
@@ -144,6 +172,10 @@ WHERE (cnpj_programadora IS NOT NULL
        AND date_sub('year', data_inicio_oferta, DATE '2024-12-31') <= date_sub('year', DATE '2010-01-01', DATE '2024-12-31'))
    OR contains(tipo_conteudo_canal, 'geral')"""
 
+PROGRAMMER_DIRECTORY_SQL = f"""
+WITH c AS ({CHANNELS_CLEAN_SQL})
+{DIRECTORY_QUERY.format(registry="c")}"""
+
 CHANNEL_TAX_ID_PSEUDONYMS_SQL = f"""
 WITH c AS ({CHANNELS_CLEAN_SQL})
 SELECT cnpj_programadora, sha1(cnpj_programadora) AS tax_id_digest, count(*) AS channels

@@ -234,6 +234,29 @@ def people_per_genre_approx(t: StarTables) -> DataFrame:
     return out.select("genre", F.coalesce("approx_people", F.lit(0)).cast("double").alias("approx_people"))
 
 
+def dashboard_dataset(t: StarTables, countries: DataFrame) -> DataFrame:
+    """The star as one wide table: each fact row with what its ids stand for.
+
+    Title measures repeat on every credit of a title, as in the fact.
+    """
+    dates = t.date.select(
+        F.col("id").alias("release_date"), "complete_date", F.col("year").alias("release_year"), F.col("decade").alias("release_decade")
+    )
+    media = t.media.select(F.col("id").alias("media_id"), "title", "type")
+    people = t.people.select(F.col("id").alias("people_id"), "people_name", "people_gender")
+    rows = (
+        t.fact_with("genre", "country", "occupation")
+        .join(bounded_broadcast(dates), "release_date", "left")
+        .join(media, "media_id", "left")
+        .join(people, "people_id", "left")
+    )
+    return enrich_geography(rows, countries, "country_code").select(
+        F.col("id").alias("fact_id"), "media_id", "title", "type", F.col("complete_date").alias("release_date"), "release_year",
+        "release_decade", "genre", "country_code", "country_name", "region", "people_name", "people_gender", "occupation",
+        "minute_duration", "vote_average", "vote_count", "budget", "revenue", "popularity",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Runners: build (or reuse) the star for ``root``, then ask the question
 # ---------------------------------------------------------------------------
@@ -291,6 +314,10 @@ def titles_by_country_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return titles_by_country_approx(_tables(spark, root))
 
 
+def dashboard_dataset_job(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard_dataset(_tables(spark, root), load_table(spark, root, "country_codes"))
+
+
 def people_per_genre_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return people_per_genre_approx(_tables(spark, root))
 
@@ -360,6 +387,15 @@ TITLE_PROFITABILITY_SQL = star_sql(
        CASE WHEN coalesce(tm.revenue, 0) <> 0 THEN tm.revenue > tm.budget END AS profitable
 FROM dim_media m JOIN tm ON tm.media_id = m.id WHERE m.type = 'movie' AND tm.budget > 0"""
 )
+DASHBOARD_DATASET_SQL = star_sql(
+    """SELECT f.id AS fact_id, f.media_id, m.title, m.type, d.complete_date AS release_date, d.year AS release_year,
+       d.decade AS release_decade, g.genre, c.origin_country AS country_code, cc.country_name, cc.region, p.people_name,
+       p.people_gender, o.occupation, f.minute_duration, f.vote_average, f.vote_count, f.budget, f.revenue, f.popularity
+FROM fact f LEFT JOIN dim_media m ON m.id = f.media_id LEFT JOIN dim_date d ON d.id = f.release_date
+LEFT JOIN dim_genre g ON g.id = f.genre_id LEFT JOIN dim_country c ON c.id = f.origin_country
+LEFT JOIN cc ON cc.code = c.origin_country LEFT JOIN dim_people p ON p.id = f.people_id
+LEFT JOIN dim_occupation o ON o.id = f.occupation_id"""
+)
 EXACT_PEOPLE_PER_GENRE_SQL = star_sql(
     """SELECT g.genre, CAST(count(DISTINCT f.people_id) AS DOUBLE) AS approx_people
 FROM dim_genre g LEFT JOIN fact f ON f.genre_id = g.id GROUP BY g.genre"""

@@ -19,15 +19,17 @@ the order in which files are processed.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cascata.functions.dates import decade_expr
 from cascata.functions.text import NULL_TOKENS, null_if_token, recode_expr
 from cascata.operators.keys import assert_unique, assign_dense_ids, md5_key
-from cascata.operators.relational import key_hash_fraction, sample_stride
+from cascata.operators.relational import conform_schema, key_hash_fraction, sample_stride
 from cascata.session import fresh_folder
-from cascata.sources.files import ingestion_date_from_path, kind_from_path, load_table
+from cascata.sources.files import ingestion_date_from_path, kind_from_path, load_table, scan_dated_lake
 from cascata.sources.sinks import complete_folders, envelope_batches, land_raw, write_partitioned
 
 # Local credit fields in file order: raw name → (trusted name, type).
@@ -283,7 +285,7 @@ def lake_ingestion_day_counts(local: DataFrame, detail_files: DataFrame, listing
         return files.filter(fp.endswith(".json")).groupBy(
             kind_from_path(fp).alias("kind"), ingestion_date_from_path(fp).alias("ingestion_date")
         ).agg(
-            F.count_distinct(fp).alias("files"), F.sum(F.size("results")).cast("bigint").alias("records")
+            F.count_distinct(fp).alias("files"), F.sum(F.size("results.id")).cast("bigint").alias("records")
         ).withColumn("source", F.lit(source))
 
     cols = ["source", "kind", "ingestion_date", "files", "records"]
@@ -414,6 +416,27 @@ def known_for_animation_share(trusted_local: DataFrame, genre: str = "Animation"
     return out.withColumn("share", F.try_divide(F.col("animation").cast("double"), F.nullif("resolved", F.lit(0))))
 
 
+def animation_reception_by_decade(trusted_local: DataFrame) -> DataFrame:
+    """Ratings, votes and share of family titles per decade, for animations and for other titles.
+
+    Credits are reduced to one row per title first; a title without any genre is left out.
+    """
+    titles = trusted_local.filter(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max(F.array_contains("genre", "Animation")).alias("animation"),
+        F.max(F.array_contains("genre", "Family")).alias("family"),
+        F.min("release_year").alias("release_year"),
+        F.min("vote_average").cast("double").alias("vote_average"),
+        F.min("vote_count").alias("vote_count"),
+    )
+    known = titles.filter(F.col("animation").isNotNull())
+    return known.groupBy(decade_expr(F.col("release_year")).alias("decade"), "animation").agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.avg("vote_average").alias("mean_rating"),
+        F.avg("vote_count").alias("mean_votes"),
+        F.avg(F.col("family").cast("int")).alias("family_share"),
+    )
+
+
 def title_sample(current: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Repeatable sample of titles: each kept with probability ``fraction``, decided by (kind, id, seed)."""
     kept = current.filter(key_hash_fraction(["kind", "id"], seed) < F.lit(fraction))
@@ -429,6 +452,53 @@ def listing_rebatch(listing_pages: DataFrame, group: int = 5) -> DataFrame:
     return envelope_batches(latest, group)
 
 
+# ---------------------------------------------------------------------------
+# Jobs over the delivered files themselves
+# ---------------------------------------------------------------------------
+
+
+def delivered_lines(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every line of the ``.csv`` deliveries in the dated folders below ``raw_root``, as text, in one scan."""
+    schema = ", ".join(f"{name} string" for name in LOCAL_RAW_COLUMNS)
+    return scan_dated_lake(spark, raw_root, "csv", schema, extension="csv", header="true", sep="|", quote='"', escape='"')
+
+
+def trust_delivered_files(spark: SparkSession, raw_root: str, out: str) -> DataFrame:
+    """Build the trusted local table at ``out`` from the delivered files; read it back."""
+    return _stored_by_kind(trust_local_titles(delivered_lines(spark, raw_root)), out)
+
+
+def lost_values() -> Column:
+    """Fields of a delivered line whose value typing turns into NULL, as (column_name, value) pairs."""
+    found = []
+    for name, _, kind in LOCAL_FIELDS:
+        if kind in ("int", "float", "gender"):
+            value = null_if_token(F.col(name), NULL_TOKENS)
+            pair = F.struct(F.lit(name).alias("column_name"), value.alias("value"))
+            found.append(F.when(value.isNotNull() & _typed(F.col(name), kind).isNull(), pair))
+    return F.array_compact(F.array(*found))
+
+
+def quarantine_lost_values(spark: SparkSession, raw_root: str, out: str) -> DataFrame:
+    """Store the delivered lines that typing would damage, whole, and count each bad value per file.
+
+    ``source_file`` is the path below ``raw_root``.  The counts are taken from the stored lines.
+    """
+    below = F.substring_index("source_file", f"{urlparse(raw_root).path.rstrip('/')}/", -1)
+    lines = delivered_lines(spark, raw_root).select(
+        below.alias("source_file"),
+        kind_from_path(F.col("source_file")).alias("kind"),
+        *LOCAL_RAW_COLUMNS,
+        lost_values().alias("lost"),
+        "ingestion_date",
+    )
+    write_partitioned(lines.filter(F.size("lost") > 0), out, "ingestion_date")
+    stored = spark.read.schema(lines.schema).parquet(out)
+    return stored.select("source_file", "kind", "ingestion_date", F.inline("lost")).groupBy(
+        "source_file", "kind", "ingestion_date", "column_name", "value"
+    ).agg(F.count(F.lit(1)).alias("lines"))
+
+
 # ---------------------------------------------------------------------------
 # Runners over a table root
 # ---------------------------------------------------------------------------
@@ -495,13 +565,19 @@ def api_titles_current_job(spark: SparkSession, root: str, table: str | None = N
     table = table or fresh_folder(spark, "current_titles")
     done = [int(p.rsplit("=", 1)[1]) for p in complete_folders(spark, table) if "/snapshot=" in p]
     newest = max(done, default=-1)
-    before = spark.read.parquet(f"{table}/snapshot={newest:06d}") if done else None
-    merged = merge_current_titles(before, current_titles(load_table(spark, root, "api_detail_files")))
+    updates = current_titles(load_table(spark, root, "api_detail_files"))
+    # A snapshot that an earlier version stored may lack a column.
+    before = conform_schema(spark.read.parquet(f"{table}/snapshot={newest:06d}"), updates.schema) if done else None
+    merged = merge_current_titles(before, updates)
     path = f"{table}/snapshot={newest + 1:06d}"
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*CURRENT_TITLE_COLUMNS)
 
 
+def animation_reception_by_decade_job(spark: SparkSession, root: str) -> DataFrame:
+    return animation_reception_by_decade(trusted_local_table(spark, root))
+
+
 def vote_grade_bands_job(spark: SparkSession, root: str) -> DataFrame:
     return vote_grade_bands(trusted_local_table(spark, root))
 
@@ -652,6 +728,15 @@ SELECT id, vote_average,
        ELSE 'E-' END AS grade
 FROM v"""
 
+ANIMATION_RECEPTION_BY_DECADE_SQL = f"""
+WITH t AS (
+  SELECT id, bool_or(list_contains(genre, 'Animation')) AS animation, bool_or(list_contains(genre, 'Family')) AS family,
+         min(release_year) AS y, CAST(min(vote_average) AS DOUBLE) AS rating, min(vote_count) AS votes
+  FROM ({TRUSTED_LOCAL_SQL}) WHERE id IS NOT NULL GROUP BY id)
+SELECT CAST(floor(y / 10) * 10 AS INTEGER) AS decade, animation, count(*) AS titles, avg(rating) AS mean_rating,
+       avg(votes) AS mean_votes, avg(CAST(family AS INTEGER)) AS family_share
+FROM t WHERE animation IS NOT NULL GROUP BY 1, 2"""
+
 _SQL_NAMES = f"""
 names AS (
   SELECT artist_name AS name FROM ({TRUSTED_LOCAL_SQL})

@@ -280,7 +280,8 @@ def media_dimension_with_identity(unified: DataFrame) -> DataFrame:
     def pick(c: str) -> Column:
         return F.min(F.when(F.col(c).isNotNull(), F.struct(tier.alias("t"), F.col(c).alias("v"))))["v"].alias(c)
 
-    per_identity = unified.groupBy("identity").agg(pick("title"), pick("tmdb_id"), pick("imdb_id"), pick("type"))
+    # An empty IMDb id is none.
+    per_identity = unified.withColumn("imdb_id", F.nullif("imdb_id", F.lit(""))).groupBy("identity").agg(pick("title"), pick("tmdb_id"), pick("imdb_id"), pick("type"))
     numbered = assign_dense_ids(per_identity, ["title", "tmdb_id", "imdb_id", "type"])
     return numbered.select("id", "title", "tmdb_id", "imdb_id", "type", "identity")
 
@@ -754,7 +755,7 @@ media AS (
   SELECT identity,
          coalesce(min(title) FILTER (WHERE tmdb_id IS NOT NULL), min(title) FILTER (WHERE tmdb_id IS NULL)) AS title,
          min(tmdb_id) AS tmdb_id,
-         coalesce(min(imdb_id) FILTER (WHERE tmdb_id IS NOT NULL), min(imdb_id) FILTER (WHERE tmdb_id IS NULL)) AS imdb_id,
+         coalesce(min(nullif(imdb_id, '')) FILTER (WHERE tmdb_id IS NOT NULL), min(nullif(imdb_id, '')) FILTER (WHERE tmdb_id IS NULL)) AS imdb_id,
          coalesce(min(type) FILTER (WHERE tmdb_id IS NOT NULL), min(type) FILTER (WHERE tmdb_id IS NULL)) AS type
   FROM ukeyed GROUP BY identity),
 dim_media AS (

@@ -30,7 +30,7 @@ from cascata.operators.quality import Rule, check_constraints
 from cascata.operators.relational import bounded_broadcast
 from cascata.session import fresh_folder
 from cascata.sources.files import load_table
-from cascata.sources.sinks import write_warehouse
+from cascata.sources.sinks import register_tables, write_warehouse
 
 WIDE_COLUMNS = [
     "id_locacao", "id_cliente", "nome_cliente", "cidade_cliente", "estado_cliente", "pais_cliente",
@@ -157,6 +157,43 @@ def rental_fact(wide: DataFrame) -> DataFrame:
     )
 
 
+def rental_monthly_revenue(wide: DataFrame) -> DataFrame:
+    """Rentals, rented days and revenue per pick-up month and car brand.
+
+    Rentals are summed per car before the brand is looked up, so few rows reach the join.
+    """
+    fact = rental_fact(wide).withColumn("month", F.trunc(F.col("pickup_ts").cast("date"), "month"))
+    per_car = fact.groupBy("month", "car_id").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.sum("days").alias("days"),
+        F.sum(F.col("days").cast("decimal(10,0)") * F.col("daily_rate")).alias("revenue"),
+    )
+    cars = rental_car_dimension(wide).select("car_id", "brand")
+    return per_car.join(cars, "car_id", "left").groupBy("month", "brand").agg(
+        F.sum("rentals").alias("rentals"),
+        F.coalesce(F.sum("days"), F.lit(0)).alias("rented_days"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )
+
+
+def publish_rental_star(wide: DataFrame, out: str, database: str | None = None) -> DataFrame:
+    """Store the star below ``out``, register its five tables for SQL users and count their rows.
+
+    Tables of an earlier run are replaced; anything else in the catalogue stays.
+    """
+    spark = wide.sparkSession
+    star = {
+        "dim_cliente": rental_customer_dimension(wide),
+        "dim_vendedor": rental_seller_dimension(wide),
+        "dim_carro": rental_car_dimension(wide),
+        "dim_data": rental_date_dimension(wide),
+        "fato_locacao": rental_fact(wide),
+    }
+    names = register_tables(spark, write_warehouse(star, out), database=database)
+    counts = [f"SELECT '{relation}' AS relation, count(*) AS row_count FROM {name}" for relation, name in zip(star, names, strict=True)]
+    return spark.sql(" UNION ALL ".join(counts))
+
+
 def rental_geography_ids(wide: DataFrame) -> DataFrame:
     """Country, state and city levels with case variants merged and each level numbered."""
     rows = wide.dropna(how="any", subset=["pais_cliente", "estado_cliente", "cidade_cliente"]).select(
@@ -411,6 +448,14 @@ def rental_fact_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_fact(_wide(spark, root))
 
 
+def rental_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_monthly_revenue(_wide(spark, root))
+
+
+def rental_star_publish_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return publish_rental_star(_wide(spark, root), out or fresh_folder(spark, "rental_star"))
+
+
 def rental_geography_ids_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_geography_ids(_wide(spark, root))
 
@@ -482,6 +527,18 @@ SELECT ts, CAST(year(ts) AS INTEGER) AS year, CAST(quarter(ts) AS INTEGER) AS qu
        CAST(day(ts) AS INTEGER) AS day, CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute
 FROM m WHERE ts IS NOT NULL"""
 
+RENTAL_MONTHLY_REVENUE_SQL = f"""
+SELECT date_trunc('month', f.pickup_ts)::DATE AS month, c.brand, count(*) AS rentals, coalesce(sum(f.days), 0) AS rented_days,
+       coalesce(sum(f.days * f.daily_rate), 0) AS revenue
+FROM ({RENTAL_FACT_SQL}) f LEFT JOIN ({RENTAL_CAR_DIMENSION_SQL}) c USING (car_id) GROUP BY 1, 2"""
+
+RENTAL_STAR_PUBLISH_SQL = f"""
+SELECT 'dim_cliente' AS relation, count(*) AS row_count FROM ({RENTAL_CUSTOMER_DIMENSION_SQL})
+UNION ALL SELECT 'dim_vendedor', count(*) FROM ({RENTAL_SELLER_DIMENSION_SQL})
+UNION ALL SELECT 'dim_carro', count(*) FROM ({RENTAL_CAR_DIMENSION_SQL})
+UNION ALL SELECT 'dim_data', count(*) FROM ({RENTAL_DATE_DIMENSION_SQL})
+UNION ALL SELECT 'fato_locacao', count(*) FROM ({RENTAL_FACT_SQL})"""
+
 RENTAL_GEOGRAPHY_IDS_SQL = """
 WITH r AS (
   SELECT lower(pais_cliente) AS ck, lower(estado_cliente) AS sk, lower(cidade_cliente) AS tk,

@@ -95,6 +95,22 @@ def sales_daily_report(sales: DataFrame, day: dt.date | None = None, run_at: dt.
     )
 
 
+def sales_monthly_revenue(sales: DataFrame) -> DataFrame:
+    """Sales, units and revenue per product and month of sale, from all deliveries.
+
+    Spellings of a product that differ in case or outer spaces are one.  A sale without a valid
+    quantity or price brings no revenue and counts as unpriced.
+    """
+    revenue = F.col("quantidade").cast("decimal(10,0)") * F.col("preco")
+    product = F.nullif(F.trim(F.lower("produto")), F.lit(""))
+    return typed_sales(sales).groupBy(F.trunc("sale_date", "month").alias("month"), product.alias("product")).agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.coalesce(F.sum("quantidade"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum(revenue), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.count_if(revenue.isNull()).alias("unpriced"),
+    )
+
+
 def with_snapshot(sales: DataFrame) -> DataFrame:
     """Distinct delivered rows, text kept as delivered, with their snapshot day."""
     return sales.select("source_file", *DELIVERY_FIELDS).distinct().withColumn(
@@ -137,6 +153,10 @@ def sales_consolidated_report_job(spark: SparkSession, root: str) -> DataFrame:
     return sales_consolidated_report(load_table(spark, root, "sales_daily"))
 
 
+def sales_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
+    return sales_monthly_revenue(load_table(spark, root, "sales_daily"))
+
+
 def sales_snapshot_archive_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Archive every day as gzip CSV partitioned by day; return the archive read back."""
     out = out or fresh_folder(spark, "sales_archive")
@@ -159,6 +179,17 @@ SELECT snapshot_date, min(sale_date) AS first_sale_date, max(sale_date) AS last_
        count(DISTINCT produto) AS distinct_products, count(*) AS sales_rows
 FROM t GROUP BY snapshot_date"""
 
+SALES_MONTHLY_REVENUE_SQL = """
+WITH s AS (
+  SELECT DISTINCT source_file, id, date_trunc('month', try_strptime(data, '%d/%m/%Y'))::DATE AS month,
+         nullif(trim(lower(produto), ' '), '') AS product, produto, data,
+         CASE WHEN regexp_full_match(trim(quantidade), '[+-]?[0-9]+') THEN TRY_CAST(quantidade AS INTEGER) END AS q,
+         TRY_CAST(preco AS DECIMAL(18,2)) AS p
+  FROM sales_daily)
+SELECT month, product, count(*) AS sales, coalesce(sum(q), 0) AS units, coalesce(sum(q * p), 0) AS revenue,
+       count(*) FILTER (WHERE q IS NULL OR p IS NULL) AS unpriced
+FROM s GROUP BY month, product"""
+
 SALES_SNAPSHOT_ARCHIVE_SQL = """
 SELECT DISTINCT try_strptime(regexp_extract(source_file, '(\\d{8})\\.csv$', 1), '%Y%m%d')::DATE AS snapshot_date,
        source_file, id, produto, quantidade, preco, data

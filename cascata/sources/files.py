@@ -37,45 +37,17 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options: str) -> DataFrame:
-    """Comma-separated file(s) with a header, read with a declared schema."""
-    return spark.read.schema(schema).options(header="true", **options).csv(path)
+def read_csv_positions(spark: SparkSession, path: str, positions: list[int], encoding: str = "ISO-8859-1") -> DataFrame:
+    """Chosen fields, counted from 1, of CSV files with a header in a legacy encoding.
 
-
-def read_delimited(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str,
-    sep: str = "|",
-    null_token: str = "\\N",
-    **options: str,
-) -> DataFrame:
-    """Delimited text in which ``null_token`` (and an empty field) means NULL."""
-    return (
-        spark.read.schema(schema)
-        .options(header="true", sep=sep, nullValue=null_token, quote='"', escape='"', **options)
-        .csv(path)
-    )
-
-
-def read_csv_positions(
-    spark: SparkSession, path: str, positions: list[int], encoding: str = "iso-8859-1"
-) -> DataFrame:
-    """Headerless file in a legacy encoding; keeps only the given 1-based fields."""
-    df = spark.read.options(encoding=encoding, header="false").csv(path)
-    return df.select(*[F.col(f"_c{p - 1}") for p in positions])
-
-
-def read_json_records(
-    spark: SparkSession, path: str, schema: StructType | str, field: str
-) -> DataFrame:
-    """One row per element of a document's ``field`` array.
-
-    Each multi-line document is read by one task; parallelism comes from the
-    number of documents, and ``inline`` spreads the records as rows.
+    They come back as ``field_<n>`` with their text exactly as delivered; an empty field is NULL.
+    Quoted line breaks are allowed, so one task reads a whole file.
     """
-    docs = spark.read.schema(schema).option("multiLine", "true").json(path)
-    return docs.select(F.inline(F.col(field)))
+    options = {"encoding": encoding, "header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
+    files = spark.read.options(**options).csv(path)
+    # Named by position: the header of a delivery may change.
+    named = files.toDF(*[f"field_{n}" for n in range(1, len(files.columns) + 1)])
+    return named.select(*[F.nullif(f"field_{n}", F.lit("")).alias(f"field_{n}") for n in positions])
 
 
 def ingestion_date_from_path(path: Column) -> Column:

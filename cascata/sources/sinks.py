@@ -138,11 +138,15 @@ def archive_snapshot(df: DataFrame, root: str, by: str = "snapshot_date") -> Non
     replace_partitions(df, root, by, fmt="csv", compression="gzip", **EXACT_CSV)
 
 
+# Marks the tables registered here; only those are ever replaced.
+_REGISTERED = "cascata.registered"
+
+
 def register_tables(spark: SparkSession, paths: Mapping[str, str], database: str | None = None, prefix: str = "") -> list[str]:
     """Expose Parquet folders as named SQL tables, with the partitions they hold.
 
-    An external table of the same name is pointed at the new folder.  A managed
-    table is someone's data, so its name is refused.
+    A table that an earlier call registered is pointed at the new folder.  Any other
+    table or view of the same name is someone else's, so its name is refused.
     """
     names = []
     if database:
@@ -150,10 +154,11 @@ def register_tables(spark: SparkSession, paths: Mapping[str, str], database: str
     for name, path in paths.items():
         full = f"`{database}`.`{prefix}{name}`" if database else f"`{prefix}{name}`"
         if spark.catalog.tableExists(full.replace("`", "")):
-            if spark.catalog.getTable(full.replace("`", "")).tableType == "MANAGED":
-                raise ValueError(f"{full} is a managed table; its data would be lost")
+            marks = {row.key for row in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
+            if _REGISTERED not in marks:
+                raise ValueError(f"{full} was not registered here; managed and foreign tables are left alone")
             spark.sql(f"DROP TABLE {full}")
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {full} USING parquet TBLPROPERTIES ('{_REGISTERED}' = 'true') LOCATION '{path}'")
         if spark.catalog.listColumns(full.replace("`", "")) and any(
             c.isPartition for c in spark.catalog.listColumns(full.replace("`", ""))
         ):
@@ -162,20 +167,6 @@ def register_tables(spark: SparkSession, paths: Mapping[str, str], database: str
     return names
 
 
-def publish_model(tables: Mapping[str, DataFrame], as_views: bool = True, database: str | None = None) -> list[str]:
-    """Drop and recreate each table (or temp view) from its DataFrame."""
-    names = []
-    for name, df in tables.items():
-        if as_views:
-            df.createOrReplaceTempView(name)
-            names.append(name)
-        else:
-            full = f"{database}.{name}" if database else name
-            df.write.mode("overwrite").saveAsTable(full)
-            names.append(full)
-    return names
-
-
 def query_files(spark: SparkSession, sql: str, **sources: DataFrame) -> DataFrame:
     """Run SQL over DataFrames referenced as ``{name}`` in the text."""
     return spark.sql(sql, **sources)

@@ -103,3 +103,13 @@ def test_rebatched_listings_keep_every_record(spark, data_root):
     got = lake.listing_rebatch_job(spark, root)
     assert got.agg(F.sum("registry_count")).first()[0] == latest.agg(F.sum("n")).first()[0]
     assert got.filter("end_page - start_page > 4 or registry_count != size(results)").count() == 0
+
+
+def test_current_titles_accept_a_snapshot_without_a_column(spark, small_lake):
+    table = f"{small_lake}/titles"
+    whole = lake.api_titles_current_job(spark, small_lake, table).count()
+    older = spark.read.parquet(f"{table}/snapshot=000000").drop("revenue")
+    older.write.parquet(f"{small_lake}/older/snapshot=000000")
+    replace(spark, small_lake, "api_detail_files", lambda t: t.slice(0, 0))
+    again = lake.api_titles_current_job(spark, small_lake, f"{small_lake}/older")
+    assert again.count() == whole and again.filter("revenue is not null").count() == 0

@@ -22,6 +22,7 @@ CASES = {
     "credit_merge_match_report": (refined.credit_merge_match_report_job, refined.CREDIT_MERGE_MATCH_REPORT_SQL),
     "refined_row_audit": (refined.refined_row_audit_job, refined.REFINED_ROW_AUDIT_SQL),
     "star_integrity_check": (refined.star_integrity_check_job, refined.STAR_INTEGRITY_CHECK_SQL),
+    "dashboard_dataset": (dashboard.dashboard_dataset_job, dashboard.DASHBOARD_DATASET_SQL),
     "popularity_by_country": (dashboard.popularity_by_country_job, dashboard.POPULARITY_BY_COUNTRY_SQL),
     "titles_by_country": (dashboard.titles_by_country_job, dashboard.TITLES_BY_COUNTRY_SQL),
     "production_by_region": (dashboard.production_by_region_job, dashboard.PRODUCTION_BY_REGION_SQL),
