@@ -9,8 +9,9 @@ template are read off its leaves:
   they differ hold variable fields too.
 
 A template recurs if more than ``DOCUMENTS`` different texts hold it.  Copies of a document must
-not make its own lines look like boilerplate.  Equal texts therefore count once, and only texts
-count whose other lines are mostly their own, which edited copies are not.
+not make its own lines look like boilerplate.  Equal texts therefore count once, and edited copies
+count once together: if all but a quarter of a text's lines stand in n texts or more, it counts as
+one n-th.  A page with lines of its own counts in full, however common its other lines are.
 
 Everything runs as DataFrame operations.  What is counted, sorted and joined are hashes; whole
 texts move once, to be joined with the flags of their lines.
@@ -21,7 +22,7 @@ all its lines becomes empty; line ends are line feeds, and those of dropped line
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cascata.session import checkpoint_root
@@ -29,8 +30,8 @@ from cascata.sources.files import load_table
 
 # A template recurs in more than this many documents.
 DOCUMENTS = 6
-# Texts count if at least this share of their other lines stands in no other text.
-OWN_LINES = 0.75
+# A text counts in full if more than this share of its lines stands in no other text.
+OWN_LINES = 0.25
 LEADING_TOKENS = 3
 # The tokens below the tree fall into this many sections.  A section is fixed if this share of the
 # leaf's lines has the same tokens there; a leaf with half of its sections fixed has a template.
@@ -79,27 +80,30 @@ def _lines(documents: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _counting(lines: DataFrame) -> DataFrame:
-    """Templates and leaves of the texts that count, once for each text."""
+def _weighed(lines: DataFrame) -> DataFrame:
+    """Templates and leaves, once for each text, with the text's number of lines and its weight."""
     held = lines.select("key", "template", "leaf").distinct()
-    shared = held.groupBy("template").count().filter("count > 1").select("template", F.lit(1).alias("shared"))
-    texts = held.join(shared, "template", "left").groupBy("key").agg(
-        F.count(F.lit(1)).alias("all"), F.count("shared").alias("shared")
-    )
-    others = F.col("all") - 1
-    counting = texts.filter((others > 0) & (F.col("all") - F.col("shared") >= OWN_LINES * others))
-    return held.join(counting.select("key"), "key", "left_semi")
+    shared = held.groupBy("template").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    counted = held.join(shared, "template", "left").fillna(1, "texts")
+    text = Window.partitionBy("key")
+    ranked = counted.withColumn("below", F.cume_dist().over(text.orderBy("texts")))
+    copies = F.min(F.when(F.col("below") > OWN_LINES, F.col("texts"))).over(text)
+    own = ranked.select("key", "template", "leaf", F.count(F.lit(1)).over(text).alias("all"), copies.alias("copies"))
+    # Nothing beside a single line could tell that its text is a copy.
+    return own.select("key", "template", "leaf", "all", F.when(F.col("all") == 1, 1.0).otherwise(1 / F.col("copies")).alias("weight"))
 
 
 def _recurring(held: DataFrame, by: str) -> DataFrame:
-    """Values of ``by`` that more than ``DOCUMENTS`` of the counting texts hold."""
-    return held.select(by, "key").distinct().groupBy(by).count().filter(F.col("count") > DOCUMENTS).select(by)
+    """Values of ``by`` that more than ``DOCUMENTS`` texts hold, by their weight."""
+    # Rounded, so that the order of the sum does not matter.
+    texts = F.round(F.sum("weight"), 6)
+    return held.select(by, "key", "weight").distinct().groupBy(by).agg(texts.alias("texts")).filter(F.col("texts") > DOCUMENTS).select(by)
 
 
 def _generalised(lines: DataFrame, held: DataFrame) -> DataFrame:
     """Templates that fit a more general one, with whole sections as variable fields."""
     # Each template is learnt from once; copies add nothing.
-    known = lines.select("leaf", "template", "sections").join(_recurring(held, "leaf"), "leaf").distinct()
+    known = lines.select("leaf", "template", "sections").join(_recurring(held.filter(F.col("all") > 1), "leaf"), "leaf").distinct()
     places = known.select("leaf", F.posexplode("sections").alias("place", "hash")).filter("hash is not null")
     common = (
         places.groupBy("leaf", "place", "hash")
@@ -128,7 +132,7 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """Documents without the lines whose template recurs; all other columns stay as they are."""
     checkpoint_root(documents.sparkSession)
     lines = _lines(documents, text).checkpoint()
-    held = _counting(lines).checkpoint()
+    held = _weighed(lines).checkpoint()
     recurring = _recurring(held, "template").union(_generalised(lines, held)).distinct()
     hit = lines.join(recurring, "template", "left_semi").select("key", "number").distinct()
     # Per text, the numbers of its dropped lines: never more than the text has lines.

@@ -35,5 +35,18 @@ def test_lines(spark):
         assert got[i] == text, i
 
 
+def test_pages_with_much_boilerplate(spark):
+    pick = random.Random(3)
+    say = lambda n: " ".join("".join(pick.choices("abcdefghij", k=7)) for _ in range(n))
+    menu = ["Home News Contact", "All rights reserved", "Terms of use"]
+    own = [[say(9) for _ in range(5)] for _ in range(20)]
+    pages = ["\n".join([*menu[:2], *lines, menu[2]]) for lines in own]
+    notices = [f"Your ticket {i} was closed" for i in range(20)]
+    copied = [say(12) for _ in range(7)]
+    copies = ["\n".join([*copied, say(12)]) for _ in range(20)]
+    got = clean(spark, [(i, t, "k", 1) for i, t in enumerate(pages + notices + copies)])
+    assert [got[i] for i in range(60)] == ["\n".join(lines) for lines in own] + [""] * 20 + copies
+
+
 def test_empty_table(spark):
     assert clean(spark, []) == {}
