@@ -5,13 +5,14 @@ their leading tokens, where a token with a digit counts as a variable field.  Tw
 template are read off its leaves:
 
 * lines that are equal once their tokens with digits are masked, and
-* lines of one leaf that agree in most sections of their remaining tokens; the sections where
-  they differ hold variable fields too.
+* lines of one leaf that agree in half of the sections of their remaining tokens; the other
+  sections hold variable fields too.  Each combination of sections is counted on its own, so a
+  leaf can hold any number of templates beside ordinary lines.
 
 A template recurs if more than ``DOCUMENTS`` different texts hold it.  Copies of a document must
 not make its own lines look like boilerplate.  Equal texts therefore count once, and edited copies
-count once together: if all but a quarter of a text's lines stand in n texts or more, it counts as
-one n-th.  A page with lines of its own counts in full, however common its other lines are.
+count once together: if all but a quarter of a text's lines fit n texts or more, it counts as one
+n-th.  A page with lines of its own counts in full, however common its other lines are.
 
 Everything runs as DataFrame operations.  What is counted, sorted and joined are hashes; whole
 texts move once, to be joined with the flags of their lines.
@@ -22,6 +23,11 @@ all its lines becomes empty; line ends are line feeds, and those of dropped line
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from itertools import combinations
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,13 +36,11 @@ from cascata.sources.files import load_table
 
 # A template recurs in more than this many documents.
 DOCUMENTS = 6
-# A text counts in full if more than this share of its lines stands in no other text.
+# A text counts in full if more than this share of its lines fits no other text.
 OWN_LINES = 0.25
 LEADING_TOKENS = 3
-# The tokens below the tree fall into this many sections.  A section is fixed if this share of the
-# leaf's lines has the same tokens there; a leaf with half of its sections fixed has a template.
+# The tokens below the tree fall into this many sections, of which a template fixes this share.
 SECTIONS = 4
-FIXED_SHARE = 0.9
 FIXED_SECTIONS = 0.5
 
 _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*"
@@ -80,61 +84,60 @@ def _lines(documents: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _weighed(lines: DataFrame) -> DataFrame:
-    """Templates and leaves, once for each text, with the text's number of lines and its weight."""
-    held = lines.select("key", "template", "leaf").distinct()
-    shared = held.groupBy("template").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
-    counted = held.join(shared, "template", "left").fillna(1, "texts")
+def _combinations(leaf: Column, sections: Column) -> Column:
+    """Hashes of the leaf with each choice of as many sections as a template fixes."""
+    filled = F.size(F.array_compact(sections))
+    hashes = []
+    for count in range(2, SECTIONS + 1):
+        fixed = math.ceil(FIXED_SECTIONS * count)
+        for places in combinations(range(SECTIONS), fixed):
+            parts = [F.get(sections, place) for place in places]
+            chosen = (filled == count) & reduce(and_, [part.isNotNull() for part in parts])
+            hashes.append(F.when(chosen, F.xxhash64(leaf, F.lit(str(places)), *parts)))
+    return F.array_compact(F.array(*hashes))
+
+
+def _patterns(lines: DataFrame) -> DataFrame:
+    """Each template of a text with the patterns that it fits: itself and more general ones."""
+    own = lines.select("key", "template", F.col("template").alias("pattern"))
+    # Elsewhere no combination can recur.
+    crowded = lines.groupBy("leaf").count().filter(F.col("count") > DOCUMENTS).select("leaf")
+    general = lines.join(crowded, "leaf", "left_semi").select(
+        "key", "template", F.explode(_combinations(F.col("leaf"), F.col("sections"))).alias("pattern")
+    )
+    return own.union(general).distinct()
+
+
+def _weighed(patterns: DataFrame) -> DataFrame:
+    """The patterns with the weight at which their text counts for them."""
+    texts = patterns.select("key", "pattern").distinct().groupBy("pattern").agg(F.count(F.lit(1)).alias("texts"))
+    counted = patterns.join(texts.filter("texts > 1"), "pattern", "left").fillna(1, "texts")
     text = Window.partitionBy("key")
-    ranked = counted.withColumn("below", F.cume_dist().over(text.orderBy("texts")))
-    copies = F.min(F.when(F.col("below") > OWN_LINES, F.col("texts"))).over(text)
-    own = ranked.select("key", "template", "leaf", F.count(F.lit(1)).over(text).alias("all"), copies.alias("copies"))
+    own = (F.col("pattern") == F.col("template")).cast("int")
+    lines = counted.select(
+        "key", "template", "pattern", own.alias("own"), F.max("texts").over(Window.partitionBy("key", "template")).alias("texts")
+    )
+    ranked = lines.withColumn("all", F.sum("own").over(text)).withColumn("below", F.sum("own").over(text.orderBy("texts")))
+    copies = F.min(F.when(F.col("below") > OWN_LINES * F.col("all"), F.col("texts"))).over(text)
     # Nothing beside a single line could tell that its text is a copy.
-    return own.select("key", "template", "leaf", "all", F.when(F.col("all") == 1, 1.0).otherwise(1 / F.col("copies")).alias("weight"))
+    single = (F.col("all") == 1) & (F.col("own") == 1)
+    return ranked.select("key", "pattern", F.when(single, 1.0).otherwise(1 / copies).alias("weight"))
 
 
-def _recurring(held: DataFrame, by: str) -> DataFrame:
-    """Values of ``by`` that more than ``DOCUMENTS`` texts hold, by their weight."""
+def _recurring(patterns: DataFrame) -> DataFrame:
+    """Templates that fit a pattern which more than ``DOCUMENTS`` texts hold, by their weight."""
     # Rounded, so that the order of the sum does not matter.
     texts = F.round(F.sum("weight"), 6)
-    return held.select(by, "key", "weight").distinct().groupBy(by).agg(texts.alias("texts")).filter(F.col("texts") > DOCUMENTS).select(by)
-
-
-def _generalised(lines: DataFrame, held: DataFrame) -> DataFrame:
-    """Templates that fit a more general one, with whole sections as variable fields."""
-    # Each template is learnt from once; copies add nothing.
-    known = lines.select("leaf", "template", "sections").join(_recurring(held.filter(F.col("all") > 1), "leaf"), "leaf").distinct()
-    places = known.select("leaf", F.posexplode("sections").alias("place", "hash")).filter("hash is not null")
-    common = (
-        places.groupBy("leaf", "place", "hash")
-        .count()
-        .groupBy("leaf", "place")
-        .agg(F.max_by("hash", "count").alias("hash"), F.max("count").alias("most"), F.sum("count").alias("lines"))
-    )
-    fixed = F.when(F.col("most") >= FIXED_SHARE * F.col("lines"), F.col("hash"))
-    patterns = (
-        common.filter(F.col("lines") > DOCUMENTS)
-        .groupBy("leaf")
-        .agg(
-            *[F.max(F.when(F.col("place") == n, fixed)).alias(f"fixed{n}") for n in range(SECTIONS)],
-            F.count(fixed).alias("agreed"),
-            F.count(F.lit(1)).alias("all"),
-        )
-        .filter(F.col("agreed") >= FIXED_SECTIONS * F.col("all"))
-    )
-    fits = F.lit(True)
-    for number in range(SECTIONS):
-        fits = fits & F.coalesce(F.get("sections", number) == F.col(f"fixed{number}"), F.col(f"fixed{number}").isNull())
-    return known.join(patterns, "leaf").filter(fits).select("template")
+    held = _weighed(patterns).distinct().groupBy("pattern").agg(texts.alias("texts"))
+    found = held.filter(F.col("texts") > DOCUMENTS).select("pattern")
+    return patterns.join(found, "pattern", "left_semi").select("template").distinct()
 
 
 def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """Documents without the lines whose template recurs; all other columns stay as they are."""
     checkpoint_root(documents.sparkSession)
     lines = _lines(documents, text).checkpoint()
-    held = _weighed(lines).checkpoint()
-    recurring = _recurring(held, "template").union(_generalised(lines, held)).distinct()
-    hit = lines.join(recurring, "template", "left_semi").select("key", "number").distinct()
+    hit = lines.join(_recurring(_patterns(lines).checkpoint()), "template", "left_semi").select("key", "number").distinct()
     # Per text, the numbers of its dropped lines: never more than the text has lines.
     flags = hit.groupBy("key").agg(F.array_sort(F.collect_list("number")).alias("numbers"))
     own = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"))

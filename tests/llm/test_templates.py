@@ -48,5 +48,21 @@ def test_pages_with_much_boilerplate(spark):
     assert [got[i] for i in range(60)] == ["\n".join(lines) for lines in own] + [""] * 20 + copies
 
 
+def test_templates_that_share_a_leaf(spark):
+    pick = random.Random(5)
+    say = lambda n: " ".join("".join(pick.choices("abcdefghij", k=7)) for _ in range(n))
+    lines = [f"The request of {say(1)} was closed by the team" for _ in range(30)]
+    lines += [f"The request of our customer {say(2)} waits for approval" for _ in range(30)]
+    others = [f"The request of {say(6)}" for _ in range(20)]
+    own = [say(9) for _ in range(80)]
+    # Copies with a changed word in every line are no templates.
+    copied = [say(12).split() for _ in range(8)]
+    change = lambda words, at: " ".join([*words[:at], say(1), *words[at + 1 :]])
+    copies = ["\n".join(change(words, pick.randrange(3, 12)) for words in copied) for _ in range(30)]
+    texts = [f"{a}\n{b}" for a, b in zip(own, lines + others, strict=True)] + copies
+    got = clean(spark, [(i, t, "k", 1) for i, t in enumerate(texts)])
+    assert [got[i] for i in range(110)] == own[:60] + texts[60:]
+
+
 def test_empty_table(spark):
     assert clean(spark, []) == {}
