@@ -9,12 +9,12 @@ array of all documents' suffixes.  Each suffix is compared with its neighbours f
 documents, and the match is extended word by word to the left and right.  It counts from
 ``MIN_WORDS`` on.  Overlapping matches of a document join into whole passages.
 
-A long passage has several kept suffixes, each of which is compared on its own.  One of at least
-``MIN_WORDS + SPACING - 1`` words is always found; a shorter one could only be missed if at each of
-its suffixes other documents, which share less of it, stand between the two that share all.
+Where more than two suffixes have the same key words, others that share less may stand between two
+that share a whole passage.  There, every run of ``MIN_WORDS`` words around the key words is also
+looked up by its hash, so any two documents that share one meet.
 
 Two bytes stand for each word around the key words, so that by chance a match may come out a word
-longer than it is.
+longer than it is, which is likelier the more documents have the same key words.
 
 A very frequent passage is spread over partitions like any other rows, because the range bounds
 take in what surrounds it and the document.  The first and last suffixes of each partition are
@@ -46,6 +46,7 @@ KEY_WORDS = MIN_WORDS - SPACING + 1
 SIDE_WORDS = SPACING - 1
 
 _SUFFIX = "key long, around binary, doc_id long, place int"
+_RUN = "run long, doc_id long, start int"
 _MATCH = "doc_id long, start int, stop int, part int, edge int, key long, around binary, place int"
 
 
@@ -120,8 +121,47 @@ def compare_neighbours(keys: np.ndarray, around: np.ndarray, ids: np.ndarray, pl
     return [np.concatenate(x) for x in (rows, starts, stops)]
 
 
+def unsettled(keys: np.ndarray, around: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Rows of sorted suffixes that may share more with others than with their neighbours."""
+    # What stands before and after these rows is not known: it may have the same key.
+    link = np.concatenate(([True] * 2, keys[1:] == keys[:-1], [True] * 2))
+    pairs = link[1:] & link[:-1]
+    crowded = pairs[:-2] | pairs[1:-1] | pairs[2:]
+    # Within equal suffixes a neighbour from another document shares all there is; the outer two
+    # stand for the rest.
+    equal = np.concatenate(([False], (keys[1:] == keys[:-1]) & (around[1:] == around[:-1]).all(axis=1), [False]))
+    other = np.concatenate(([False], ids[1:] != ids[:-1], [False]))
+    return np.flatnonzero(crowded & ~(equal[1:] & equal[:-1] & (other[1:] | other[:-1])))
+
+
+def _run_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of all runs of ``MIN_WORDS`` words that hold a suffix's key words."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys, ids, places = (batch.column(n).to_numpy() for n in ("key", "doc_id", "place"))
+        around = _matrix(batch.column("around"))
+        sides = []
+        for side in (around[:, :SIDE_WORDS], around[:, SIDE_WORDS:]):
+            hashes = [np.zeros(len(keys), np.uint64)]
+            for word in side.T:
+                hashes.append(words.combine(hashes[-1], word.astype(np.uint64), 0))
+            sides.append((hashes, np.cumprod(side > 0, axis=1).sum(axis=1)))
+        (left, before), (right, after) = sides
+        for count in range(SIDE_WORDS + 1):
+            rest = SIDE_WORDS - count
+            row = np.flatnonzero((before >= count) & (after >= rest))
+            both = words.combine(left[count][row], right[rest][row], count + 1)
+            run = words.combine(keys[row].view(np.uint64), both, 0)
+            yield pa.record_batch({"run": run.view(np.int64), "doc_id": ids[row], "start": (places[row] - count).astype(np.int32)})
+
+
+def _matrix(around: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(around.to_pylist()), np.uint16).reshape(len(around), -1)
+
+
 def _compare_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches within a sorted partition, then the suffixes at its two edges."""
+    """Matches within a sorted partition and its unsettled suffixes, then those at its two edges."""
     part = TaskContext.get().partitionId()
     held: pa.Table | None = None
     first: pa.Table | None = None
@@ -142,10 +182,14 @@ def _compare_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             continue
         if first is None:
             first = table.slice(0, 1)
+        open_rows = unsettled(table["key"].to_numpy(), _matrix(table["around"]), table["doc_id"].to_numpy())
+        if len(open_rows):
+            none = np.zeros(len(open_rows))
+            yield rows(table.take(pa.array(open_rows)), none, none, 3)
         if held is not None:
             table = pa.concat_tables([held, table]).combine_chunks()
         keys, ids, places = (table[n].to_numpy() for n in ("key", "doc_id", "place"))
-        around = np.frombuffer(b"".join(table["around"].to_pylist()), np.uint16).reshape(len(table), -1)
+        around = _matrix(table["around"])
         row, start, stop = compare_neighbours(keys, around, ids, places)
         if len(row):
             yield rows(table.take(pa.array(row)), start, stop, 0)
@@ -170,9 +214,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     array = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
     found = array.mapInArrow(_compare_task, _MATCH).checkpoint()
     # Two rows for each partition: one small task compares them across the borders.
-    edges = found.filter("edge > 0").coalesce(1).sortWithinPartitions("part", "edge").select(*order)
+    edges = found.filter("edge in (1, 2)").coalesce(1).sortWithinPartitions("part", "edge").select(*order)
     across = edges.mapInArrow(_compare_task, _MATCH)
-    matches = found.union(across).filter("edge = 0").select("doc_id", "start", "stop").distinct()
+    runs = found.filter("edge = 3").select(*order).mapInArrow(_run_task, _RUN)
+    shared = runs.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
+    met = runs.join(shared, "run", "left_semi").select("doc_id", "start", (F.col("start") + MIN_WORDS).alias("stop"))
+    matches = found.union(across).filter("edge = 0").select("doc_id", "start", "stop").union(met).distinct()
     before = Window.partitionBy("doc_id").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     fresh = F.coalesce(F.col("start") > F.max("stop").over(before), F.lit(True))
     number = F.sum(F.col("fresh").cast("int")).over(Window.partitionBy("doc_id").orderBy("start", "stop"))

@@ -42,5 +42,26 @@ def test_equal_all_windows(spark):
         assert places <= got[key] and len(got[key] - places) <= 2, key  # a chance agreement at an edge
 
 
+def test_passages_among_partial_ones(spark):
+    pick = random.Random(9)
+    say = lambda n: [f"w{pick.randrange(4000)}" for _ in range(n)]
+    rows = []
+    for size in [50, 51, 53, 55] * 15:
+        passage = say(size)
+        parts = [passage] * 2
+        for _ in range(30):
+            length = pick.randrange(36, 50)
+            start = pick.randrange(size - length + 1)
+            parts.append(passage[start : start + length])
+        pick.shuffle(parts)
+        rows += [(len(rows) + i, " ".join(say(20) + part + say(20))) for i, part in enumerate(parts)]
+    got = defaultdict(set)
+    for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        got[r.doc_id].update(range(r.first_word, r.first_word + r.n_words))
+    wanted = covered(rows, 50)
+    assert len(wanted) >= 120
+    assert all(places <= got[key] for key, places in wanted.items())
+
+
 def test_empty_table(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
