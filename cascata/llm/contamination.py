@@ -1,13 +1,12 @@
-"""Finds passages of evaluation items in documents, by SimHash of item-sized windows.
+"""Finds passages of evaluation items in documents, by the word shingles of item-sized windows.
 
-For every item length the document is read in windows of that many words.  A window's fingerprint
-is the SimHash of its words.  The items' fingerprints are cut into ``BLOCKS`` parts, and the index
-holds every part with up to two bits changed: a window within ``RADIUS`` bits of an item agrees
-with it in one of these entries, so none is missed.  Items found that way are compared by the
-exact similarity of word shingles, each weighted by how often it occurs.
+For every item length the document is read in windows of that many words, which are compared with
+items by the exact similarity of their shingles, each weighted by how often it occurs.
 
-A window can only reach that similarity if most of its shingles occur in some item, which one
-running sum tells for all windows.  Only such windows get a fingerprint.
+A window can only reach that similarity if most of its shingles occur in items of its length,
+which one running sum tells for all windows.  An item that similar lacks few of the window's
+shingles, so it holds one at least of any choice of one more than those: the rarest ones are looked
+up, and no item is missed.
 
 Items are handled in blocks of a bounded size, each a pass over the documents, so any number of
 them can be searched.
@@ -19,6 +18,7 @@ skipped, since they would match ordinary phrases; a document shorter than an ite
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -31,27 +31,14 @@ from cascata.sources.files import load_table
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BLOCKS = 4
-RADIUS = 11  # with four parts, one of them differs in two bits at most
+# Of the shingles of a window that is no longer than an item, at least this share is in the item.
+SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
 BLOCK_ITEMS = 4096
 BLOCK_BYTES = 32 << 20
 
-_WIDTH = 64 // BLOCKS
-_FLIPS = np.array(
-    [0] + [1 << a for a in range(_WIDTH)] + [1 << a | 1 << b for a in range(_WIDTH) for b in range(a)], dtype=np.uint64
-)
 _FILTER_BITS = 20
 
 
-def _signs(hashes: np.ndarray) -> np.ndarray:
-    return np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-
-
-def _fingerprints(ones: np.ndarray, length: int) -> np.ndarray:
-    """Majority of each bit, given how many of ``length`` words have it set."""
-    return np.packbits(2 * ones > length, axis=1).view(">u8").ravel().astype(np.uint64)
-
-
 def similarity(first: np.ndarray, second: np.ndarray) -> float:
     """Weighted Jaccard similarity of two lists of shingles, weights being their counts."""
     values, place = np.unique(np.concatenate((first, second)), return_inverse=True)
@@ -61,46 +48,36 @@ def similarity(first: np.ndarray, second: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """Multi-index over the fingerprints of items, by item length."""
+    """The items that hold each shingle, by item length."""
 
     def __init__(self, ids: list[int | None], texts: list[str | None]):
-        self.ids, self.shingles, lengths, prints = [], [], [], []
+        self.ids, self.shingles, lengths = [], [], []
         for item, text in zip(ids, texts, strict=True):
             hashes = words.split(pa.array([text or ""], pa.large_string())).hashes
             if len(hashes) >= SHINGLE_WORDS:
                 self.ids.append(item)
                 self.shingles.append(words.windows(hashes, SHINGLE_WORDS))
                 lengths.append(len(hashes))
-                prints.append(_fingerprints(_signs(hashes).sum(axis=0, keepdims=True), len(hashes))[0])
-        self.lengths = np.array(lengths, dtype=np.int64)
-        self.prints = np.array(prints, dtype=np.uint64)
+        self.holders: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length in sorted(set(lengths)):
+            own = {item: np.unique(self.shingles[item]) for item, size in enumerate(lengths) if size == length}
+            values, items = np.concatenate([*own.values()]), np.repeat([*own], [len(x) for x in own.values()])
+            order = np.argsort(values, kind="stable")
+            self.holders[length] = values[order], items[order]
         self.known = np.unique(np.concatenate([*self.shingles, np.zeros(0, np.uint64)]))
         self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.maybe[self.known >> np.uint64(64 - _FILTER_BITS)] = True
-        keys = np.concatenate([(self._keys(b)[:, None] ^ _FLIPS).ravel() for b in range(BLOCKS)])
-        owners = np.tile(np.repeat(np.arange(len(self.ids)), len(_FLIPS)), BLOCKS)
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[order], owners[order]
-
-    def _keys(self, block: int) -> np.ndarray:
-        return self._key(self.prints, block, self.lengths)
-
-    @staticmethod
-    def _key(prints: np.ndarray, block: int, length: np.ndarray | int) -> np.ndarray:
-        part = (prints >> np.uint64(block * _WIDTH)) & np.uint64((1 << _WIDTH) - 1)
-        return (np.asarray(length, dtype=np.uint64) * np.uint64(BLOCKS) + np.uint64(block)) << np.uint64(_WIDTH) | part
-
-    def near(self, prints: np.ndarray, length: int) -> set[tuple[int, int]]:
-        """(window, item) pairs of items of this length within the radius."""
-        found = set()
-        for block in range(BLOCKS):
-            keys = self._key(prints, block, length)
-            first, last = np.searchsorted(self.keys, keys), np.searchsorted(self.keys, keys, "right")
-            for window in np.flatnonzero(last > first):
-                owners = self.owners[first[window] : last[window]]
-                close = np.bitwise_count(self.prints[owners] ^ prints[window]) <= RADIUS
-                found.update((int(window), int(owner)) for owner in owners[close])
-        return found
+
+    def near(self, shingles: np.ndarray, length: int, count: int, least: int) -> Iterator[tuple[int, int]]:
+        """(start, item) pairs of items of this length that may share ``least`` of ``count`` shingles."""
+        values, items = self.holders[length]
+        first, last = np.searchsorted(values, shingles), np.searchsorted(values, shingles, "right")
+        held = np.concatenate(([0], np.cumsum(last > first)))
+        for start in np.flatnonzero(held[count:] - held[:-count] >= least).tolist():
+            low, high = first[start : start + count], last[start : start + count]
+            rarest = np.argsort(high - low, kind="stable")[: count - least + 1]
+            for item in {item for place in rarest for item in items[low[place] : high[place]].tolist()}:
+                yield start, item
 
     def _known(self, shingles: np.ndarray) -> np.ndarray:
         flags = self.maybe[shingles >> np.uint64(64 - _FILTER_BITS)]
@@ -111,21 +88,16 @@ class ItemIndex:
     def passages(self, hashes: np.ndarray, flags: np.ndarray) -> list[dict[str, object]]:
         """The best passage of each item that the words of one document hold."""
         total = np.concatenate(([0], np.cumsum(flags)))
-        ones = None
+        shingles = words.windows(hashes, SHINGLE_WORDS)
         best: dict[int, tuple[float, int, int]] = {}
-        for length in np.unique(self.lengths).tolist():
+        for length in self.holders:
             size = min(length, len(hashes))
             count = size - SHINGLE_WORDS + 1
-            starts = np.flatnonzero(total[count:] - total[:-count] >= math.ceil(SIMILARITY * count))
-            if not len(starts):
+            least = math.ceil(SHARED * count - 1e-9)
+            if (total[count:] - total[:-count]).max() < least:
                 continue
-            if ones is None:
-                ones = np.zeros((len(hashes) + 1, 64), dtype=np.int32)
-                np.cumsum(_signs(hashes), axis=0, out=ones[1:])
-            prints = _fingerprints(ones[starts + size] - ones[starts], size)
-            for window, item in self.near(prints, length):
-                start = int(starts[window])
-                value = similarity(words.windows(hashes[start : start + size], SHINGLE_WORDS), self.shingles[item])
+            for start, item in self.near(shingles, length, count, least):
+                value = similarity(shingles[start : start + count], self.shingles[item])
                 if value >= SIMILARITY:
                     best[item] = max(best.get(item, (0.0, 0, 0)), (value, -start, size))
         return [

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from cascata.llm import contamination
@@ -64,6 +65,19 @@ def test_all_similar_passages_are_found(tables, monkeypatch):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in documents.collect()} - {d for d, _ in expected}
 
 
+def test_cut_passages_in_ordinary_text():
+    """Made-up items that lack up to a tenth of their words."""
+    pick = random.Random(7)
+    say = lambda n: [f"w{pick.randrange(3000)}" for _ in range(n)]
+    items = [say(pick.randrange(25, 60)) for _ in range(400)]
+    texts = [" ".join(say(30) + item[: len(item) - len(item) // 10] + say(30)) for item in items]
+    index = contamination.ItemIndex([*range(400)], [" ".join(item) for item in items])
+    found = index.search(pa.array(texts, pa.large_string()))
+    expected = [i for i, text in enumerate(texts) if best(text, " ".join(items[i])) >= 0.8]
+    assert len(expected) > 300
+    assert [i for i, rows in enumerate(found) if i in {row["item_id"] for row in rows}] == expected
+
+
 def test_empty_tables(tables):
     items, documents = tables
     assert contamination.find_passages(documents, items.limit(0)).count() == 0
