@@ -119,13 +119,16 @@ def envelope_batches(pages: DataFrame, group: int = 5) -> DataFrame:
     """Pack each run of ``group`` page numbers (kind, page, results) into one envelope per kind.
 
     Every record of every page is kept, in page order, whatever the page's
-    size.  An envelope holds at most ``group`` pages, so none grows with the data.
+    size; NULL results count as none.  An envelope holds at most ``group``
+    pages, so none grows with the data.
     """
     batch = F.floor((F.col("page") - F.lit(1)) / F.lit(group)).alias("batch")
+    # One NULL array would make the flattened one NULL.
+    records = F.coalesce("results", F.array()).alias("results")
     packed = pages.groupBy("kind", batch).agg(
         F.min("page").alias("start_page"),
         F.max("page").alias("end_page"),
-        F.array_sort(F.collect_list(F.struct("page", "results"))).alias("pages"),
+        F.array_sort(F.collect_list(F.struct("page", records))).alias("pages"),
     )
     results = F.flatten("pages.results")
     return packed.select(

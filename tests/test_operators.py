@@ -205,6 +205,12 @@ def test_envelopes_hold_five_pages_and_every_record(spark):
     assert [x for r in got for x in r.results] == [x for _, _, results in rows for x in results]
 
 
+def test_envelopes_keep_records_beside_a_page_without_results(spark):
+    rows = [("movie", 1, ["a", "b"]), ("movie", 2, None), ("movie", 3, ["c"]), ("tv", 1, None)]
+    got = envelope_batches(spark.createDataFrame(rows, "kind string, page long, results array<string>")).orderBy("kind").collect()
+    assert [(r.end_page, r.registry_count, r.results) for r in got] == [(3, 3, ["a", "b", "c"]), (1, 0, [])]
+
+
 def test_land_raw_writes_once(spark, scratch):
     df = spark.createDataFrame([(1, "a")], "id int, v string")
     path, first = land_raw(df, scratch, "sales", "parquet", "daily", dt.date(2024, 1, 2))
