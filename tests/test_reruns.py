@@ -15,7 +15,7 @@ from cascata.sources.sinks import register_tables, write_partitioned
 def small_lake(data_root, scratch):
     """A copy of the smallest lake that a test may change."""
     for name in ("local_credits", "api_detail_files", "api_genres", "country_codes"):
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", f"{scratch}/{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", f"{scratch}/{name}.parquet")
     return scratch
 
 
