@@ -24,8 +24,13 @@ from pyspark.sql import functions as F
 
 from cascata.session import fresh_folder
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without the megabytes that each partition's store would reserve in advance.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -51,13 +56,18 @@ def remember(
     # A pattern that matches only the table, whether it is a single file or a folder.
     arriving = spark.readStream.schema(schema).parquet(f"{parent}/{{{name}}}")
     seen = _placed(arriving, key, text, digest).groupBy("digest").agg(F.max("place"), F.count(F.lit(1)))
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         stream = seen.writeStream.outputMode("update").format("noop").option("checkpointLocation", folder)
         stream.trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     state = spark.read.format("statestore").load(folder)
     return state.select("key.digest", F.col("value.count").alias("group_size"), F.col("value.max").alias("keep"))
 
