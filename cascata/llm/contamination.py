@@ -1,12 +1,13 @@
-"""Finds passages of evaluation items in documents, by the word shingles of item-sized windows.
+"""Finds passages of evaluation items in documents, by SimHash of item-sized windows.
 
-For every item length the document is read in windows of that many words, which are compared with
-items by the exact similarity of their shingles, each weighted by how often it occurs.
+For every item length the document is read in windows of that many words.  A window's fingerprint
+is the SimHash of its words.  Fingerprints are cut into ``BLOCKS`` parts, and the index holds each
+part of each item as it is and with one bit changed.  Two fingerprints within ``RADIUS`` bits have
+a part that differs in one bit at most, so all items within the radius are found.  They are
+then compared by the exact similarity of word shingles, each weighted by how often it occurs.
 
 A window can only reach that similarity if most of its shingles occur in items of its length,
-which one running sum tells for all windows.  An item that similar lacks few of the window's
-shingles, so it holds one at least of any choice of one more than those: the rarest ones are looked
-up, and no item is missed.
+which one running sum tells for all windows.  Only such windows get a fingerprint.
 
 Items are handled in blocks of a bounded size, each a pass over the documents, so any number of
 them can be searched.
@@ -18,7 +19,6 @@ skipped, since they would match ordinary phrases; a document shorter than an ite
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -33,10 +33,22 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 # Of the shingles of a window that is no longer than an item, at least this share is in the item.
 SHARED = 2 * SIMILARITY / (1 + SIMILARITY)
+BLOCKS = 12
+RADIUS = 2 * BLOCKS - 1
 BLOCK_ITEMS = 4096
 BLOCK_BYTES = 32 << 20
 
 _FILTER_BITS = 20
+# Words of windows that are fingerprinted at once.
+_WINDOW_WORDS = 1 << 16
+# Where each part of a fingerprint begins, and its end.
+_CUTS = [round(64 * part / BLOCKS) for part in range(BLOCKS + 1)]
+
+
+def fingerprints(hashes: np.ndarray) -> np.ndarray:
+    """SimHash of each row of word hashes: every bit is that of most words."""
+    bits = np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(*hashes.shape, 8), axis=2)
+    return np.packbits(2 * bits.sum(axis=1, dtype=np.int64) > hashes.shape[1], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def similarity(first: np.ndarray, second: np.ndarray) -> float:
@@ -47,38 +59,58 @@ def similarity(first: np.ndarray, second: np.ndarray) -> float:
     return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
 
 
+class PrintIndex:
+    """Multi-index over the fingerprints of items of one length."""
+
+    def __init__(self, items: list[int], prints: np.ndarray, shingles: np.ndarray):
+        self.items, self.prints, self.shingles = np.array(items), prints, shingles
+        self.blocks = []
+        for low, high in zip(_CUTS, _CUTS[1:], strict=False):
+            changes = np.array([0, *(1 << bit for bit in range(high - low))], dtype=np.uint64)
+            keys = (self._part(prints, low, high)[:, None] ^ changes).ravel()
+            order = np.argsort(keys, kind="stable")
+            self.blocks.append((low, high, keys[order], order // len(changes)))
+
+    @staticmethod
+    def _part(prints: np.ndarray, low: int, high: int) -> np.ndarray:
+        return (prints >> np.uint64(low)) & np.uint64((1 << (high - low)) - 1)
+
+    def near(self, prints: np.ndarray) -> list[tuple[int, int]]:
+        """(window, item) pairs within the radius."""
+        pairs = []
+        for low, high, keys, owners in self.blocks:
+            part = self._part(prints, low, high)
+            first = np.searchsorted(keys, part)
+            counts = np.searchsorted(keys, part, "right") - first
+            window = np.repeat(np.arange(len(prints)), counts)
+            owner = owners[np.arange(len(window)) + np.repeat(first - np.cumsum(counts) + counts, counts)]
+            close = np.bitwise_count(self.prints[owner] ^ prints[window]) <= RADIUS
+            pairs.append(window[close] * len(self.prints) + owner[close])
+        window, owner = np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
+        return list(zip(window.tolist(), self.items[owner].tolist(), strict=True))
+
+
 class ItemIndex:
-    """The items that hold each shingle, by item length."""
+    """Items by length, with the fingerprints and the shingles of those of each length."""
 
     def __init__(self, ids: list[int | None], texts: list[str | None]):
-        self.ids, self.shingles, lengths = [], [], []
+        self.ids, self.shingles = [], []
+        same: dict[int, list[tuple[int, np.ndarray]]] = {}
         for item, text in zip(ids, texts, strict=True):
             hashes = words.split(pa.array([text or ""], pa.large_string())).hashes
             if len(hashes) >= SHINGLE_WORDS:
+                same.setdefault(len(hashes), []).append((len(self.ids), fingerprints(hashes[None])))
                 self.ids.append(item)
                 self.shingles.append(words.windows(hashes, SHINGLE_WORDS))
-                lengths.append(len(hashes))
-        self.holders: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for length in sorted(set(lengths)):
-            own = {item: np.unique(self.shingles[item]) for item, size in enumerate(lengths) if size == length}
-            values, items = np.concatenate([*own.values()]), np.repeat([*own], [len(x) for x in own.values()])
-            order = np.argsort(values, kind="stable")
-            self.holders[length] = values[order], items[order]
+        self.lengths: dict[int, PrintIndex] = {}
+        for length, held in sorted(same.items()):
+            items = [item for item, _ in held]
+            shingles = np.unique(np.concatenate([self.shingles[item] for item in items]))
+            self.lengths[length] = PrintIndex(items, np.concatenate([p for _, p in held]), shingles)
         self.known = np.unique(np.concatenate([*self.shingles, np.zeros(0, np.uint64)]))
         self.maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.maybe[self.known >> np.uint64(64 - _FILTER_BITS)] = True
 
-    def near(self, shingles: np.ndarray, length: int, count: int, least: int) -> Iterator[tuple[int, int]]:
-        """(start, item) pairs of items of this length that may share ``least`` of ``count`` shingles."""
-        values, items = self.holders[length]
-        first, last = np.searchsorted(values, shingles), np.searchsorted(values, shingles, "right")
-        held = np.concatenate(([0], np.cumsum(last > first)))
-        for start in np.flatnonzero(held[count:] - held[:-count] >= least).tolist():
-            low, high = first[start : start + count], last[start : start + count]
-            rarest = np.argsort(high - low, kind="stable")[: count - least + 1]
-            for item in {item for place in rarest for item in items[low[place] : high[place]].tolist()}:
-                yield start, item
-
     def _known(self, shingles: np.ndarray) -> np.ndarray:
         flags = self.maybe[shingles >> np.uint64(64 - _FILTER_BITS)]
         at = np.flatnonzero(flags)
@@ -90,16 +122,22 @@ class ItemIndex:
         total = np.concatenate(([0], np.cumsum(flags)))
         shingles = words.windows(hashes, SHINGLE_WORDS)
         best: dict[int, tuple[float, int, int]] = {}
-        for length in self.holders:
+        for length, index in self.lengths.items():
             size = min(length, len(hashes))
             count = size - SHINGLE_WORDS + 1
             least = math.ceil(SHARED * count - 1e-9)
             if (total[count:] - total[:-count]).max() < least:
                 continue
-            for start, item in self.near(shingles, length, count, least):
-                value = similarity(shingles[start : start + count], self.shingles[item])
-                if value >= SIMILARITY:
-                    best[item] = max(best.get(item, (0.0, 0, 0)), (value, -start, size))
+            held = np.concatenate(([0], np.cumsum(np.isin(shingles, index.shingles))))
+            likely = np.flatnonzero(held[count:] - held[:-count] >= least)
+            step = max(1, _WINDOW_WORDS // size)
+            for first in range(0, len(likely), step):
+                starts = likely[first : first + step]
+                for window, item in index.near(fingerprints(hashes[starts[:, None] + np.arange(size)])):
+                    start = int(starts[window])
+                    value = similarity(shingles[start : start + count], self.shingles[item])
+                    if value >= SIMILARITY:
+                        best[item] = max(best.get(item, (0.0, 0, 0)), (value, -start, size))
         return [
             {"item_id": self.ids[item], "similarity": value, "first_word": -start, "n_words": size}
             for item, (value, start, size) in sorted(best.items())
