@@ -12,7 +12,11 @@ template are read off its leaves:
 A template recurs if more than ``DOCUMENTS`` different texts hold it.  Copies of a document must
 not make its own lines look like boilerplate.  Equal texts therefore count once, and edited copies
 count once together: if all but a quarter of a text's lines fit n texts or more, it counts as one
-n-th.  A page with lines of its own counts in full, however common its other lines are.
+n-th.  A page with lines of its own counts in full, however common its other lines are; for lines
+as long as those of an article, most of its lines must be its own.
+
+In a large corpus short lines recur by chance.  A template of few words must therefore stand in
+clearly more texts than the frequencies of its words predict for as many lines of its length.
 
 Everything runs as DataFrame operations.  What is counted, sorted and joined are hashes; whole
 texts move once, to be joined with the flags of their lines.
@@ -36,8 +40,14 @@ from cascata.sources.files import load_table
 
 # A template recurs in more than this many documents.
 DOCUMENTS = 6
-# A text counts in full if more than this share of its lines fits no other text.
+# A text counts in full for a short line if more than this share of its lines fits no other text.
 OWN_LINES = 0.25
+# The same for a line of more than so many tokens, which is rather a paragraph of an article.
+NOTICE_TOKENS = 20
+OWN_LINES_OF_ARTICLES = 0.5
+# Lines of up to this many tokens may recur by chance, and count beyond this multiple of what is expected.
+CHANCE_TOKENS = 8
+CHANCE_MARGIN = 3
 LEADING_TOKENS = 3
 # The tokens below the tree fall into this many sections, of which a template fixes this share.
 SECTIONS = 4
@@ -67,6 +77,11 @@ def _sections(tokens: Column) -> Column:
     return F.array(*hashes)
 
 
+def _words(line: Column) -> Column:
+    """Words as they are counted: lower case, without punctuation."""
+    return F.split(F.translate(F.lower(line), ".,;:!?\"'()", ""), r"\s+")
+
+
 def _text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length"))
 
@@ -80,8 +95,10 @@ def _lines(documents: DataFrame, text: str) -> DataFrame:
     split = keyed.select("key", F.posexplode(lines).alias("number", "line"))
     tokens = F.split("line", " ")
     return split.filter("line != ''").select(
-        "key", "number", F.xxhash64("line").alias("template"), _leaf(tokens).alias("leaf"), _sections(tokens).alias("sections")
-    )
+        "key", "number", F.xxhash64("line").alias("template"), _leaf(tokens).alias("leaf"), _sections(tokens).alias("sections"),
+        (F.size(tokens) <= NOTICE_TOKENS).alias("brief"),
+        F.when(F.size(tokens) <= CHANCE_TOKENS, F.col("line")).alias("short"),
+    )
 
 
 def _combinations(leaf: Column, sections: Column) -> Column:
@@ -99,11 +116,11 @@ def _combinations(leaf: Column, sections: Column) -> Column:
 
 def _patterns(lines: DataFrame) -> DataFrame:
     """Each template of a text with the patterns that it fits: itself and more general ones."""
-    own = lines.select("key", "template", F.col("template").alias("pattern"))
+    own = lines.select("key", "template", "brief", F.col("template").alias("pattern"))
     # Elsewhere no combination can recur.
     crowded = lines.groupBy("leaf").count().filter(F.col("count") > DOCUMENTS).select("leaf")
     general = lines.join(crowded, "leaf", "left_semi").select(
-        "key", "template", F.explode(_combinations(F.col("leaf"), F.col("sections"))).alias("pattern")
+        "key", "template", "brief", F.explode(_combinations(F.col("leaf"), F.col("sections"))).alias("pattern")
     )
     return own.union(general).distinct()
 
@@ -115,21 +132,45 @@ def _weighed(patterns: DataFrame) -> DataFrame:
     text = Window.partitionBy("key")
     own = (F.col("pattern") == F.col("template")).cast("int")
     lines = counted.select(
-        "key", "template", "pattern", own.alias("own"), F.max("texts").over(Window.partitionBy("key", "template")).alias("texts")
+        "key", "template", "brief", "pattern", own.alias("own"), F.max("texts").over(Window.partitionBy("key", "template")).alias("texts")
     )
     ranked = lines.withColumn("all", F.sum("own").over(text)).withColumn("below", F.sum("own").over(text.orderBy("texts")))
-    copies = F.min(F.when(F.col("below") > OWN_LINES * F.col("all"), F.col("texts"))).over(text)
-    # Nothing beside a single line could tell that its text is a copy.
-    single = (F.col("all") == 1) & (F.col("own") == 1)
-    return ranked.select("key", "pattern", F.when(single, 1.0).otherwise(1 / copies).alias("weight"))
+
+    def copies(own_lines: float) -> Column:
+        return F.min(F.when(F.col("below") > own_lines * F.col("all"), F.col("texts"))).over(text)
+
+    # Nothing beside a single line could tell that its text is a copy; only long ones are taken for it.
+    single = (F.col("all") == 1) & (F.col("own") == 1) & F.col("brief")
+    weight = F.when(single, 1.0).when(F.col("brief"), 1 / copies(OWN_LINES)).otherwise(1 / copies(OWN_LINES_OF_ARTICLES))
+    return ranked.select("key", "pattern", weight.alias("weight"))
+
+
+def _expected_by_chance(documents: DataFrame, text: str, lines: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How many lines of its length would equal each short template if words fell at random."""
+    counts = documents.select(F.explode(_words(F.col(text))).alias("word")).filter("word != ''").groupBy("word").count()
+    # Tokens with digits are one kind of word here too.
+    kind = F.when(F.col("word").rlike("[0-9]"), "<*>").otherwise(F.col("word")).alias("word")
+    words = counts.groupBy(kind).agg(F.sum("count").alias("count")).checkpoint()
+    total = words.agg(F.sum("count")).first()[0] or 1
+    short = lines.filter("short is not null").select("template", "short", F.size(F.split("short", " ")).alias("tokens"))
+    lengths = short.groupBy("tokens").agg(F.count(F.lit(1)).alias("lines"))
+    found = short.join(patterns, short["template"] == patterns["pattern"], "left_semi").distinct()
+    parts = found.select("template", "tokens", F.explode(_words(F.col("short"))).alias("word")).filter("word != ''")
+    likely = parts.join(words, "word").groupBy("template", "tokens").agg(F.sum(F.log(F.col("count") / total)).alias("log"))
+    return likely.join(lengths, "tokens").select(
+        F.col("template").alias("pattern"), (F.col("lines") * F.exp("log")).alias("expected")
+    )
 
 
-def _recurring(patterns: DataFrame) -> DataFrame:
+def _recurring(documents: DataFrame, text: str, lines: DataFrame) -> DataFrame:
     """Templates that fit a pattern which more than ``DOCUMENTS`` texts hold, by their weight."""
+    patterns = _patterns(lines).checkpoint()
     # Rounded, so that the order of the sum does not matter.
     texts = F.round(F.sum("weight"), 6)
     held = _weighed(patterns).distinct().groupBy("pattern").agg(texts.alias("texts"))
-    found = held.filter(F.col("texts") > DOCUMENTS).select("pattern")
+    often = held.filter(F.col("texts") > DOCUMENTS).checkpoint()
+    chance = often.join(_expected_by_chance(documents, text, lines, often), "pattern", "left")
+    found = chance.filter(F.col("texts") > DOCUMENTS + CHANCE_MARGIN * F.coalesce("expected", F.lit(0.0)))
     return patterns.join(found, "pattern", "left_semi").select("template").distinct()
 
 
@@ -137,7 +178,7 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """Documents without the lines whose template recurs; all other columns stay as they are."""
     checkpoint_root(documents.sparkSession)
     lines = _lines(documents, text).checkpoint()
-    hit = lines.join(_recurring(_patterns(lines).checkpoint()), "template", "left_semi").select("key", "number").distinct()
+    hit = lines.join(_recurring(documents, text, lines), "template", "left_semi").select("key", "number").distinct()
     # Per text, the numbers of its dropped lines: never more than the text has lines.
     flags = hit.groupBy("key").agg(F.array_sort(F.collect_list("number")).alias("numbers"))
     own = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"))

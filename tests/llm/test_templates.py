@@ -1,6 +1,10 @@
 """Recurring lines go, one-off lines and copied documents stay."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
+from itertools import combinations
 
 from cascata.llm import templates
 
@@ -15,6 +19,94 @@ def clean(spark, rows):
     return {r.doc_id: r.text for r in result.collect()}
 
 
+def plain(texts):
+    """The same rules with plain loops over all texts."""
+    distinct = list(dict.fromkeys(texts))
+    mask = lambda line: re.sub(r"(?<!\S)[^\s0-9]*[0-9]\S*", "<*>", line.strip(" "))
+    words = lambda line: [w for w in re.split(r"\s+", re.sub(r"[.,;:!?\"'()]", "", line.lower())) if w]
+    seen = Counter("<*>" if re.search("[0-9]", w) else w for t in texts for w in words(t))
+    lines = {t: [mask(line) for line in t.split("\n") if line.strip(" ")] for t in distinct}
+    every = [line for ls in lines.values() for line in ls]
+    leaf = lambda tokens: (len(tokens), *tokens[:3])
+    crowded = Counter(leaf(line.split(" ")) for line in every)
+
+    def patterns(line):
+        tokens = line.split(" ")
+        below, found = len(tokens) - 3, {line}
+        if below > 0 and crowded[leaf(tokens)] > 6:
+            cuts = [math.floor(below * n / 4) + 3 for n in range(5)]
+            parts = {n: tuple(tokens[cuts[n] : cuts[n + 1]]) for n in range(4) if cuts[n] < cuts[n + 1]}
+            if len(parts) > 1:
+                fixed = math.ceil(len(parts) / 2)
+                found |= {(leaf(tokens), c, *(parts[n] for n in c)) for c in combinations(range(4), fixed) if set(c) <= {*parts}}
+        return found
+
+    fits = {line: patterns(line) for line in set(every)}
+    texts_of = defaultdict(set)
+    for t, ls in lines.items():
+        for line in ls:
+            for pattern in fits[line]:
+                texts_of[pattern].add(t)
+    weights = defaultdict(lambda: defaultdict(set))
+    for t, ls in lines.items():
+        shared = sorted(max(len(texts_of[p]) for p in fits[line]) for line in set(ls))
+        for line in set(ls):
+            brief = len(line.split(" ")) <= 20
+            copies = shared[math.floor((0.25 if brief else 0.5) * len(shared))]
+            for p in fits[line]:
+                weights[p][t].add(1 if p == line and brief and len(shared) == 1 else 1 / copies)
+    recurring = set()
+    for p, held in weights.items():
+        expected = 0
+        if isinstance(p, str) and len(p.split(" ")) <= 8 and words(p):
+            expected = math.prod(seen[w] / seen.total() for w in words(p))
+            expected *= sum(len(line.split(" ")) == len(p.split(" ")) for line in every)
+        if sum(map(sum, held.values())) > 6 + 3 * expected + 1e-6:
+            recurring.add(p)
+    gone = {line for line in fits if fits[line] & recurring}
+    return ["\n".join(line for line in t.split("\n") if not line.strip(" ") or mask(line) not in gone) for t in texts]
+
+
+def test_equal_plain_loops(spark):
+    pick = random.Random(12)
+    say = lambda n: " ".join(pick.choices([f"{a}{b}" for a in "bdfgkl" for b in "aeiou"], k=n))
+    notices = [say(n) for n in (1, 2, 2, 4, 7, 9, 24)]
+    texts = []
+    for i in range(300):
+        own = [say(pick.choice([1, 2, 3, 9, 12, 30])) for _ in range(pick.randrange(1, 6))]
+        own += [f"{n} {i}" if pick.random() < 0.3 else n for n in pick.sample(notices, pick.randrange(4))]
+        pick.shuffle(own)
+        texts.append("\n".join(own))
+        if i % 20 == 0:  # edited copies
+            for _ in range(pick.randrange(12)):
+                texts.append("\n".join(line if pick.random() < 0.6 else f"{line} {say(1)}" for line in own))
+    got = clean(spark, [(i, t, "k", 1) for i, t in enumerate(texts)])
+    wanted = plain(texts)
+    assert 0.02 < 1 - sum(map(len, wanted)) / sum(map(len, texts)) < 0.5
+    assert [got[i] for i in range(len(texts))] == wanted
+
+
+def test_articles_on_one_line_stay(spark):
+    """Copies that differ in a number are no boilerplate; the same length of text as a notice on pages is."""
+    pick = random.Random(8)
+    say = lambda n: " ".join("".join(pick.choices("abcdefghij", k=7)) for _ in range(n))
+    article, notice = say(200), say(60)
+    copies = [f"{article} read {i} times" for i in range(20)]
+    pages = [[say(9) for _ in range(4)] for _ in range(10)]
+    texts = copies + ["\n".join([*own, notice]) for own in pages] + [notice]
+    got = clean(spark, [(i, t, "k", 1) for i, t in enumerate(texts)])
+    assert [got[i] for i in range(31)] == copies + ["\n".join(own) for own in pages] + [""]
+
+
+def test_chance_repeats_stay(spark):
+    """A word that is common everywhere stands alone on a line now and then; a menu entry does not."""
+    pick = random.Random(9)
+    say = lambda n: " ".join(pick.choice(["the", "of", *(f"w{chr(97 + i)}x" for i in range(20))]) for _ in range(n))
+    texts = [f"{say(60)}\n{'The.' if i % 20 == 0 else 'Sitemap' if i % 20 == 1 else say(1)}\n{say(70)}" for i in range(400)]
+    got = clean(spark, [(i, t, "k", 1) for i, t in enumerate(texts)])
+    assert [got[i] for i in range(400)] == [t.replace("Sitemap\n", "") for t in texts]
+
+
 def test_lines(spark):
     pick = random.Random(6)
     say = lambda n: " ".join(f"{pick.choice('bcdfg')}{pick.choice('aeiou')}{pick.choice('lmnrst')}{chr(97 + pick.randrange(26))}" for _ in range(n))
