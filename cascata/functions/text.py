@@ -6,7 +6,9 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,22 @@ def strip_chars(col: Column, chars: str) -> Column:
     return F.translate(col, chars, "")
 
 
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """Letters that decompose into one letter and marks, and those letters."""
+    pairs = []
+    for letter in map(chr, range(0xC0, 0xD800)):
+        parts = [c for c in unicodedata.normalize("NFD", letter) if not unicodedata.category(c).startswith("M")]
+        if len(parts) == 1 and parts[0] != letter:
+            pairs.append((letter, parts[0]))
+    return "".join(a for a, _ in pairs), "".join(b for _, b in pairs)
+
+
+def without_accents(col: Column) -> Column:
+    """Text without the combining marks that its letters carry, whether composed or not."""
+    return F.regexp_replace(F.translate(col, *_accented_letters()), r"\p{M}", "")
+
+
 def recode_expr(col: Column, mapping: Mapping) -> Column:
     """Map codes to labels with a literal map; an unknown code gives NULL."""
     lookup = F.create_map(*[F.lit(x) for pair in mapping.items() for x in pair])

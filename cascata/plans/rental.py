@@ -157,6 +157,32 @@ def rental_fact(wide: DataFrame) -> DataFrame:
     )
 
 
+def rental_fleet_occupancy(wide: DataFrame) -> DataFrame:
+    """Share of each brand's cars that is out with customers, per month.
+
+    A rental becomes one row for each month that it touches, with its days there as the bits of a
+    number.  Combining those bits per car counts overlapping days once, without a row for each day.
+    """
+    start = F.col("pickup_ts").cast("date")
+    stop = F.coalesce(F.col("return_ts").cast("date"), F.date_add(start, F.coalesce("days", F.lit(0))))
+    out = rental_fact(wide).filter("pickup_ts is not null").select(
+        "car_id", start.alias("start"), F.greatest(start, stop).alias("stop")
+    )
+    months = F.sequence(F.trunc("start", "month"), F.trunc("stop", "month"), F.expr("interval 1 month"))
+    touched = out.withColumn("month", F.explode(months))
+    first = F.greatest(F.datediff("start", "month"), F.lit(0))
+    last = F.datediff(F.least("stop", F.last_day("month")), "month")
+    bits = F.call_function("shiftleft", F.lit(2).cast("bigint"), last) - F.call_function("shiftleft", F.lit(1).cast("bigint"), first)
+    per_car = touched.groupBy("month", "car_id").agg(F.bit_count(F.bit_or(bits)).cast("bigint").alias("days"))
+    cars = rental_car_dimension(wide).select("car_id", "brand")
+    fleet = cars.groupBy(F.col("brand").alias("of")).agg(F.count(F.lit(1)).alias("cars"))
+    occupied = per_car.join(cars, "car_id").groupBy("month", "brand").agg(F.sum("days").alias("occupied_days"))
+    share = F.col("occupied_days") / (F.col("cars") * F.dayofmonth(F.last_day("month")))
+    return occupied.join(fleet, F.col("brand").eqNullSafe(F.col("of"))).select(
+        "month", "brand", "cars", "occupied_days", share.alias("occupancy")
+    )
+
+
 def rental_monthly_revenue(wide: DataFrame) -> DataFrame:
     """Rentals, rented days and revenue per pick-up month and car brand.
 
@@ -448,6 +474,10 @@ def rental_fact_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_fact(_wide(spark, root))
 
 
+def rental_fleet_occupancy_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_fleet_occupancy(load_table(spark, root, "rental_wide"))
+
+
 def rental_monthly_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_monthly_revenue(_wide(spark, root))
 
@@ -532,6 +562,16 @@ SELECT date_trunc('month', f.pickup_ts)::DATE AS month, c.brand, count(*) AS ren
        coalesce(sum(f.days * f.daily_rate), 0) AS revenue
 FROM ({RENTAL_FACT_SQL}) f LEFT JOIN ({RENTAL_CAR_DIMENSION_SQL}) c USING (car_id) GROUP BY 1, 2"""
 
+RENTAL_FLEET_OCCUPANCY_SQL = f"""
+WITH c AS (SELECT car_id, brand FROM ({RENTAL_CAR_DIMENSION_SQL})),
+r AS (SELECT car_id, pickup_ts::DATE AS a, coalesce(return_ts::DATE, pickup_ts::DATE + coalesce(days, 0)::INTEGER) AS b
+      FROM ({RENTAL_FACT_SQL}) WHERE pickup_ts IS NOT NULL),
+d AS (SELECT DISTINCT car_id, unnest(generate_series(a, greatest(a, b), INTERVAL 1 DAY))::DATE AS day FROM r)
+SELECT date_trunc('month', day)::DATE AS month, brand,
+       (SELECT count(*) FROM c AS o WHERE o.brand IS NOT DISTINCT FROM c.brand) AS cars, count(*) AS occupied_days,
+       count(*) / (cars * day(last_day(date_trunc('month', day)::DATE))) AS occupancy
+FROM d JOIN c USING (car_id) GROUP BY 1, 2, 3, last_day(date_trunc('month', day)::DATE), date_trunc('month', day)"""
+
 RENTAL_STAR_PUBLISH_SQL = f"""
 SELECT 'dim_cliente' AS relation, count(*) AS row_count FROM ({RENTAL_CUSTOMER_DIMENSION_SQL})
 UNION ALL SELECT 'dim_vendedor', count(*) FROM ({RENTAL_SELLER_DIMENSION_SQL})

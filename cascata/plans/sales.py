@@ -123,9 +123,9 @@ def with_snapshot(sales: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def read_deliveries(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_deliveries(spark: SparkSession, paths: str | list[str], **options: str) -> DataFrame:
     """Delivered CSV files with the declared all-text schema and their file path."""
-    df = spark.read.schema(DELIVERY_SCHEMA).options(**EXACT_CSV_READ).csv(paths)
+    df = spark.read.schema(DELIVERY_SCHEMA).options(**EXACT_CSV_READ, **options).csv(paths)
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 

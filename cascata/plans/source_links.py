@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cascata.functions.nested import flatten_credits
+from cascata.functions.text import without_accents
 from cascata.plans.lake import (
     API_TITLES_CURRENT_SQL,
     TRUSTED_LOCAL_SQL,
     current_titles,
+    latest_per_title,
     merge_current_titles,
     sql_records,
     trusted_details_table,
@@ -67,6 +69,89 @@ def series_source_links(trusted_local: DataFrame, titles: DataFrame) -> DataFram
     )
 
 
+def _shortened(name: Column) -> Column:
+    """Hashes of the name and of every text that lacks one of its letters."""
+    size = F.length(name)
+    shorter = F.transform(
+        F.sequence(F.lit(1), size), lambda i: F.xxhash64(F.concat(F.substring(name, F.lit(1), i - 1), F.substring(name, i + 1, size)))
+    )
+    return F.array_distinct(F.concat(F.array(F.xxhash64(name)), shorter))
+
+
+def _swapped(first: Column, second: Column) -> Column:
+    """Whether swapping two neighbouring characters of one name gives the other."""
+    size = F.length(second)
+
+    def swap(i: Column) -> Column:
+        pair = (F.substring(second, i + 1, F.lit(1)), F.substring(second, i, F.lit(1)))
+        return first == F.concat(F.substring(second, F.lit(1), i - 1), *pair, F.substring(second, i + 2, size))
+
+    return (F.length(first) == size) & (size > 1) & F.exists(F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1))), swap)
+
+
+def people_fuzzy_links(trusted_local: DataFrame, trusted_details: DataFrame) -> DataFrame:
+    """API people for local artists without a namesake there, up to accents, spaces and one typo.
+
+    Two names that are one typo apart become equal once each loses at most one letter.  So names meet
+    in a join on the hashes of their shortened forms, without comparing all pairs, and only names
+    that meet are compared exactly.  A frequent first name does not crowd any key.
+    """
+    local = trusted_local.select(compared("artist_name").alias("local_name")).dropna().distinct()
+    people = flatten_credits(trusted_details).select(compared("person_name").alias("api_name"), "person_tmdb_id")
+    people = people.dropna().distinct()
+    unknown = local.join(people, local["local_name"] == people["api_name"], "left_anti")
+
+    def plain(name: str) -> Column:
+        return F.regexp_replace(without_accents(F.col(name)), " +", " ")
+
+    ours = unknown.withColumn("ours", plain("local_name"))
+    theirs = people.withColumn("theirs", plain("api_name"))
+    met = (
+        ours.select("ours", F.explode(_shortened(F.col("ours"))).alias("form")).distinct()
+        .join(theirs.select("theirs", F.explode(_shortened(F.col("theirs"))).alias("form")).distinct(), "form")
+        .select("ours", "theirs").distinct()
+    )
+    same = F.col("ours") == F.col("theirs")
+    near = (F.levenshtein("ours", "theirs") <= 1) | _swapped(F.col("ours"), F.col("theirs"))
+    linked = met.filter(same | near).withColumn("typos", F.when(same, 0).otherwise(1))
+    return linked.join(ours, "ours").join(theirs, "theirs").select("local_name", "api_name", "person_tmdb_id", "typos")
+
+
+def title_source_conflicts(trusted_local: DataFrame, films: DataFrame) -> DataFrame:
+    """Fields in which a linked film has an API value that no local line of it has.
+
+    ``films`` has id, imdb_id, title, release_date and runtime.  Local lines are reduced to the
+    distinct values of each film and field before the join.
+    """
+
+    def fields(titles: list[str], year: Column, minutes: str) -> Column:
+        pairs = [("title", compared(t)) for t in titles]
+        pairs += [("release_year", year.cast("string")), ("minute_duration", F.col(minutes).cast("string"))]
+        return F.inline(F.array(*[F.struct(F.lit(name).alias("field"), value.alias("value")) for name, value in pairs]))
+
+    lines = trusted_local.filter((F.col("kind") == "movie") & F.col("id").isNotNull())
+    local = lines.select(F.col("id").alias("imdb_id"), fields(["title", "original_title"], F.col("release_year"), "minute_duration"))
+    known = local.dropna().groupBy("imdb_id", "field").agg(F.array_sort(F.collect_set("value")).alias("local_values"))
+    api = films.filter("imdb_id <> ''").select(
+        F.col("id").alias("tmdb_id"), "imdb_id", fields(["title"], F.year("release_date"), "runtime")
+    )
+    conflict = ~F.array_contains("local_values", F.col("api_value"))
+    return api.dropna(subset=["value"]).withColumnRenamed("value", "api_value").join(known, ["imdb_id", "field"]).filter(conflict).select(
+        "tmdb_id", "imdb_id", "field", "api_value", "local_values"
+    )
+
+
+def people_fuzzy_links_job(spark: SparkSession, root: str) -> DataFrame:
+    return people_fuzzy_links(trusted_local_table(spark, root), trusted_details_table(spark, root))
+
+
+def title_source_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    details = trusted_details_table(spark, root).filter(F.col("kind") == "movie").withColumn("r", F.struct("id"))
+    record = F.struct("imdb_id", "title", "release_date", "runtime")
+    films = latest_per_title(details, record).select("id", "latest.*")
+    return title_source_conflicts(trusted_local_table(spark, root), films)
+
+
 def people_source_links_job(spark: SparkSession, root: str) -> DataFrame:
     return people_source_links(trusted_local_table(spark, root), trusted_details_table(spark, root))
 
@@ -94,3 +179,33 @@ SELECT s.id AS tmdb_id, s.title, s.release_date, count(DISTINCT l.id) AS candida
 FROM s LEFT JOIN l ON year(s.release_date) = l.release_year AND trim(lower(s.title), ' ') <> ''
   AND (trim(lower(s.title), ' ') = trim(lower(l.title), ' ') OR trim(lower(s.title), ' ') = trim(lower(l.original_title), ' '))
 GROUP BY s.id, s.title, s.release_date"""
+
+
+PEOPLE_FUZZY_LINKS_SQL = f"""
+WITH d AS (SELECT r.credits AS credits FROM ({sql_records('api_detail_files')})),
+a AS (SELECT p.id AS person, nullif(trim(lower(p.name), ' '), '') AS name FROM (SELECT unnest(credits."cast") AS p FROM d)
+      UNION SELECT p.id, nullif(trim(lower(p.name), ' '), '') FROM (SELECT unnest(credits.crew) AS p FROM d)),
+p AS (SELECT *, regexp_replace(strip_accents(name), ' +', ' ', 'g') AS plain FROM a WHERE person IS NOT NULL AND name IS NOT NULL),
+l AS (SELECT DISTINCT nullif(trim(lower(artist_name), ' '), '') AS name FROM ({TRUSTED_LOCAL_SQL})),
+u AS (SELECT name, regexp_replace(strip_accents(name), ' +', ' ', 'g') AS plain FROM l
+      WHERE name IS NOT NULL AND name NOT IN (SELECT name FROM p))
+SELECT u.name AS local_name, p.name AS api_name, person AS person_tmdb_id, CASE WHEN u.plain = p.plain THEN 0 ELSE 1 END AS typos
+FROM u JOIN p ON abs(length(u.plain) - length(p.plain)) <= 1 AND damerau_levenshtein(u.plain, p.plain) <= 1"""
+
+TITLE_SOURCE_CONFLICTS_SQL = f"""
+WITH f AS (SELECT r.id AS tmdb_id, r.imdb_id AS imdb_id, coalesce(r.title, r.name) AS title, r.runtime AS runtime,
+                  try_strptime(coalesce(nullif(r.release_date, ''), nullif(r.first_air_date, '')), '%Y-%m-%d')::DATE AS day
+           FROM ({sql_records('api_detail_files')}) WHERE kind = 'movie'
+           QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY landed_at DESC, file_path DESC, pos DESC) = 1),
+a AS (SELECT tmdb_id, imdb_id, 'title' AS field, nullif(trim(lower(title), ' '), '') AS api_value FROM f
+      UNION ALL SELECT tmdb_id, imdb_id, 'release_year', year(day)::VARCHAR FROM f
+      UNION ALL SELECT tmdb_id, imdb_id, 'minute_duration', runtime::VARCHAR FROM f),
+t AS (SELECT * FROM ({TRUSTED_LOCAL_SQL}) WHERE kind = 'movie'),
+l AS (SELECT id, 'title' AS field, nullif(trim(lower(title), ' '), '') AS v FROM t
+      UNION SELECT id, 'title', nullif(trim(lower(original_title), ' '), '') FROM t
+      UNION SELECT id, 'release_year', release_year::VARCHAR FROM t
+      UNION SELECT id, 'minute_duration', minute_duration::VARCHAR FROM t),
+k AS (SELECT id, field, list(v ORDER BY v) AS local_values FROM l WHERE v IS NOT NULL GROUP BY ALL)
+SELECT tmdb_id, imdb_id, a.field, api_value, local_values
+FROM a JOIN k ON a.imdb_id = k.id AND a.field = k.field
+WHERE imdb_id <> '' AND api_value IS NOT NULL AND NOT list_contains(local_values, api_value)"""
