@@ -70,6 +70,17 @@ def assign_dense_ids(
     )
 
 
+def assign_ids_per_group(df: DataFrame, group: str, order_by: Sequence[Column | str], out: str = "id") -> DataFrame:
+    """Number the rows of each group 1..N in ``order_by`` order, all groups in one pass.
+
+    Saves a pass for each of many small tables.  There must be few groups.
+    """
+    numbered = assign_dense_ids(df, [group, *order_by], out="__place")
+    first = numbered.groupBy(F.col(group).alias("__group")).agg(F.min("__place").alias("__first"))
+    placed = numbered.join(first, F.col(group).eqNullSafe(F.col("__group")))
+    return placed.withColumn(out, F.col("__place") - F.col("__first") + 1).drop("__place", "__group", "__first")
+
+
 def md5_key(*cols: Column | str) -> Column:
     """64-bit id from the first 15 hex digits of MD5 over the JSON array of the values as text."""
     values = [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -135,9 +146,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     """
     checkpoint_root(edges.sparkSession)
     ends = edges.select(F.greatest(src, dst).alias("a"), F.least(src, dst).alias("b"), F.col(src), F.col(dst))
-    nodes = ends.dropna()
-    stars = nodes.select("a", "b").distinct().checkpoint()
-    state = None
+    stored = ends.dropna().select("a", "b").distinct().checkpoint()
+    stars, state = stored, None
     while True:
         # Every edge points from its larger end "a" to its smaller end "b".
         moved = _neighbours_to_smallest(_neighbours_to_smallest(stars, larger=True), larger=False).checkpoint()
@@ -150,5 +160,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         state = found
     members = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    loops = nodes.filter(F.col("a") == F.col("b")).select(F.col("a").alias("node"), F.col("a").alias("component"))
+    loops = stored.filter(F.col("a") == F.col("b")).select(F.col("a").alias("node"), F.col("a").alias("component"))
     return members.union(roots).union(loops).groupBy("node").agg(F.min("component").alias("component"))

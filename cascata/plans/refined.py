@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from cascata.functions.dates import partial_date_parts
 from cascata.functions.text import recode_expr
 from cascata.functions.nested import flatten_credits
-from cascata.operators.keys import assign_dense_ids, connected_components
+from cascata.operators.keys import assign_dense_ids, assign_ids_per_group, connected_components
 from cascata.operators.relational import bounded_broadcast
 from cascata.plans.lake import trusted_details_table, trusted_local_table
 from cascata.session import fresh_folder
@@ -267,10 +267,34 @@ def unify_credits(local_prepared: DataFrame, api_prepared: DataFrame) -> DataFra
 # ---------------------------------------------------------------------------
 
 
-def value_dimension(unified: DataFrame, col: str) -> DataFrame:
-    """Distinct non-NULL values of one column, numbered in binary order."""
-    values = unified.filter(F.col(col).isNotNull()).select(col).distinct()
-    return assign_dense_ids(values, [col]).select("id", col)
+# Small dimensions: the unified columns that hold their values, and the name of the value.
+VALUE_DIMENSIONS = {
+    "dim_genre": (["genre"], "genre"),
+    "dim_country": (["origin_country"], "origin_country"),
+    "dim_occupation": (["occupation"], "occupation"),
+    "dim_date": (["release_date", "end_date", "ingestion_date"], "complete_date"),
+}
+
+
+def value_dimensions(unified: DataFrame) -> dict[str, DataFrame]:
+    """Distinct non-NULL values of each small dimension, numbered in binary order.
+
+    All of them are collected in one scan and numbered in one pass.  Dates are texts that may
+    hold a year only; empty ones are none, and the others come with their calendar parts.
+    """
+    pairs = [
+        F.struct(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("value"))
+        for name, (columns, _) in VALUE_DIMENSIONS.items()
+        for column in columns
+    ]
+    values = unified.select(F.inline(F.array(*pairs))).filter("value is not null").distinct()
+    numbered = assign_ids_per_group(values.filter("dimension <> 'dim_date' or value <> ''"), "dimension", ["value"])
+    tables = {}
+    for name, (_, value) in VALUE_DIMENSIONS.items():
+        tables[name] = numbered.filter(F.col("dimension") == name).select("id", F.col("value").alias(value))
+    dates = partial_date_parts(tables["dim_date"], "complete_date")
+    tables["dim_date"] = dates.select("id", "complete_date", "year", "month", "day", "quarter", "week", "decade")
+    return tables
 
 
 def media_dimension_with_identity(unified: DataFrame) -> DataFrame:
@@ -305,19 +329,6 @@ def people_dimension(unified: DataFrame) -> DataFrame:
     )
 
 
-def date_dimension(unified: DataFrame) -> DataFrame:
-    """Distinct release, end and ingestion date texts with calendar parts."""
-    texts = (
-        unified.select(F.col("release_date").alias("complete_date"))
-        .unionByName(unified.select(F.col("end_date").alias("complete_date")))
-        .unionByName(unified.select(F.date_format("ingestion_date", "yyyy-MM-dd").alias("complete_date")))
-    )
-    values = texts.filter(F.col("complete_date").isNotNull() & (F.col("complete_date") != F.lit(""))).distinct()
-    parts = partial_date_parts(values, "complete_date")
-    numbered = assign_dense_ids(parts, ["complete_date"])
-    return numbered.select("id", "complete_date", "year", "month", "day", "quarter", "week", "decade")
-
-
 def fact_media_evaluation(
     unified: DataFrame,
     dim_genre: DataFrame,
@@ -408,12 +419,9 @@ def build_star(spark: SparkSession, root: str, out: str, register: bool = False)
     stored = star.table(spark, "unified_credits")
 
     dims = {
-        "dim_genre": value_dimension(stored, "genre"),
-        "dim_country": value_dimension(stored, "origin_country"),
-        "dim_occupation": value_dimension(stored, "occupation"),
+        **value_dimensions(stored),
         "media_identity": media_dimension_with_identity(stored),
         "dim_people": people_dimension(stored),
-        "dim_date": date_dimension(stored),
     }
     star.paths.update(write_warehouse(dims, out))
     media_identity = star.table(spark, "media_identity")
