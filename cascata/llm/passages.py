@@ -14,7 +14,9 @@ that share a whole passage.  There, every run of ``MIN_WORDS`` words around the
 looked up by its hash, so any two documents that share one meet.
 
 Two bytes stand for each word around the key words, so that by chance a match may come out a word
-longer than it is, which is likelier the more documents have the same key words.
+longer than it is, which is likelier the more documents have the same key words.  Passages so short
+that they may owe their length to this are looked up once more, by the full hashes of their words
+in all documents: none is reported that does not repeat in full.
 
 A very frequent passage is spread over partitions like any other rows, because the range bounds
 take in what surrounds it and the document.  The first and last suffixes of each partition are
@@ -45,6 +47,12 @@ GRAM_WORDS = 4
 KEY_WORDS = MIN_WORDS - SPACING + 1
 SIDE_WORDS = SPACING - 1
 
+# Passages with fewer words than this beyond the least are confirmed.
+DOUBTFUL_WORDS = 4
+# Windows that one pass over the documents confirms, which bounds what each task is sent.
+CONFIRMED_AT_ONCE = 1 << 20
+
+_FILTER_BITS = 20
 _SUFFIX = "key long, around binary, doc_id long, place int"
 _RUN = "run long, doc_id long, start int"
 _MATCH = "doc_id long, start int, stop int, part int, edge int, key long, around binary, place int"
@@ -202,6 +210,79 @@ def _compare_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield rows(held.slice(len(held) - 1), none, none, 2)
 
 
+def _claimed_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Full hashes of the windows of ``MIN_WORDS`` words in the claimed passages of each text."""
+    for batch in batches:
+        claims = batch.column("claims").to_pylist()
+        for first, part in words.slices(batch.column("text")):
+            found = words.split(part)
+            doc, start = [], []
+            for text, (low, high) in enumerate(zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist(), strict=True)):
+                for claim in claims[first + text]:
+                    stop = min(low + claim["first_word"] + claim["n_words"], high)
+                    places = range(low + claim["first_word"], stop - MIN_WORDS + 1)
+                    start += places
+                    doc += [first + text] * len(places)
+            at, doc = np.array(start, dtype=np.int64), np.array(doc, dtype=np.int64)
+            place = at - found.bounds[np.searchsorted(found.bounds, at, side="right") - 1]
+            yield pa.record_batch(
+                {
+                    "run": words.runs(found.hashes, at, MIN_WORDS).view(np.int64),
+                    "doc_id": batch.column("doc_id").take(pa.array(doc)),
+                    "start": place.astype(np.int32),
+                }
+            )
+
+
+def _holders(documents: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """Documents (run, doc_id) that hold a window with one of the given hashes (sorted)."""
+    maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
+    maybe[wanted >> np.uint64(64 - _FILTER_BITS)] = True
+    shared = documents.sparkSession.sparkContext.broadcast((wanted, maybe))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, likely = shared.value
+        for batch in batches:
+            for first, part in words.slices(batch.column("text")):
+                found = words.split(part)
+                ends = np.repeat(found.bounds[1:], np.diff(found.bounds))
+                at = np.flatnonzero(np.arange(len(ends)) + MIN_WORDS <= ends)
+                runs = words.runs(found.hashes, at, MIN_WORDS)
+                hit = np.flatnonzero(likely[runs >> np.uint64(64 - _FILTER_BITS)])
+                hit = hit[np.isin(runs[hit], known)]
+                text = np.searchsorted(found.bounds, at[hit], side="right") - 1
+                ids = batch.column("doc_id").take(pa.array(first + text))
+                yield pa.record_batch({"run": runs[hit].view(np.int64), "doc_id": ids})
+
+    return documents.mapInArrow(find, "run long, doc_id long")
+
+
+def _confirmed(documents: DataFrame, passages: DataFrame) -> DataFrame:
+    """The passages, the short ones cut down to the windows that another document really has."""
+    doubtful = passages.filter(F.col("n_words") < MIN_WORDS + DOUBTFUL_WORDS)
+    claims = doubtful.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("claims"))
+    windows = documents.join(claims, "doc_id").select("doc_id", "text", "claims")
+    windows = windows.mapInArrow(_claimed_windows, _RUN).distinct().checkpoint()
+    runs = windows.select("run").distinct()
+    blocks = -(-runs.count() // CONFIRMED_AT_ONCE)
+    if not blocks:
+        return passages
+    real = None
+    for block in range(blocks):
+        wanted = runs.filter(F.pmod("run", F.lit(blocks)) == block).toArrow()["run"].to_numpy().view(np.uint64)
+        held = _holders(documents, np.sort(wanted)).groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+        repeated = held.filter("low < high").select("run")
+        real = repeated if real is None else real.union(repeated)
+    kept = windows.join(real, "run", "left_semi").withColumnRenamed("doc_id", "doc")
+    inside = (F.col("doc") == F.col("doc_id")) & F.col("start").between(
+        F.col("first_word"), F.col("first_word") + F.col("n_words") - MIN_WORDS
+    )
+    short = doubtful.join(kept, inside).groupBy("doc_id", "first_word").agg(F.min("start").alias("low"), F.max("start").alias("high"))
+    return passages.filter(F.col("n_words") >= MIN_WORDS + DOUBTFUL_WORDS).union(
+        short.select("doc_id", F.col("low").alias("first_word"), F.col("high") - F.col("low") + MIN_WORDS)
+    )
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Passages of each document that stand in another too: doc_id, first_word, n_words.
 
@@ -224,9 +305,8 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     fresh = F.coalesce(F.col("start") > F.max("stop").over(before), F.lit(True))
     number = F.sum(F.col("fresh").cast("int")).over(Window.partitionBy("doc_id").orderBy("start", "stop"))
     joined = matches.withColumn("fresh", fresh).withColumn("passage", number)
-    return joined.groupBy("doc_id", "passage").agg(F.min("start").alias("first_word"), F.max("stop").alias("stop")).select(
-        "doc_id", "first_word", (F.col("stop") - F.col("first_word")).alias("n_words")
-    )
+    merged = joined.groupBy("doc_id", "passage").agg(F.min("start").alias("first_word"), F.max("stop").alias("stop"))
+    return _confirmed(own, merged.select("doc_id", "first_word", (F.col("stop") - F.col("first_word")).alias("n_words")).checkpoint())
 
 
 def passages_job(spark: SparkSession, root: str) -> DataFrame:

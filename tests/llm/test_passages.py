@@ -39,7 +39,8 @@ def test_equal_all_windows(spark):
     wanted = covered(rows, 50)
     assert set(got) == set(wanted)
     for key, places in wanted.items():
-        assert places <= got[key] and len(got[key] - places) <= 2, key  # a chance agreement at an edge
+        # The edge of a longer passage may agree by chance.
+        assert places <= got[key] and len(got[key] - places) <= (1 if len(places) > 53 else 0), key
 
 
 def test_passages_among_partial_ones(spark):
@@ -63,5 +64,16 @@ def test_passages_among_partial_ones(spark):
     assert all(places <= got[key] for key, places in wanted.items())
 
 
+def test_shorter_passages_are_none(spark):
+    """Very many documents that share a word too little, beside two that share enough."""
+    pick = random.Random(10)
+    say = lambda n: [f"w{pick.randrange(40000)}" for _ in range(n)]
+    short, long = say(49), say(50)
+    rows = [(i, " ".join([*say(20), f"l{i}", *short, f"r{i}", *say(20)])) for i in range(4000)]
+    rows += [(5000 + i, " ".join(say(9 + i) + long + say(9))) for i in range(2)]
+    got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == {(5000, 9, 50), (5001, 10, 50)}
+
+
 def test_empty_table(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
