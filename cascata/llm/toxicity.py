@@ -4,6 +4,12 @@ The model is a logistic regression trained by FTRL-proximal updates: every featu
 learning rate, and L1 regularisation leaves only the weights that earn their place.  What is left
 is a small table of (feature, weight) pairs that travels to every task, whatever the corpus size.
 
+Scores are calibrated.  Beside the model itself, one is trained without each of a few parts of the
+sample, and a logistic curve is fitted to the margins that those give the rows they have not seen.
+
+Tasks that read texts reduce them to the numbers of their features; only these reach the tasks that
+train, one for each model.
+
 Features of a text, each counted once: its words, their stems (first bytes), pairs of neighbouring
 words, and pairs with one word between them.  ASCII letters are lower-cased.
 
@@ -21,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from cascata.llm import words
 from cascata.llm.labels import fold_of, labelled_sample
@@ -31,6 +38,8 @@ STEM_BYTES = 5
 # The training sample holds at most this many labelled documents.
 SAMPLE_ROWS = 20_000
 REJECT_AT = 0.7
+# Parts of the sample that are left out in turn to calibrate the scores.
+PARTS = 4
 
 _SEED_BITS = np.uint64(64 - FEATURE_BITS)
 
@@ -113,35 +122,77 @@ def fit_ftrl(
     return final[:size], float(final[size])
 
 
-def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows: list[tuple[np.ndarray, int]] = []
-    for batch in batches:
-        labels = batch.column("label").to_numpy(zero_copy_only=False)
-        for first, part in words.slices(batch.column("text")):
-            text, feature = text_features(part)
-            parts = np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, len(part))))
-            rows += zip(parts, labels[first : first + len(part)].tolist(), strict=True)
-    if rows:
-        weights, intercept = fit_ftrl(rows)
+@F.arrow_udf(ArrayType(IntegerType()))
+def feature_column(texts: pa.Array) -> pa.Array:
+    """Distinct features of each text; their number is bounded, however long the text is."""
+    values, sizes = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+    for _, part in words.slices(texts):
+        text, feature = text_features(part)
+        values.append(feature.astype(np.int32))
+        sizes.append(np.bincount(text, minlength=len(part)))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(values)))
+
+
+def _train(rows: pa.Table) -> pa.Table:
+    """Weights of the last model, or the margins that another one gives the rows it has not seen."""
+    rows = rows.sort_by([("place", "ascending"), ("part", "ascending"), ("label", "ascending")])
+    model, parts, labels = rows["model"][0].as_py(), rows["part"].to_numpy(), rows["label"].to_numpy()
+    column = rows["features"].combine_chunks()
+    bounds, flat = column.offsets.to_numpy(), column.values.to_numpy()
+    features = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    seen = np.flatnonzero(parts != model)
+    weights, intercept = fit_ftrl([(features[i], int(labels[i])) for i in seen])
+    if model == PARTS:
         kept = np.flatnonzero(weights)
-        yield pa.record_batch({"feature": np.append(kept, -1), "weight": np.append(weights[kept], intercept)})
+        columns = np.append(kept, -1), np.append(weights[kept], intercept), np.full(len(kept) + 1, -1)
+    else:
+        rest = np.flatnonzero(parts == model)
+        margins = np.array([weights[features[i]].sum() + intercept for i in rest])
+        columns = np.full(len(rest), -2), margins, labels[rest]
+    kinds = (pa.int64(), pa.float64(), pa.int32())
+    return pa.table(dict(zip(("feature", "weight", "label"), (pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), strict=True)))
+
+
+def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of the logistic curve that fits the labels best (Newton steps).
+
+    Labels are drawn a little towards each other, so that separable rows give finite values too.
+    """
+    slope, offset = 1.0, 0.0
+    positive = int(labels.sum())
+    if not 0 < positive < len(labels):
+        return slope, offset
+    target = np.where(labels == 1, (positive + 1) / (positive + 2), 1 / (len(labels) - positive + 2))
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-np.clip(slope * margins + offset, -30, 30)))
+        error, weight = chance - target, chance * (1 - chance)
+        mixed = (weight * margins).sum()
+        curve = np.array([[(weight * margins**2).sum() + 1e-3, mixed], [mixed, weight.sum() + 1e-3]])
+        change = np.linalg.solve(curve, [(error * margins).sum(), error.sum()])
+        change /= max(1.0, np.abs(change).max())
+        slope, offset = slope - change[0], offset - change[1]
+    return float(slope), float(offset)
 
 
 def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> FtrlModel:
     """Fit the model on a bounded sample of documents with a ``label`` (columns: doc_id, label).
 
-    FTRL is an online method, so one task reads the sample in a fixed order; its size is bounded
-    by ``sample_rows`` at any corpus size.
+    FTRL is an online method, so each model reads the sample in a fixed order in one task; the sample
+    is bounded by ``sample_rows`` at any corpus size.
     """
     sample = labelled_sample(documents, labels, sample_rows)
-    ordered = sample.repartition(1).sortWithinPartitions("place", F.xxhash64("text")).select("text", "label")
-    table = ordered.mapInArrow(_train, "feature long, weight double").toPandas()
-    inner = table[table.feature >= 0]
-    intercept = table.weight[table.feature < 0]
+    rows = sample.select("place", "label", F.pmod("place", F.lit(PARTS)).cast("int").alias("part"), feature_column("text").alias("features"))
+    models = rows.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(PARTS))))
+    table = models.groupBy("model").applyInArrow(_train, "feature long, weight double, label int").toPandas()
+    inner, unseen = table[table.feature >= 0].sort_values("feature"), table[table.feature == -2].sort_values(["weight", "label"])
+    intercept = table.weight[table.feature == -1]
+    if not len(intercept):
+        return FtrlModel(np.zeros(0, np.int64), np.zeros(0, np.float32), -np.inf)
+    slope, offset = calibrate(unseen.weight.to_numpy(), unseen.label.to_numpy())
     return FtrlModel(
         inner.feature.to_numpy(np.int64),
-        inner.weight.to_numpy(np.float32),
-        float(intercept.iloc[0]) if len(intercept) else -np.inf,
+        (slope * inner.weight.to_numpy()).astype(np.float32),
+        slope * float(intercept.iloc[0]) + offset,
     )
 
 

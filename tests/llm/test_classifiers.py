@@ -1,7 +1,11 @@
 """Held-out accuracy of the two text classifiers on small corpora that the tests build."""
 
+import math
 import random
+from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from cascata.llm import quality, toxicity
@@ -44,6 +48,37 @@ def test_toxicity_on_held_out_rows(spark, corpus):
     check(held.select("text", held["toxic"].alias("label"), p.alias("p")).collect(), 0.97)
 
 
+def test_features_and_updates_equal_plain_loops():
+    """Features by their words, and one pass of updates with a dictionary for each sum."""
+    texts = ["Plixer the Zorgon, the plixer", "", "one two three two", "one"]
+    text, feature = toxicity.text_features(pa.array(texts, pa.large_string()))
+    for number, line in enumerate(texts):
+        parts = line.lower().replace(",", "").split()
+        kinds = {("word", w) for w in parts} | {("stem", w[:5]) for w in parts}
+        kinds |= {(gap, a, b) for gap in (1, 2) for a, b in zip(parts, parts[gap:], strict=False)}
+        assert (text == number).sum() == len(kinds)
+    rows = [(np.array(f, int), y) for f, y in [([1, 2], 1), ([2, 3], 0), ([1], 1), ([], 0), ([1, 3], 1)]]
+    weights, intercept = toxicity.fit_ftrl(rows, l1=0.1, passes=2)
+    z, n = Counter(), Counter()
+    weigh = lambda i: -math.copysign(max(abs(z[i]) - (0.1 if i >= 0 else 0), 0), z[i]) / (2 + math.sqrt(n[i]))
+    for features, label in rows * 2:
+        at = {i: weigh(i) for i in [*features.tolist(), -1]}
+        slope = 1 / (1 + math.exp(-sum(at.values()))) - label
+        for i, weight in at.items():
+            z[i] += slope - (math.sqrt(n[i] + slope**2) - math.sqrt(n[i])) * weight
+            n[i] += slope**2
+    assert np.allclose(weights[:5], [weigh(i) for i in range(5)]) and np.isclose(intercept, weigh(-1))
+
+
+def test_calibrated_scores_match_frequencies():
+    random = np.random.default_rng(1)
+    margins = random.normal(size=20_000)
+    labels = (random.random(20_000) < 1 / (1 + np.exp(-(3 * margins - 1)))).astype(int)
+    slope, offset = toxicity.calibrate(margins, labels)
+    assert abs(slope - 3) < 0.15 and abs(offset + 1) < 0.1
+    assert toxicity.calibrate(margins, labels * 0) == (1.0, 0.0)
+
+
 def test_quality_on_held_out_rows(spark, corpus):
     labels = corpus.select("doc_id", corpus["quality"].alias("label"))
     vectors, network = quality.train(spark, corpus, labels.filter("doc_id % 4 != 2"))
