@@ -16,7 +16,8 @@ n-th.  A page with lines of its own counts in full, however common its other lin
 as long as those of an article, most of its lines must be its own.
 
 In a large corpus short lines recur by chance.  A template of few words must therefore stand in
-clearly more texts than the frequencies of its words predict for as many lines of its length.
+clearly more texts than is likely for as many lines of its length, given how frequent its words are
+in the other short lines.
 
 Everything runs as DataFrame operations.  What is counted, sorted and joined are hashes; whole
 texts move once, to be joined with the flags of their lines.
@@ -145,31 +146,36 @@ def _weighed(patterns: DataFrame) -> DataFrame:
     return ranked.select("key", "pattern", weight.alias("weight"))
 
 
-def _expected_by_chance(documents: DataFrame, text: str, lines: DataFrame, patterns: DataFrame) -> DataFrame:
-    """How many lines of its length would equal each short template if words fell at random."""
-    counts = documents.select(F.explode(_words(F.col(text))).alias("word")).filter("word != ''").groupBy("word").count()
-    # Tokens with digits are one kind of word here too.
-    kind = F.when(F.col("word").rlike("[0-9]"), "<*>").otherwise(F.col("word")).alias("word")
-    words = counts.groupBy(kind).agg(F.sum("count").alias("count")).checkpoint()
-    total = words.agg(F.sum("count")).first()[0] or 1
-    short = lines.filter("short is not null").select("template", "short", F.size(F.split("short", " ")).alias("tokens"))
-    lengths = short.groupBy("tokens").agg(F.count(F.lit(1)).alias("lines"))
-    found = short.join(patterns, short["template"] == patterns["pattern"], "left_semi").distinct()
-    parts = found.select("template", "tokens", F.explode(_words(F.col("short"))).alias("word")).filter("word != ''")
-    likely = parts.join(words, "word").groupBy("template", "tokens").agg(F.sum(F.log(F.col("count") / total)).alias("log"))
-    return likely.join(lengths, "tokens").select(
-        F.col("template").alias("pattern"), (F.col("lines") * F.exp("log")).alias("expected")
+def _expected_by_chance(lines: DataFrame, patterns: DataFrame) -> DataFrame:
+    """How many lines of its length would equal each short template if words fell at random.
+
+    A template does not count towards the frequencies of its own words, or no menu entry could
+    differ from chance.
+    """
+    short = lines.filter("short is not null").groupBy("template", "short").agg(F.count(F.lit(1)).alias("lines")).checkpoint()
+    tokens = F.size(F.split("short", " ")).alias("tokens")
+    parts = short.select("template", "lines", tokens, F.explode(_words(F.col("short"))).alias("word")).filter("word != ''")
+    seen = parts.groupBy("word").agg(F.sum("lines").alias("seen"))
+    total = parts.agg(F.sum("lines")).first()[0] or 1
+    lengths = short.groupBy(tokens).agg(F.sum("lines").alias("alike"))
+    wanted = parts.join(patterns, parts["template"] == patterns["pattern"], "left_semi")
+    own = wanted.groupBy("template", "lines", "tokens", "word").agg(F.count(F.lit(1)).alias("times")).join(seen, "word")
+    others = (F.col("seen") - F.col("times") * F.col("lines")) / total
+    # A word that no other line has makes the template impossible by chance.
+    likely = own.groupBy("template", "tokens").agg(
+        F.exp(F.sum(F.col("times") * F.log(F.greatest(others, F.lit(1e-30))))).alias("share")
     )
+    return likely.join(lengths, "tokens").select(F.col("template").alias("pattern"), (F.col("alike") * F.col("share")).alias("expected"))
 
 
-def _recurring(documents: DataFrame, text: str, lines: DataFrame) -> DataFrame:
+def _recurring(lines: DataFrame) -> DataFrame:
     """Templates that fit a pattern which more than ``DOCUMENTS`` texts hold, by their weight."""
     patterns = _patterns(lines).checkpoint()
     # Rounded, so that the order of the sum does not matter.
     texts = F.round(F.sum("weight"), 6)
     held = _weighed(patterns).distinct().groupBy("pattern").agg(texts.alias("texts"))
     often = held.filter(F.col("texts") > DOCUMENTS).checkpoint()
-    chance = often.join(_expected_by_chance(documents, text, lines, often), "pattern", "left")
+    chance = often.join(_expected_by_chance(lines, often), "pattern", "left")
     found = chance.filter(F.col("texts") > DOCUMENTS + CHANCE_MARGIN * F.coalesce("expected", F.lit(0.0)))
     return patterns.join(found, "pattern", "left_semi").select("template").distinct()
 
@@ -178,7 +184,7 @@ def drop_recurring_lines(documents: DataFrame, text: str = "text") -> DataFrame:
     """Documents without the lines whose template recurs; all other columns stay as they are."""
     checkpoint_root(documents.sparkSession)
     lines = _lines(documents, text).checkpoint()
-    hit = lines.join(_recurring(documents, text, lines), "template", "left_semi").select("key", "number").distinct()
+    hit = lines.join(_recurring(lines), "template", "left_semi").select("key", "number").distinct()
     # Per text, the numbers of its dropped lines: never more than the text has lines.
     flags = hit.groupBy("key").agg(F.array_sort(F.collect_list("number")).alias("numbers"))
     own = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"))

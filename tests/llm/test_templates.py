@@ -24,9 +24,13 @@ def plain(texts):
     distinct = list(dict.fromkeys(texts))
     mask = lambda line: re.sub(r"(?<!\S)[^\s0-9]*[0-9]\S*", "<*>", line.strip(" "))
     words = lambda line: [w for w in re.split(r"\s+", re.sub(r"[.,;:!?\"'()]", "", line.lower())) if w]
-    seen = Counter("<*>" if re.search("[0-9]", w) else w for t in texts for w in words(t))
     lines = {t: [mask(line) for line in t.split("\n") if line.strip(" ")] for t in distinct}
-    every = [line for ls in lines.values() for line in ls]
+    every = [line for t in texts for line in lines[t]]
+    short = Counter(line for line in every if len(line.split(" ")) <= 8)
+    seen = Counter()
+    for line, count in short.items():
+        for w in words(line):
+            seen[w] += count
     leaf = lambda tokens: (len(tokens), *tokens[:3])
     crowded = Counter(leaf(line.split(" ")) for line in every)
 
@@ -59,7 +63,8 @@ def plain(texts):
     for p, held in weights.items():
         expected = 0
         if isinstance(p, str) and len(p.split(" ")) <= 8 and words(p):
-            expected = math.prod(seen[w] / seen.total() for w in words(p))
+            own = Counter(words(p))
+            expected = math.prod(((seen[w] - n * short[p]) / seen.total()) ** n for w, n in own.items())
             expected *= sum(len(line.split(" ")) == len(p.split(" ")) for line in every)
         if sum(map(sum, held.values())) > 6 + 3 * expected + 1e-6:
             recurring.add(p)
@@ -99,10 +104,10 @@ def test_articles_on_one_line_stay(spark):
 
 
 def test_chance_repeats_stay(spark):
-    """A word that is common everywhere stands alone on a line now and then; a menu entry does not."""
+    """A word that is common in other lines stands alone on a line now and then; a menu entry does not."""
     pick = random.Random(9)
     say = lambda n: " ".join(pick.choice(["the", "of", *(f"w{chr(97 + i)}x" for i in range(20))]) for _ in range(n))
-    texts = [f"{say(60)}\n{'The.' if i % 20 == 0 else 'Sitemap' if i % 20 == 1 else say(1)}\n{say(70)}" for i in range(400)]
+    texts = [f"{say(60)}\n{'Sitemap' if i % 20 == 1 else say(1 if i % 5 < 3 else 6)}\n{say(70)}" for i in range(400)]
     got = clean(spark, [(i, t, "k", 1) for i, t in enumerate(texts)])
     assert [got[i] for i in range(400)] == [t.replace("Sitemap\n", "") for t in texts]
 
