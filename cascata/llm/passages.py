@@ -29,6 +29,7 @@ since no result could name them; rows with the same key count as one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,8 @@ SIDE_WORDS = SPACING - 1
 DOUBTFUL_WORDS = 4
 # Windows that one pass over the documents confirms, which bounds what each task is sent.
 CONFIRMED_AT_ONCE = 1 << 20
+# Documents whose claims are sent to all tasks at once.
+CLAIMED_AT_ONCE = 1 << 18
 
 _FILTER_BITS = 20
 _SUFFIX = "key long, around binary, doc_id long, place int"
@@ -260,20 +263,22 @@ def _holders(documents: DataFrame, wanted: np.ndarray) -> DataFrame:
 def _confirmed(documents: DataFrame, passages: DataFrame) -> DataFrame:
     """The passages, the short ones cut down to the windows that another document really has."""
     doubtful = passages.filter(F.col("n_words") < MIN_WORDS + DOUBTFUL_WORDS)
-    claims = doubtful.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("claims"))
-    windows = documents.join(claims, "doc_id").select("doc_id", "text", "claims")
-    windows = windows.mapInArrow(_claimed_windows, _RUN).distinct().checkpoint()
+    claims = doubtful.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("claims")).checkpoint()
+    # Sent to the texts in parts of a bounded size, so that no text has to move.
+    parts = -(-claims.count() // CLAIMED_AT_ONCE) or 1
+    sent = [F.broadcast(claims.filter(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) == part)) for part in range(parts)]
+    claimed = [documents.join(part, "doc_id").select("doc_id", "text", "claims").mapInArrow(_claimed_windows, _RUN) for part in sent]
+    windows = reduce(DataFrame.union, claimed).distinct().checkpoint()
     runs = windows.select("run").distinct()
     blocks = -(-runs.count() // CONFIRMED_AT_ONCE)
     if not blocks:
         return passages
-    real = None
+    found = []
     for block in range(blocks):
         wanted = runs.filter(F.pmod("run", F.lit(blocks)) == block).toArrow()["run"].to_numpy().view(np.uint64)
         held = _holders(documents, np.sort(wanted)).groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        repeated = held.filter("low < high").select("run")
-        real = repeated if real is None else real.union(repeated)
-    kept = windows.join(real, "run", "left_semi").withColumnRenamed("doc_id", "doc")
+        found.append(held.filter("low < high").select("run"))
+    kept = windows.join(reduce(DataFrame.union, found), "run", "left_semi").withColumnRenamed("doc_id", "doc")
     inside = (F.col("doc") == F.col("doc_id")) & F.col("start").between(
         F.col("first_word"), F.col("first_word") + F.col("n_words") - MIN_WORDS
     )
