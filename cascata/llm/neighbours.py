@@ -160,7 +160,8 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = 5) -> DataFrame:
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         return search_block(left, right, top)
 
-    found = queries.groupBy(*group).cogroup(data.groupBy(*group)).applyInArrow(search, _SCHEMA)
+    # Stored, since an action that needs no columns (a count) would drop the vectors before the search.
+    found = queries.groupBy(*group).cogroup(data.groupBy(*group)).applyInArrow(search, _SCHEMA).checkpoint()
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc("vec_id"))
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     return ranked.select("query_id", "rank", "vec_id", "score")
