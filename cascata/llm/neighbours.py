@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by collision counting over single projections.
 
-Rows and queries are cut into blocks; each pair of blocks is one small group, so the work spreads
-and no group grows with the table.  In a group the unit vectors are projected on fixed random
-directions, and each projection is kept as a sorted array.  A query opens a window around its own
+Rows are cut into blocks of bounded size.  Each block is indexed once and then searched by a stream
+of queries, so memory does not grow with the table.  In a block the unit vectors are projected on
+fixed random directions, and each projection is kept as a sorted array.  A query opens a window around its own
 place in every array.  A vector collides once for each window that holds it; the windows widen
 step by step (virtual rehashing: no array is built again) until enough vectors have collided in
 ``THRESHOLD`` of the projections.  All of those are verified with their exact cosine.  Equal
@@ -16,6 +16,8 @@ when its key repeats; equal scores are ranked by the smaller key (a NULL key fir
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,9 +34,13 @@ ENOUGH = 0.05
 # First half-width of the windows, in standard deviations of a projection, and its growth.
 FIRST_WIDTH = 1.0
 GROWTH = 1.15
-BLOCK_ROWS = 8192
-BLOCK_QUERIES = 2048
+# A block's rows and their components are held in memory; its queries are not.
+BLOCK_ROWS = 32768
+BLOCK_VALUES = 1 << 22
+# More queries than this are shared out over several tasks, each with its own copy of the rows.
+BLOCK_QUERIES = 1 << 17
 
+_BLOCK = ["width", "row_block", "query_block"]
 _SCHEMA = "query_row long, query_id long, vec_id long, score double"
 
 
@@ -79,50 +85,83 @@ class CollisionIndex:
             width *= GROWTH
 
 
-def search_block(queries: pa.Table, rows: pa.Table, top: int) -> pa.Table:
-    """The ``top`` nearest rows of one block for each query of another."""
-    columns: dict[str, list[np.ndarray]] = {"query": [], "row": [], "score": []}
-    if len(queries) and len(rows):
-        vectors = np.array(rows["vector"].to_pylist(), dtype=np.float64)
-        asked = np.array(queries["vector"].to_pylist(), dtype=np.float64)
-        row_ids, query_rows = rows["row"].to_numpy(), queries["row"].to_numpy()
+class Block:
+    """The rows of one block, ready to be searched by any number of queries."""
+
+    def __init__(self, rows: pa.Table, top: int):
+        self.top = top
+        self.vec_ids, self.rows = rows["vec_id"], rows["row"].to_numpy()
         # Rows of equal vectors lie together, smallest key first.
-        keys = rows["vec_id"].to_pandas().astype("Int64").fillna(np.iinfo(np.int64).min).to_numpy(np.int64)
-        distinct, group = np.unique(vectors, axis=0, return_inverse=True)
-        members = np.lexsort((row_ids, keys, group))
-        begin = np.searchsorted(group[members], np.arange(len(distinct) + 1))
+        self.keys = rows["vec_id"].to_pandas().astype("Int64").fillna(np.iinfo(np.int64).min).to_numpy(np.int64)
+        distinct, group = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
+        self.members = np.lexsort((self.rows, self.keys, group))
+        self.begin = np.searchsorted(group[self.members], np.arange(len(distinct) + 1))
         # Scaling by the largest component first keeps very large and very small vectors finite.
-        scaled = distinct / np.abs(distinct).max(axis=1, keepdims=True)
-        norms = np.sqrt((scaled * scaled).sum(axis=1))
-        index = CollisionIndex(scaled / norms[:, None])
-        least = min(len(distinct), top + 1 + int(ENOUGH * len(distinct)))
-        for number, vector in enumerate(asked):
-            vector = vector / np.abs(vector).max()
-            norm = np.sqrt((vector * vector).sum())
-            found = index.candidates(vector / norm, least)
-            scores = (scaled[found] * vector).sum(axis=1) / (norms[found] * norm)
-            # The best top + 1 distinct scores hold the answer, whatever the query's own row is.
-            limit = np.partition(scores, -min(top + 1, len(scores)))[-min(top + 1, len(scores))]
-            good = scores >= limit
-            picked = [members[begin[g] : min(begin[g + 1], begin[g] + top + 1)] for g in found[good]]
-            near = np.concatenate(picked)
-            score = np.repeat(scores[good], [len(p) for p in picked])
-            other = row_ids[near] != query_rows[number]
-            near, score = near[other], score[other]
-            best = np.lexsort((keys[near], -score))[:top]
-            columns["query"].append(np.full(len(best), number))
-            columns["row"].append(near[best])
-            columns["score"].append(score[best])
-    join = {name: np.concatenate(parts) if parts else np.zeros(0) for name, parts in columns.items()}
-    query, row = pa.array(join["query"].astype(np.int64)), pa.array(join["row"].astype(np.int64))
-    return pa.table(
-        {
-            "query_row": queries["row"].take(query),
-            "query_id": queries["vec_id"].take(query),
-            "vec_id": rows["vec_id"].take(row),
-            "score": pa.array(join["score"].astype(np.float64)),
-        }
-    )
+        self.scaled = distinct / np.abs(distinct).max(axis=1, keepdims=True)
+        self.norms = np.sqrt((self.scaled * self.scaled).sum(axis=1))
+        self.index = CollisionIndex(self.scaled / self.norms[:, None])
+        self.least = min(len(distinct), top + 1 + int(ENOUGH * len(distinct)))
+
+    def nearest(self, vector: np.ndarray, own_row: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places and scores of the best rows for one query, best first."""
+        top, begin = self.top, self.begin
+        vector = vector / np.abs(vector).max()
+        norm = np.sqrt((vector * vector).sum())
+        found = self.index.candidates(vector / norm, self.least)
+        scores = (self.scaled[found] * vector).sum(axis=1) / (self.norms[found] * norm)
+        # The best top + 1 distinct scores hold the answer, whatever the query's own row is.
+        limit = np.partition(scores, -min(top + 1, len(scores)))[-min(top + 1, len(scores))]
+        good = scores >= limit
+        picked = [self.members[begin[g] : min(begin[g + 1], begin[g] + top + 1)] for g in found[good]]
+        near, score = np.concatenate(picked), np.repeat(scores[good], [len(p) for p in picked])
+        other = self.rows[near] != own_row
+        near, score = near[other], score[other]
+        best = np.lexsort((self.keys[near], -score))[:top]
+        return near[best], score[best]
+
+    def search(self, queries: pa.Table) -> pa.Table:
+        """The best rows of this block for each query."""
+        pairs = zip(_matrix(queries["vector"]), queries["row"].to_numpy(), strict=True)
+        results = [self.nearest(vector, row) for vector, row in pairs]
+        query = pa.array(np.repeat(np.arange(len(results)), [len(near) for near, _ in results]))
+        return pa.table(
+            {
+                "query_row": queries["row"].take(query),
+                "query_id": queries["vec_id"].take(query),
+                "vec_id": self.vec_ids.take(pa.array(np.concatenate([near for near, _ in results]))),
+                "score": np.concatenate([score for _, score in results]),
+            }
+        )
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    return vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def search_blocks(batches: Iterator[pa.RecordBatch], top: int) -> Iterator[pa.RecordBatch]:
+    """Search blocks that arrive one after another, in each the rows first and then its queries.
+
+    Only the rows of one block are held; queries pass through batch by batch.
+    """
+    current, rows, block = None, [], None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        marks = np.stack([table[name].to_numpy() for name in (*_BLOCK, "asks")], axis=1)
+        cuts = np.flatnonzero((marks[1:] != marks[:-1]).any(axis=1)) + 1
+        for begin, end in zip([0, *cuts], [*cuts, len(table)], strict=True):
+            if begin == end:
+                continue
+            *place, asks = marks[begin]
+            part = table.slice(begin, end - begin)
+            if place != current:
+                current, rows, block = place, [], None
+            if not asks:
+                rows.append(part)
+            elif rows or block:
+                if block is None:
+                    block, rows = Block(pa.concat_tables(rows), top), []
+                yield from block.search(part).to_batches()
 
 
 def nearest(vectors: DataFrame, is_query: Column, top: int = 5) -> DataFrame:
@@ -137,31 +176,34 @@ def nearest(vectors: DataFrame, is_query: Column, top: int = 5) -> DataFrame:
         .select(
             F.monotonically_increasing_id().alias("row"),
             F.col("vec_id").cast("long").alias("vec_id"),
-            F.col("embedding").alias("vector"),
-            F.size("embedding").alias("width"),
-            F.coalesce(is_query, F.lit(False)).alias("asks"),
+            F.col("embedding").cast("array<double>").alias("vector"),
+            F.size("embedding").cast("long").alias("width"),
+            F.coalesce(is_query, F.lit(False)).alias("is_query"),
         )
         .checkpoint()
     )
-    rows, asked = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.col("asks").cast("long")), F.lit(0))).first()
-    row_blocks, query_blocks = -(-rows // BLOCK_ROWS) or 1, -(-asked // BLOCK_QUERIES) or 1
+    rows, values, asked = stored.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum("width"), F.lit(0)), F.count_if(F.col("is_query"))
+    ).first()
+    row_blocks = max(-(-rows // BLOCK_ROWS), -(-values // BLOCK_VALUES), 1)
+    query_blocks = max(-(-asked // BLOCK_QUERIES), 1)
+
+    def one(count: int) -> Column:
+        return F.pmod(F.xxhash64("row"), F.lit(count).cast("long"))
 
-    def blocks(name: str, count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 
-    own = F.xxhash64("row")
     fields = ["row", "vec_id", "vector", "width"]
-    data = stored.select(*fields, F.pmod(own, F.lit(row_blocks)).cast("int").alias("rows"), blocks("queries", query_blocks))
-    queries = stored.filter("asks").select(
-        *fields, F.pmod(own, F.lit(query_blocks)).cast("int").alias("queries"), blocks("rows", row_blocks)
+    data = stored.select(
+        *fields, one(row_blocks).alias("row_block"), each(query_blocks).alias("query_block"), F.lit(0).cast("long").alias("asks")
     )
-    group = ["width", "rows", "queries"]
-
-    def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        return search_block(left, right, top)
-
-    # Stored, since an action that needs no columns (a count) would drop the vectors before the search.
-    found = queries.groupBy(*group).cogroup(data.groupBy(*group)).applyInArrow(search, _SCHEMA).checkpoint()
+    queries = stored.filter("is_query").select(
+        *fields, each(row_blocks).alias("row_block"), one(query_blocks).alias("query_block"), F.lit(1).cast("long").alias("asks")
+    )
+    blocks = data.union(queries).repartition(row_blocks * query_blocks, *_BLOCK).sortWithinPartitions(*_BLOCK, "asks")
+    # Stored, so that the search runs once whatever is asked of its result.
+    found = blocks.mapInArrow(lambda batches: search_blocks(batches, top), _SCHEMA).checkpoint()
     order = Window.partitionBy("query_row").orderBy(F.desc("score"), F.asc("vec_id"))
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -1,6 +1,7 @@
 """Nearest neighbours against exact cosines of all rows."""
 
 import numpy as np
+import pytest
 
 from cascata.llm import neighbours
 from pyspark.sql import functions as F
@@ -24,7 +25,10 @@ def exact(rows, top=5):
     return result
 
 
-def test_recall_ties_and_odd_rows(spark):
+@pytest.mark.parametrize("block_rows, block_queries", [(neighbours.BLOCK_ROWS, neighbours.BLOCK_QUERIES), (300, 7)])
+def test_recall_ties_and_odd_rows(spark, monkeypatch, block_rows, block_queries):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", block_queries)
     random = np.random.default_rng(2)
     rows = [(i, random.normal(size=24).tolist()) for i in range(1500)]
     common = random.normal(size=24).tolist()
