@@ -42,6 +42,22 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE_URN = "urn:page:"
 
 
+def arrow_address(uri: str) -> str:
+    """The address under which Arrow knows a folder that Spark calls ``s3a://`` or ``s3n://``."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
+def storage(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a folder or file and the path within it.
+
+    Keys and region of S3 storage come from its usual environment variables.
+    """
+    try:
+        return pyarrow.fs.FileSystem.from_uri(arrow_address(uri))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError) as error:
+        raise ValueError(f"archives need a folder on a shared disk, s3a://, gs:// or hdfs:// (with libhdfs), not {uri}") from error
+
+
 def _record(page: dict[str, object], date: str) -> bytes:
     payload = (page["html"] or "").encode()
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
@@ -66,7 +82,12 @@ def _record(page: dict[str, object], date: str) -> bytes:
 
 
 def write_archives(pages: DataFrame, folder: str, date: datetime | None = None) -> DataFrame:
-    """Write one record for each row (page_id, url, html); returns the manifest (path, bytes, records)."""
+    """Write one record for each row (page_id, url, html); returns the manifest (path, bytes, records).
+
+    ``folder`` must be one that every task can reach: a shared disk, ``s3a://``, ``gs://`` or
+    ``hdfs://`` (which needs libhdfs).  Any other is refused before work starts.
+    """
+    storage(folder)
     stamp = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", "html", F.sha1(F.coalesce("html", F.lit(""))).alias("digest"))
     large = F.coalesce(F.octet_length("html"), F.lit(0)) >= REVISIT_BYTES
@@ -81,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
     refers = F.when(large & ~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = pyarrow.fs.FileSystem.from_uri(folder)
+        store, root = storage(folder)
         store.create_dir(root, recursive=True)
         out, path, size, records, files = None, "", 0, 0, []
         for batch in batches:
@@ -216,7 +237,7 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in batch.to_pylist():
-                store, path = pyarrow.fs.FileSystem.from_uri(part["path"])
+                store, path = storage(part["path"])
                 rows, held = [], 0
                 with store.open_input_file(path) as file:
                     for record in _members(file, part["start"], min(part["start"] + range_bytes, part["bytes"])):

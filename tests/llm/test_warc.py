@@ -59,3 +59,10 @@ def test_chance_magic_numbers_are_skipped(tmp_path):
 def test_empty_table(spark, scratch):
     df = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archives(warc.write_archives(df, f"{scratch}/none")).count() == 0
+
+
+def test_folders_by_scheme(spark):
+    assert [warc.arrow_address(uri) for uri in ("s3a://b/s3a://c", "file:///a", "/a")] == ["s3://b/s3a://c", "file:///a", "/a"]
+    df = spark.createDataFrame([], "page_id long, url string, html string")
+    with pytest.raises(ValueError, match="wasbs"):
+        warc.write_archives(df, "wasbs://container@account/a")
