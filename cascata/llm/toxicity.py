@@ -133,24 +133,35 @@ def feature_column(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.array(np.concatenate(values)))
 
 
-def _train(rows: pa.Table) -> pa.Table:
+def _fit(model: int, rows: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
     """Weights of the last model, or the margins that another one gives the rows it has not seen."""
-    rows = rows.sort_by([("place", "ascending"), ("part", "ascending"), ("label", "ascending")])
-    model, parts, labels = rows["model"][0].as_py(), rows["part"].to_numpy(), rows["label"].to_numpy()
-    column = rows["features"].combine_chunks()
-    bounds, flat = column.offsets.to_numpy(), column.values.to_numpy()
-    features = [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    seen = np.flatnonzero(parts != model)
-    weights, intercept = fit_ftrl([(features[i], int(labels[i])) for i in seen])
+    weights, intercept = fit_ftrl([(features, label) for part, label, features in rows if part != model])
     if model == PARTS:
         kept = np.flatnonzero(weights)
         columns = np.append(kept, -1), np.append(weights[kept], intercept), np.full(len(kept) + 1, -1)
     else:
-        rest = np.flatnonzero(parts == model)
-        margins = np.array([weights[features[i]].sum() + intercept for i in rest])
-        columns = np.full(len(rest), -2), margins, labels[rest]
+        rest = [(label, weights[features].sum() + intercept) for part, label, features in rows if part == model]
+        labels, margins = np.array(rest, dtype=np.float64).reshape(-1, 2).T
+        columns = np.full(len(rest), -2), margins, labels.astype(np.int32)
     kinds = (pa.int64(), pa.float64(), pa.int32())
-    return pa.table(dict(zip(("feature", "weight", "label"), (pa.array(c, k) for c, k in zip(columns, kinds, strict=True)), strict=True)))
+    return pa.record_batch({n: pa.array(c, k) for n, c, k in zip(("feature", "weight", "label"), columns, kinds, strict=True)})
+
+
+def _train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fit the models whose rows arrive one after another; one model's features are held, once."""
+    current, rows = None, []
+    for batch in batches:
+        column = batch["features"]
+        bounds, flat = column.offsets.to_numpy(), column.values.to_numpy()
+        numbers = (batch[name].to_pylist() for name in ("model", "part", "label"))
+        for model, part, label, begin, end in zip(*numbers, bounds[:-1], bounds[1:], strict=True):
+            if model != current:
+                if rows:
+                    yield _fit(current, rows)
+                current, rows = model, []
+            rows.append((part, label, flat[begin:end]))
+    if rows:
+        yield _fit(current, rows)
 
 
 def calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -183,7 +194,8 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
     sample = labelled_sample(documents, labels, sample_rows)
     rows = sample.select("place", "label", F.pmod("place", F.lit(PARTS)).cast("int").alias("part"), feature_column("text").alias("features"))
     models = rows.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(PARTS))))
-    table = models.groupBy("model").applyInArrow(_train, "feature long, weight double, label int").toPandas()
+    ordered = models.repartition(PARTS + 1, "model").sortWithinPartitions("model", "place", "part", "label")
+    table = ordered.mapInArrow(_train, "feature long, weight double, label int").toPandas()
     inner, unseen = table[table.feature >= 0].sort_values("feature"), table[table.feature == -2].sort_values(["weight", "label"])
     intercept = table.weight[table.feature == -1]
     if not len(intercept):
