@@ -41,7 +41,7 @@ class StarTables:
         self.people = star.table(spark, "dim_people")
         self.date = star.table(spark, "dim_date")
         self.unified = star.table(spark, "unified_credits")
-        self.media_identity = star.table(spark, "media_identity")
+        self.media_nodes = star.table(spark, "media_nodes")
 
     def fact_with(self, *names: str) -> DataFrame:
         """Fact rows with natural values of the requested small dimensions attached."""
@@ -63,14 +63,13 @@ class StarTables:
     def title_measures(self) -> DataFrame:
         """Per title: popularity, budget and revenue of its latest API row."""
         api_rows = self.unified.filter(F.col("tmdb_id").isNotNull())
-        latest = api_rows.groupBy("identity").agg(
-            F.max_by(
-                F.struct("popularity", "budget", "revenue"),
-                F.struct(F.col("ingestion_date"), (-F.col("id")).alias("neg_id")),
-            ).alias("m")
+        recency = F.struct(F.col("ingestion_date"), (-F.col("id")).alias("neg_id"))
+        # A title may have several nodes, so the latest row is first found per node, then per title.
+        per_node = api_rows.groupBy("node").agg(
+            F.max_by(F.struct("popularity", "budget", "revenue"), recency).alias("m"), F.max(recency).alias("recency")
         )
-        ids = self.media_identity.select("identity", F.col("id").alias("media_id"))
-        return latest.join(ids, "identity").select("media_id", "m.popularity", "m.budget", "m.revenue")
+        latest = per_node.join(self.media_nodes, "node").groupBy("media_id").agg(F.max_by("m", "recency").alias("m"))
+        return latest.select("media_id", "m.popularity", "m.budget", "m.revenue")
 
     def title_release_year(self) -> DataFrame:
         """Per title: the smallest release year among its fact rows (titles without one omitted)."""

@@ -7,15 +7,13 @@ Steps, each a DataFrame job:
    the API), filtering and deduplicating *before* exploding so the row growth
    happens last.
 2. ``merge_credits`` matches them on title, genre, person, character and
-   occupation.  The full outer join is written as an inner join plus two
-   anti joins over the same key shuffle, so adaptive execution can split a
-   very frequent key (it cannot for a full outer join), and rows with a NULL
-   key — which can never match — skip the shuffle altogether instead of
-   landing in one task.
-3. ``unify_credits`` numbers the merged rows 1..N (distributed dense ids)
-   and resolves each row's media identity (connected components over
-   IMDb id ↔ API id links).  The result is stored once and reused.
-4. Six dimensions and the fact are built from that stored table; lookups of
+   occupation.  Both sources were dealt by title, person and character when
+   they were deduplicated, so the full outer join shuffles nothing again.
+3. ``unify_credits`` numbers the merged rows 1..N (distributed dense ids).
+   The result is stored once and reused.
+4. ``resolve_identities`` finds which titles are the same one (connected
+   components over IMDb id ↔ API id links), a row per title and not per credit.
+5. Six dimensions and the fact are built from that stored table; lookups of
    small dimensions are broadcast only after their row count is checked.
 """
 
@@ -23,7 +21,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +47,8 @@ API_GENDERS = {1: "female", 2: "male", 3: "non-binary"}
 
 # The credit match keys (plain equality: NULL never matches).
 MERGE_KEYS = ["title", "genre", "person_name", "character", "occupation"]
+# Those by which both sources are dealt; they don't change when credits are exploded.
+DEALT_KEYS = ["title", "person_name", "character"]
 
 # Columns both sources describe; the API value wins when a row has an API side.
 SHARED_COLUMNS = [
@@ -79,10 +78,20 @@ STAR_TABLES = [
 # ---------------------------------------------------------------------------
 
 
+def _distinct_credits(credits: DataFrame, person: str) -> DataFrame:
+    """Distinct rows, dealt by ``title_key``, ``person_key`` and character.
+
+    Both sources are dealt alike, on columns that every match shares, so the merge finds its
+    rows in place and needn't shuffle the many more rows that exploding gives.
+    """
+    keyed = credits.withColumns({"title_key": F.lower("title"), "person_key": F.lower(person)})
+    return keyed.repartition("title_key", "person_key", "character").distinct()
+
+
 def filter_local_credits(trusted_local: DataFrame, include: str = "Animation", exclude: str = "Adult") -> DataFrame:
     """Required fields present, distinct rows, ``include`` genre without ``exclude``."""
     required = trusted_local.dropna(how="any", subset=["id", "title", "genre", "artist_name"])
-    distinct = required.select(*LOCAL_DISTINCT_COLUMNS).distinct()
+    distinct = _distinct_credits(required.select(*LOCAL_DISTINCT_COLUMNS), "artist_name")
     return distinct.filter(F.array_contains("genre", include) & ~F.array_contains("genre", exclude))
 
 
@@ -95,14 +104,14 @@ def prepare_local_credits(trusted_local: DataFrame) -> DataFrame:
     occ = F.col("__occupation")
     return exploded.select(
         F.col("id").alias("imdb_id"),
-        F.lower("title").alias("title"),
+        F.col("title_key").alias("title"),
         F.col("release_year").cast("string").alias("release_date"),
         F.col("end_year").cast("string").alias("end_date"),
         "minute_duration",
         F.lower("__genre").alias("genre"),
         F.round(F.col("vote_average").cast("double"), 2).alias("vote_average"),
         "vote_count",
-        F.lower("artist_name").alias("person_name"),
+        F.col("person_key").alias("person_name"),
         recode_expr(F.col("artist_genre"), LOCAL_GENDERS).alias("person_gender"),
         "birth_year",
         "death_year",
@@ -138,14 +147,14 @@ def stack_api_credits(trusted_details: DataFrame) -> DataFrame:
 
 def prepare_api_credits(trusted_details: DataFrame) -> DataFrame:
     """API credits at the star's grain: one row per genre (kept when missing) and country."""
-    distinct = stack_api_credits(trusted_details).distinct()
+    distinct = _distinct_credits(stack_api_credits(trusted_details), "person_name")
     exploded = distinct.withColumn("__genre", F.explode_outer("genres")).withColumn(
         "__country", F.explode("origin_country")
     )
     return exploded.select(
         "tmdb_id",
         "imdb_id",
-        F.lower("title").alias("title"),
+        F.col("title_key").alias("title"),
         "release_date",
         "end_date",
         "minute_duration",
@@ -157,7 +166,7 @@ def prepare_api_credits(trusted_details: DataFrame) -> DataFrame:
         "vote_count",
         F.upper("__country").alias("origin_country"),
         "person_tmdb_id",
-        F.lower("person_name").alias("person_name"),
+        F.col("person_key").alias("person_name"),
         recode_expr(F.col("gender"), API_GENDERS).alias("person_gender"),
         F.lower("occupation").alias("occupation"),
         "character",
@@ -171,57 +180,27 @@ def prepare_api_credits(trusted_details: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _side_columns(side: str, present: bool, other_present: bool) -> list[Column]:
-    """Projection of one merge branch onto the unified columns."""
-    cols = []
-    for c in SHARED_COLUMNS:
-        if side == "both":
-            cols.append(F.col(f"a.{c}").alias(c))
-        else:
-            cols.append(F.col(c).alias(c))
-    for c in LOCAL_ONLY_COLUMNS:
-        cols.append((F.col(f"l.{c}") if side == "both" else F.col(c) if side == "local" else F.lit(None).cast("int")).alias(c))
-    for c in API_ONLY_COLUMNS:
-        if side == "both":
-            cols.append(F.col(f"a.{c}").alias(c))
-        elif side == "api":
-            cols.append(F.col(c).alias(c))
-        else:
-            cols.append(F.lit(None).alias(c))
-    cols.append(F.lit(present).alias("has_local"))
-    cols.append(F.lit(other_present).alias("has_api"))
-    return cols
-
-
 def merge_credits(local: DataFrame, api: DataFrame, keys: list[str] = MERGE_KEYS) -> DataFrame:
     """Full outer match of local and API credits; API values win on shared columns.
 
-    Several matches on both sides give every pair.  Adds ``has_local`` and
-    ``has_api``.  Written as matched ∪ local-only ∪ API-only so that every
-    join is one adaptive execution can re-plan for skew.
+    Several matches on both sides give every pair, and a NULL key matches nothing.  Adds
+    ``has_local`` and ``has_api``.
     """
-    api_types = dict(api.dtypes)
-    has_keys = F.lit(True)
-    for k in keys:
-        has_keys = has_keys & F.col(k).isNotNull()
-    local_keyed, local_null = local.filter(has_keys), local.filter(~has_keys)
-    api_keyed, api_null = api.filter(has_keys), api.filter(~has_keys)
-
-    l, a = local_keyed.alias("l"), api_keyed.alias("a")
-    cond = [F.col(f"l.{k}") == F.col(f"a.{k}") for k in keys]
-    matched = l.join(a, cond, "inner").select(*_side_columns("both", True, True))
-    local_only = local_keyed.join(api_keyed.select(*keys), keys, "left_anti").unionByName(local_null)
-    api_only = api_keyed.join(local_keyed.select(*keys), keys, "left_anti").unionByName(api_null)
-
-    def fit(df: DataFrame) -> DataFrame:
-        return df.select(
-            *[F.col(c).cast(api_types[c]).alias(c) if c in API_ONLY_COLUMNS else F.col(c) for c in df.columns]
-        )
-
-    return (
-        fit(matched)
-        .unionByName(fit(local_only.select(*_side_columns("local", True, False))))
-        .unionByName(fit(api_only.select(*_side_columns("api", False, True))))
+    l = local.withColumn("has_local", F.lit(True)).alias("l")
+    a = api.withColumn("has_api", F.lit(True)).alias("a")
+    has_api = F.coalesce("a.has_api", F.lit(False))
+    shared = [F.when(has_api, F.col(f"a.{c}")).otherwise(F.col(f"l.{c}")).alias(c) for c in SHARED_COLUMNS]
+    # Spark joins without a shuffle only if the rows are dealt by all columns compared with "==".
+    same = [
+        F.col(f"l.{k}") == F.col(f"a.{k}") if k in DEALT_KEYS else F.col(f"l.{k}").between(F.col(f"a.{k}"), F.col(f"a.{k}"))
+        for k in keys
+    ]
+    return l.join(a, same, "full_outer").select(
+        *shared,
+        *[f"l.{c}" for c in LOCAL_ONLY_COLUMNS],
+        *[f"a.{c}" for c in API_ONLY_COLUMNS],
+        F.coalesce("l.has_local", F.lit(False)).alias("has_local"),
+        has_api.alias("has_api"),
     )
 
 
@@ -235,31 +214,27 @@ def media_node(imdb_id: Column, tmdb_id: Column, kind: Column, title: Column) ->
 
 
 def resolve_identities(rows: DataFrame) -> DataFrame:
-    """Add ``identity``: rows linked by a shared IMDb id or (type, API id) share it.
+    """The ``identity`` of every ``node``: rows linked by a shared IMDb id or (type, API id) share it.
 
     A row carrying both an IMDb id and an API id links the two; identities
     are the connected components of those links, labelled by their smallest
-    node.  Only the links (one per distinct pair) go through the iteration.
+    node.  Only nodes and links, not their rows, are joined or iterated.
     """
-    node = media_node(F.col("imdb_id"), F.col("tmdb_id"), F.col("type"), F.col("title"))
-    with_node = rows.withColumn("__node", node)
-    links = with_node.filter(
-        (F.coalesce("imdb_id", F.lit("")) != F.lit("")) & F.col("tmdb_id").isNotNull()
-    ).select(
+    links = rows.filter((F.coalesce("imdb_id", F.lit("")) != F.lit("")) & F.col("tmdb_id").isNotNull()).select(
         F.concat(F.lit("i:"), "imdb_id").alias("src"),
         F.concat_ws(":", F.lit("t"), F.coalesce("type", F.lit("")), F.col("tmdb_id").cast("string")).alias("dst"),
     ).distinct()
     components = connected_components(links)
-    resolved = with_node.join(components, with_node["__node"] == components["node"], "left")
-    return resolved.withColumn("identity", F.coalesce("component", "__node")).drop("node", "component", "__node")
+    nodes = rows.select("node").distinct().join(components, "node", "left")
+    return nodes.select("node", F.coalesce("component", "node").alias("identity"))
 
 
 def unify_credits(local_prepared: DataFrame, api_prepared: DataFrame) -> DataFrame:
-    """Merged credits numbered 1..N, with match flags and media identity (not yet stored)."""
+    """Merged credits numbered 1..N, with match flags and the node of their title (not yet stored)."""
     merged = merge_credits(local_prepared, api_prepared).drop("character")
     order = UNIFIED_LEADING_ORDER + [c for c in UNIFIED_COLUMNS if c not in UNIFIED_LEADING_ORDER and c != "id"]
     numbered = assign_dense_ids(merged, order, out="id")
-    return resolve_identities(numbered)
+    return numbered.withColumn("node", media_node(F.col("imdb_id"), F.col("tmdb_id"), F.col("type"), F.col("title")))
 
 
 # ---------------------------------------------------------------------------
@@ -297,17 +272,19 @@ def value_dimensions(unified: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
-def media_dimension_with_identity(unified: DataFrame) -> DataFrame:
+def media_dimension_with_identity(unified: DataFrame, identities: DataFrame) -> DataFrame:
     """One row per identity; attributes prefer rows with an API id, then the smallest value."""
     tier = F.when(F.col("tmdb_id").isNotNull(), F.lit(0)).otherwise(F.lit(1))
+    attributes = ["title", "tmdb_id", "imdb_id", "type"]
 
-    def pick(c: str) -> Column:
-        return F.min(F.when(F.col(c).isNotNull(), F.struct(tier.alias("t"), F.col(c).alias("v"))))["v"].alias(c)
+    def best(c: str) -> Column:
+        return F.min(F.when(F.col(c).isNotNull(), F.struct(tier.alias("t"), F.col(c).alias("v")))).alias(c)
 
-    # An empty IMDb id is none.
-    per_identity = unified.withColumn("imdb_id", F.nullif("imdb_id", F.lit(""))).groupBy("identity").agg(pick("title"), pick("tmdb_id"), pick("imdb_id"), pick("type"))
-    numbered = assign_dense_ids(per_identity, ["title", "tmdb_id", "imdb_id", "type"])
-    return numbered.select("id", "title", "tmdb_id", "imdb_id", "type", "identity")
+    # An empty IMDb id is none.  Rows shrink to one per node before they meet their identity.
+    per_node = unified.withColumn("imdb_id", F.nullif("imdb_id", F.lit(""))).groupBy("node").agg(*map(best, attributes))
+    per_identity = per_node.join(identities, "node").groupBy("identity").agg(*[F.min(c)["v"].alias(c) for c in attributes])
+    numbered = assign_dense_ids(per_identity, attributes)
+    return numbered.select("id", *attributes, "identity")
 
 
 def people_dimension(unified: DataFrame) -> DataFrame:
@@ -334,7 +311,7 @@ def fact_media_evaluation(
     dim_genre: DataFrame,
     dim_country: DataFrame,
     dim_occupation: DataFrame,
-    media_identity: DataFrame,
+    media_nodes: DataFrame,
     dim_people: DataFrame,
     dim_date: DataFrame,
 ) -> DataFrame:
@@ -351,8 +328,7 @@ def fact_media_evaluation(
     out = lookup(out, dim_genre, "genre", "genre", "genre_id")
     out = lookup(out, dim_country, "origin_country", "origin_country", "country_id")
     out = lookup(out, dim_occupation, "occupation", "occupation", "occupation_id")
-    media = media_identity.select(F.col("identity").alias("__identity"), F.col("id").alias("media_id"))
-    out = out.join(media, out["identity"] == media["__identity"], "left").drop("__identity")
+    out = out.join(media_nodes.select("node", "media_id"), "node", "left")
     people = dim_people.select(
         F.col("people_tmdb_id").alias("__p_tmdb"), F.col("people_name").alias("__p_name"), F.col("id").alias("people_id")
     )
@@ -408,32 +384,28 @@ def build_star(spark: SparkSession, root: str, out: str, register: bool = False)
     fact.  Ids depend only on the data, so a rerun gives identical tables.
     """
     star = Star(out)
-    local, api = prepared_sources(spark, root)
-    # Each prepared source feeds the matched, local-only and API-only
-    # branches of the merge; keep it so it is computed once.
-    local, api = local.persist(StorageLevel.MEMORY_AND_DISK), api.persist(StorageLevel.MEMORY_AND_DISK)
-    unified = unify_credits(local, api)
-    star.paths.update(write_warehouse({"unified_credits": unified}, out))
-    local.unpersist()
-    api.unpersist()
+    star.paths.update(write_warehouse({"unified_credits": unify_credits(*prepared_sources(spark, root))}, out))
     stored = star.table(spark, "unified_credits")
+    star.paths.update(write_warehouse({"identities": resolve_identities(stored)}, out))
+    identities = star.table(spark, "identities")
 
     dims = {
         **value_dimensions(stored),
-        "media_identity": media_dimension_with_identity(stored),
+        "media_identity": media_dimension_with_identity(stored, identities),
         "dim_people": people_dimension(stored),
     }
     star.paths.update(write_warehouse(dims, out))
     media_identity = star.table(spark, "media_identity")
+    media_nodes = identities.join(media_identity.select("identity", F.col("id").alias("media_id")), "identity")
     star.paths.update(
-        write_warehouse({"dim_media": media_identity.drop("identity")}, out)
+        write_warehouse({"dim_media": media_identity.drop("identity"), "media_nodes": media_nodes.select("node", "media_id")}, out)
     )
     fact = fact_media_evaluation(
         stored,
         star.table(spark, "dim_genre"),
         star.table(spark, "dim_country"),
         star.table(spark, "dim_occupation"),
-        media_identity,
+        star.table(spark, "media_nodes"),
         star.table(spark, "dim_people"),
         star.table(spark, "dim_date"),
     )

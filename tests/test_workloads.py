@@ -164,6 +164,24 @@ def test_local_preparation_keeps_animation_without_adult(spark):
     }
 
 
+def test_merge_shuffles_each_source_once(spark):
+    local = refined.prepare_local_credits(lake.trust_local_titles(_local_rows(spark)))
+    # A credit record made up for the test.
+    details = spark.sql(
+        """select 'movie' kind, 1L id, 'tt1' imdb_id, 'Título' title, date'2001-01-01' release_date, date'2001-01-01' end_date,
+           array('Animation') genres, array('br') origin_country, 1.0D popularity, 7.0D vote_average, 5 vote_count, 80 runtime,
+           0L budget, 0L revenue, date'2024-07-01' ingestion_date,
+           named_struct('cast', array(named_struct('id', 1L, 'name', 'Ana', 'gender', 1, 'popularity', 1.0D, 'character', 'Hero')),
+                        'crew', array(named_struct('id', 2L, 'name', 'Bo', 'gender', 2, 'popularity', 1.0D, 'job', 'Writer',
+                                                   'credit_id', 'c2'))) credits from range(3)"""
+    )
+    # Collected first, or Spark would treat its values as constants.
+    details = spark.createDataFrame(details.collect(), details.schema)
+    merged = refined.merge_credits(local, refined.prepare_api_credits(details))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2, plan
+
+
 def test_merge_keeps_every_pair_and_prefers_api_values(spark):
     cols = refined.SHARED_COLUMNS
     local_schema = ", ".join(
