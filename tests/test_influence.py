@@ -51,3 +51,17 @@ def test_without_animations(spark):
     df = spark.createDataFrame([("t", "a", ["Drama"])], "id string, artist_name string, genre array<string>")
     assert [tuple(r) for r in influence.artist_influence(df).collect()] == [("a", 1, 0.0)]
     assert influence.artist_influence(df.limit(0)).count() == 0
+
+
+def test_passes_do_not_move_the_credits_again(spark):
+    rows = [(f"title number {i}", f"artist number {(i * 7 + j) % 900}", ["Animation"]) for i in range(3000) for j in range(8)]
+    df = spark.createDataFrame(rows, "id string, artist_name string, genre array<string>")
+    store = spark.sparkContext._jsc.sc().statusStore()
+
+    def shuffled() -> int:
+        stages = store.stageList(None, False, False, spark.sparkContext._gateway.new_array(spark._jvm.double, 0), None)
+        return sum(stages.apply(i).shuffleWriteBytes() for i in range(stages.size()))
+
+    before = shuffled()
+    influence.artist_influence(df).collect()
+    assert shuffled() - before < 6_000_000
