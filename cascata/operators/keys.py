@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from cascata.session import checkpoint_root
 
 
+# Wide rows take some 100 MB at this number.
+ROWS_PER_TASK = 250_000
+
+
 def _order_columns(order_by: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
 
@@ -34,9 +38,9 @@ def assign_dense_ids(
     """Number rows 1..N without gaps in ``order_by`` order (NULL first by default).
 
     Same result as ``row_number() over (order by ...)`` for any partitioning
-    of the input, but computed in parallel.  Without ``partitions``, adaptive
-    execution merges small range partitions, so a short dimension takes few
-    tasks and a long table as many as the session's shuffle partitions.
+    of the input, but computed in parallel.  Without ``partitions``, there are as
+    many tasks as keep ``ROWS_PER_TASK`` rows each, so that each sorts its rows in
+    memory however long the table is.
     """
     spark = df.sparkSession
     order = _order_columns(order_by)
@@ -48,7 +52,7 @@ def assign_dense_ids(
     # that produces it runs once, not once per pass.
     source = df.withColumn(tie, F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
     ranged = (
-        source.repartitionByRange(*([partitions] if partitions else []), *order, F.col(tie))
+        source.repartitionByRange(partitions or source.count() // ROWS_PER_TASK + 1, *order, F.col(tie))
         .sortWithinPartitions(*order, F.col(tie))
         .checkpoint(eager=True)
     )

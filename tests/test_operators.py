@@ -219,3 +219,11 @@ def test_land_raw_writes_once(spark, scratch):
     assert path.endswith("raw/sales/parquet/daily/2024/01/02")
     assert os.path.exists(os.path.join(path, "_SUCCESS"))
     assert spark.read.parquet(path).count() == 1
+
+
+def test_long_tables_are_numbered_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("cascata.operators.keys.ROWS_PER_TASK", 50)
+    numbered = assign_dense_ids(spark.range(1000).select((F.lit(1000) - F.col("id")).alias("v")), ["v"])
+    tasks = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) >= 15 and max(r["count"] for r in tasks) <= 200
+    assert numbered.filter("id <> v").count() == 0
