@@ -30,7 +30,7 @@ from cascata.functions.nested import flatten_credits
 from cascata.operators.keys import assign_dense_ids, assign_ids_per_group, connected_components
 from cascata.operators.relational import bounded_broadcast
 from cascata.plans.lake import trusted_details_table, trusted_local_table
-from cascata.session import fresh_folder
+from cascata.session import checkpoint_root, fresh_folder
 from cascata.sources.files import table_version
 from cascata.sources.sinks import register_tables, write_warehouse
 
@@ -97,7 +97,11 @@ def filter_local_credits(trusted_local: DataFrame, include: str = "Animation", e
 
 def prepare_local_credits(trusted_local: DataFrame) -> DataFrame:
     """Local credits at the star's grain: one row per genre and per occupation."""
-    kept = filter_local_credits(trusted_local)
+    return explode_local_credits(filter_local_credits(trusted_local))
+
+
+def explode_local_credits(kept: DataFrame) -> DataFrame:
+    """One row per genre and per occupation of the filtered local credits."""
     exploded = kept.withColumn("__genre", F.explode("genre")).withColumn(
         "__occupation", F.explode_outer("occupation")
     )
@@ -145,9 +149,17 @@ def stack_api_credits(trusted_details: DataFrame) -> DataFrame:
     return stacked.drop("person_popularity")
 
 
+def distinct_api_credits(stacked: DataFrame) -> DataFrame:
+    return _distinct_credits(stacked, "person_name")
+
+
 def prepare_api_credits(trusted_details: DataFrame) -> DataFrame:
     """API credits at the star's grain: one row per genre (kept when missing) and country."""
-    distinct = _distinct_credits(stack_api_credits(trusted_details), "person_name")
+    return explode_api_credits(distinct_api_credits(stack_api_credits(trusted_details)))
+
+
+def explode_api_credits(distinct: DataFrame) -> DataFrame:
+    """One row per genre (kept when missing) and country of the distinct API credits."""
     exploded = distinct.withColumn("__genre", F.explode_outer("genres")).withColumn(
         "__country", F.explode("origin_country")
     )
@@ -457,18 +469,22 @@ def credit_merge_match_report(unified: DataFrame) -> DataFrame:
 
 
 def refined_row_audit(spark: SparkSession, root: str, star: Star) -> DataFrame:
-    """Row counts before and after each cleaning, explode and merge step."""
+    """Row counts before and after each cleaning, explode and merge step.
+
+    The distinct credits of each source are kept while they are counted before and after exploding.
+    """
+    checkpoint_root(spark)
     trusted_local = trusted_local_table(spark, root)
-    details = trusted_details_table(spark, root)
-    stacked = stack_api_credits(details)
+    stacked = stack_api_credits(trusted_details_table(spark, root))
+    local, api = filter_local_credits(trusted_local).persist(), distinct_api_credits(stacked).persist()
     unified = star.table(spark, "unified_credits")
     stages = [
         ("local_input", trusted_local),
-        ("local_filtered", filter_local_credits(trusted_local)),
-        ("local_exploded", prepare_local_credits(trusted_local)),
+        ("local_filtered", local),
+        ("local_exploded", explode_local_credits(local)),
         ("api_stacked", stacked),
-        ("api_distinct", stacked.distinct()),
-        ("api_exploded", prepare_api_credits(details)),
+        ("api_distinct", api),
+        ("api_exploded", explode_api_credits(api)),
         ("unified", unified),
         ("matched", unified.filter(F.col("has_local") & F.col("has_api"))),
     ]
@@ -476,7 +492,10 @@ def refined_row_audit(spark: SparkSession, root: str, star: Star) -> DataFrame:
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
-    return out
+    counted = out.checkpoint()
+    local.unpersist()
+    api.unpersist()
+    return counted
 
 
 def star_integrity_check(spark: SparkSession, star: Star) -> DataFrame:

@@ -67,3 +67,17 @@ def test_approximate_counts_stay_close(spark, data_root, connections, folder, na
             assert got[key] == value, key
         else:
             assert abs(got[key] - value) <= 0.05 * value, key
+
+
+def test_row_audit_shuffles_each_source_once(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    star = refined.star_for(spark, root)
+    store = spark.sparkContext._jsc.sc().statusStore()
+
+    def shuffled() -> int:
+        stages = store.stageList(None, False, False, spark.sparkContext._gateway.new_array(spark._jvm.double, 0), None)
+        return sum(stages.apply(i).shuffleWriteRecords() for i in range(stages.size()))
+
+    before = shuffled()
+    rows = {r.stage: r.rows for r in refined.refined_row_audit(spark, root, star).collect()}
+    assert shuffled() - before < 1.5 * (rows["local_filtered"] + rows["api_stacked"]), (shuffled() - before, rows)
