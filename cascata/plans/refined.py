@@ -340,9 +340,11 @@ def fact_media_evaluation(
     out = lookup(out, dim_genre, "genre", "genre", "genre_id")
     out = lookup(out, dim_country, "origin_country", "origin_country", "country_id")
     out = lookup(out, dim_occupation, "occupation", "occupation", "occupation_id")
-    out = out.join(media_nodes.select("node", "media_id"), "node", "left")
-    people = dim_people.select(
-        F.col("people_tmdb_id").alias("__p_tmdb"), F.col("people_name").alias("__p_name"), F.col("id").alias("people_id")
+    out = out.join(bounded_broadcast(media_nodes.select("node", "media_id")), "node", "left")
+    people = bounded_broadcast(
+        dim_people.select(
+            F.col("people_tmdb_id").alias("__p_tmdb"), F.col("people_name").alias("__p_name"), F.col("id").alias("people_id")
+        )
     )
     out = out.join(
         people,

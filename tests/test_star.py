@@ -11,6 +11,7 @@ import os
 
 import pytest
 
+from cascata.operators import relational
 from cascata.plans import dashboard, refined
 
 from .compare import assert_same_rows
@@ -81,3 +82,13 @@ def test_row_audit_shuffles_each_source_once(spark, data_root):
     before = shuffled()
     rows = {r.stage: r.rows for r in refined.refined_row_audit(spark, root, star).collect()}
     assert shuffled() - before < 1.5 * (rows["local_filtered"] + rows["api_stacked"]), (shuffled() - before, rows)
+
+
+def test_fact_rows_are_not_sorted_for_large_lookups(spark, data_root, monkeypatch):
+    star = refined.star_for(spark, f"{data_root}/sf0.001")
+    monkeypatch.setattr(relational.bounded_broadcast, "__defaults__", (10,))
+    names = ["unified_credits", "dim_genre", "dim_country", "dim_occupation", "media_nodes", "dim_people", "dim_date"]
+    fact = refined.fact_media_evaluation(*[star.table(spark, n) for n in names])
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert_same_rows(fact.collect(), star.table(spark, "fact_media_evaluation").collect(), "fact")
