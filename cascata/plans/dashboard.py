@@ -246,8 +246,8 @@ def dashboard_dataset(t: StarTables, countries: DataFrame) -> DataFrame:
     rows = (
         t.fact_with("genre", "country", "occupation")
         .join(bounded_broadcast(dates), "release_date", "left")
-        .join(media, "media_id", "left")
-        .join(people, "people_id", "left")
+        .join(bounded_broadcast(media), "media_id", "left")
+        .join(bounded_broadcast(people), "people_id", "left")
     )
     return enrich_geography(rows, countries, "country_code").select(
         F.col("id").alias("fact_id"), "media_id", "title", "type", F.col("complete_date").alias("release_date"), "release_year",
