@@ -50,6 +50,9 @@ MERGE_KEYS = ["title", "genre", "person_name", "character", "occupation"]
 # Those by which both sources are dealt; they don't change when credits are exploded.
 DEALT_KEYS = ["title", "person_name", "character"]
 
+# Credits of both sources in a task of the merge; exploding gives some four rows for each.
+CREDITS_PER_TASK = 50_000
+
 # Columns both sources describe; the API value wins when a row has an API side.
 SHARED_COLUMNS = [
     "imdb_id", "title", "release_date", "end_date", "minute_duration", "genre", "vote_average",
@@ -78,26 +81,30 @@ STAR_TABLES = [
 # ---------------------------------------------------------------------------
 
 
-def _distinct_credits(credits: DataFrame, person: str) -> DataFrame:
+def _distinct_credits(credits: DataFrame, person: str, tasks: int | None = None) -> DataFrame:
     """Distinct rows, dealt by ``title_key``, ``person_key`` and character.
 
     Both sources are dealt alike, on columns that every match shares, so the merge finds its
-    rows in place and needn't shuffle the many more rows that exploding gives.
+    rows in place and needn't shuffle the many more rows that exploding gives.  ``tasks`` must
+    then be the same for both; without it the session decides.
     """
     keyed = credits.withColumns({"title_key": F.lower("title"), "person_key": F.lower(person)})
-    return keyed.repartition("title_key", "person_key", "character").distinct()
+    dealt = ["title_key", "person_key", "character"]
+    return (keyed.repartition(tasks, *dealt) if tasks else keyed.repartition(*dealt)).distinct()
 
 
-def filter_local_credits(trusted_local: DataFrame, include: str = "Animation", exclude: str = "Adult") -> DataFrame:
+def filter_local_credits(
+    trusted_local: DataFrame, include: str = "Animation", exclude: str = "Adult", tasks: int | None = None
+) -> DataFrame:
     """Required fields present, distinct rows, ``include`` genre without ``exclude``."""
     required = trusted_local.dropna(how="any", subset=["id", "title", "genre", "artist_name"])
-    distinct = _distinct_credits(required.select(*LOCAL_DISTINCT_COLUMNS), "artist_name")
+    distinct = _distinct_credits(required.select(*LOCAL_DISTINCT_COLUMNS), "artist_name", tasks)
     return distinct.filter(F.array_contains("genre", include) & ~F.array_contains("genre", exclude))
 
 
-def prepare_local_credits(trusted_local: DataFrame) -> DataFrame:
+def prepare_local_credits(trusted_local: DataFrame, tasks: int | None = None) -> DataFrame:
     """Local credits at the star's grain: one row per genre and per occupation."""
-    return explode_local_credits(filter_local_credits(trusted_local))
+    return explode_local_credits(filter_local_credits(trusted_local, tasks=tasks))
 
 
 def explode_local_credits(kept: DataFrame) -> DataFrame:
@@ -149,13 +156,13 @@ def stack_api_credits(trusted_details: DataFrame) -> DataFrame:
     return stacked.drop("person_popularity")
 
 
-def distinct_api_credits(stacked: DataFrame) -> DataFrame:
-    return _distinct_credits(stacked, "person_name")
+def distinct_api_credits(stacked: DataFrame, tasks: int | None = None) -> DataFrame:
+    return _distinct_credits(stacked, "person_name", tasks)
 
 
-def prepare_api_credits(trusted_details: DataFrame) -> DataFrame:
+def prepare_api_credits(trusted_details: DataFrame, tasks: int | None = None) -> DataFrame:
     """API credits at the star's grain: one row per genre (kept when missing) and country."""
-    return explode_api_credits(distinct_api_credits(stack_api_credits(trusted_details)))
+    return explode_api_credits(distinct_api_credits(stack_api_credits(trusted_details), tasks))
 
 
 def explode_api_credits(distinct: DataFrame) -> DataFrame:
@@ -386,8 +393,18 @@ class Star:
         return spark.read.parquet(self.paths[name])
 
 
+def merge_tasks(trusted_local: DataFrame, trusted_details: DataFrame) -> int | None:
+    """Tasks that keep the merge's sorts in memory; None if the session's own number does."""
+    people = [F.coalesce(F.size(F.col(f"credits.{part}")), F.lit(0)) for part in ("cast", "crew")]
+    stacked = trusted_details.agg(F.sum(F.greatest(people[0], F.lit(0)) + F.greatest(people[1], F.lit(0)))).first()[0]
+    needed = (trusted_local.count() + (stacked or 0)) // CREDITS_PER_TASK + 1
+    return needed if needed > int(trusted_local.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def prepared_sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return prepare_local_credits(trusted_local_table(spark, root)), prepare_api_credits(trusted_details_table(spark, root))
+    local, details = trusted_local_table(spark, root), trusted_details_table(spark, root)
+    tasks = merge_tasks(local, details)
+    return prepare_local_credits(local, tasks), prepare_api_credits(details, tasks)
 
 
 def build_star(spark: SparkSession, root: str, out: str, register: bool = False) -> Star:

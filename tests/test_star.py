@@ -92,3 +92,14 @@ def test_fact_rows_are_not_sorted_for_large_lookups(spark, data_root, monkeypatc
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert_same_rows(fact.collect(), star.table(spark, "fact_media_evaluation").collect(), "fact")
+
+
+def test_long_sources_are_merged_in_more_tasks(spark, data_root, monkeypatch):
+    monkeypatch.setattr(refined, "CREDITS_PER_TASK", 50)
+    local, api = refined.prepared_sources(spark, f"{data_root}/sf0.001")
+    merged = refined.merge_credits(local, api)
+    # Each source is shuffled once, and the merge finds its rows in place.
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert merged.rdd.getNumPartitions() > 8
+    stored = refined.star_for(spark, f"{data_root}/sf0.001").table(spark, "unified_credits")
+    assert merged.count() == stored.count()
