@@ -7,8 +7,8 @@ Steps, each a DataFrame job:
    the API), filtering and deduplicating *before* exploding so the row growth
    happens last.
 2. ``merge_credits`` matches them on title, genre, person, character and
-   occupation.  Both sources were dealt by title, person and character when
-   they were deduplicated, so the full outer join shuffles nothing again.
+   occupation.  Both sources were dealt by title when they were deduplicated
+   (long titles in parts), so the full outer join shuffles nothing again.
 3. ``unify_credits`` numbers the merged rows 1..N (distributed dense ids).
    The result is stored once and reused.
 4. ``resolve_identities`` finds which titles are the same one (connected
@@ -46,12 +46,14 @@ LOCAL_GENDERS = {"M": "male", "F": "female"}
 API_GENDERS = {1: "female", 2: "male", 3: "non-binary"}
 
 # The credit match keys (plain equality: NULL never matches).
-MERGE_KEYS = ["title", "genre", "person_name", "character", "occupation"]
+MERGE_KEYS = ["title", "person_name", "character", "genre", "occupation"]
 # Those by which both sources are dealt; they don't change when credits are exploded.
-DEALT_KEYS = ["title", "person_name", "character"]
+DEALT_KEYS = ["title", "title_part"]
 
 # Credits of both sources in a task of the merge; exploding gives some four rows for each.
 CREDITS_PER_TASK = 50_000
+# Titles with more credits are dealt in parts of about this size; the merge compares all rows of a part.
+CREDITS_PER_PART = 200
 
 # Columns both sources describe; the API value wins when a row has an API side.
 SHARED_COLUMNS = [
@@ -81,30 +83,49 @@ STAR_TABLES = [
 # ---------------------------------------------------------------------------
 
 
-def _distinct_credits(credits: DataFrame, person: str, tasks: int | None = None) -> DataFrame:
-    """Distinct rows, dealt by ``title_key``, ``person_key`` and character.
+@dataclass(frozen=True)
+class Dealing:
+    """How both credit sources are spread over tasks, so that the merge finds matches in place."""
 
-    Both sources are dealt alike, on columns that every match shares, so the merge finds its
-    rows in place and needn't shuffle the many more rows that exploding gives.  ``tasks`` must
-    then be the same for both; without it the session decides.
+    parts: DataFrame  # ``title_key`` and number of ``parts`` of each long title
+    tasks: int | None  # None: the session's own number
+
+
+def _distinct_credits(credits: DataFrame, person: str, dealing: Dealing | None = None) -> DataFrame:
+    """Distinct rows with lower-cased ``title_key`` and ``person_key``.
+
+    With ``dealing``, rows of a title stay together.  Their many common values then take little
+    room in the shuffle, and the merge needn't shuffle the many more rows that exploding gives.
+    A long title is split by person and character, which every match shares; so are rows without
+    a title, which match nothing.
     """
-    keyed = credits.withColumns({"title_key": F.lower("title"), "person_key": F.lower(person)})
-    dealt = ["title_key", "person_key", "character"]
-    return (keyed.repartition(tasks, *dealt) if tasks else keyed.repartition(*dealt)).distinct()
+    keys = {"title_key": F.lower("title"), "person_key": F.lower(person)}
+    if dealing is None:
+        return credits.repartition("title", person, "character").distinct().withColumns(keys)
+    parts = F.when(F.col("title").isNull(), F.lit(1 << 20)).otherwise(F.coalesce("parts", F.lit(1)))
+    keyed = credits.withColumn("title_key", keys["title_key"]).join(bounded_broadcast(dealing.parts), "title_key", "left")
+    parted = keyed.withColumn("title_part", F.pmod(F.xxhash64(keys["person_key"], "character"), parts)).drop("parts")
+    dealt = ["title_key", "title_part"]
+    spread = parted.repartition(dealing.tasks, *dealt) if dealing.tasks else parted.repartition(*dealt)
+    return spread.distinct().withColumn("person_key", keys["person_key"])
+
+
+def _part_column(credits: DataFrame) -> list[str]:
+    return [c for c in credits.columns if c == "title_part"]
 
 
 def filter_local_credits(
-    trusted_local: DataFrame, include: str = "Animation", exclude: str = "Adult", tasks: int | None = None
+    trusted_local: DataFrame, include: str = "Animation", exclude: str = "Adult", dealing: Dealing | None = None
 ) -> DataFrame:
     """Required fields present, distinct rows, ``include`` genre without ``exclude``."""
     required = trusted_local.dropna(how="any", subset=["id", "title", "genre", "artist_name"])
-    distinct = _distinct_credits(required.select(*LOCAL_DISTINCT_COLUMNS), "artist_name", tasks)
+    distinct = _distinct_credits(required.select(*LOCAL_DISTINCT_COLUMNS), "artist_name", dealing)
     return distinct.filter(F.array_contains("genre", include) & ~F.array_contains("genre", exclude))
 
 
-def prepare_local_credits(trusted_local: DataFrame, tasks: int | None = None) -> DataFrame:
+def prepare_local_credits(trusted_local: DataFrame, dealing: Dealing | None = None) -> DataFrame:
     """Local credits at the star's grain: one row per genre and per occupation."""
-    return explode_local_credits(filter_local_credits(trusted_local, tasks=tasks))
+    return explode_local_credits(filter_local_credits(trusted_local, dealing=dealing))
 
 
 def explode_local_credits(kept: DataFrame) -> DataFrame:
@@ -130,6 +151,7 @@ def explode_local_credits(kept: DataFrame) -> DataFrame:
         "character",
         F.col("kind").alias("type"),
         "ingestion_date",
+        *_part_column(kept),
     )
 
 
@@ -156,13 +178,13 @@ def stack_api_credits(trusted_details: DataFrame) -> DataFrame:
     return stacked.drop("person_popularity")
 
 
-def distinct_api_credits(stacked: DataFrame, tasks: int | None = None) -> DataFrame:
-    return _distinct_credits(stacked, "person_name", tasks)
+def distinct_api_credits(stacked: DataFrame, dealing: Dealing | None = None) -> DataFrame:
+    return _distinct_credits(stacked, "person_name", dealing)
 
 
-def prepare_api_credits(trusted_details: DataFrame, tasks: int | None = None) -> DataFrame:
+def prepare_api_credits(trusted_details: DataFrame, dealing: Dealing | None = None) -> DataFrame:
     """API credits at the star's grain: one row per genre (kept when missing) and country."""
-    return explode_api_credits(distinct_api_credits(stack_api_credits(trusted_details), tasks))
+    return explode_api_credits(distinct_api_credits(stack_api_credits(trusted_details), dealing))
 
 
 def explode_api_credits(distinct: DataFrame) -> DataFrame:
@@ -191,6 +213,7 @@ def explode_api_credits(distinct: DataFrame) -> DataFrame:
         "character",
         "type",
         "ingestion_date",
+        *_part_column(distinct),
     )
 
 
@@ -209,11 +232,10 @@ def merge_credits(local: DataFrame, api: DataFrame, keys: list[str] = MERGE_KEYS
     a = api.withColumn("has_api", F.lit(True)).alias("a")
     has_api = F.coalesce("a.has_api", F.lit(False))
     shared = [F.when(has_api, F.col(f"a.{c}")).otherwise(F.col(f"l.{c}")).alias(c) for c in SHARED_COLUMNS]
+    dealt = DEALT_KEYS if _part_column(local) and _part_column(api) else keys
     # Spark joins without a shuffle only if the rows are dealt by all columns compared with "==".
-    same = [
-        F.col(f"l.{k}") == F.col(f"a.{k}") if k in DEALT_KEYS else F.col(f"l.{k}").between(F.col(f"a.{k}"), F.col(f"a.{k}"))
-        for k in keys
-    ]
+    same = [F.col(f"l.{k}") == F.col(f"a.{k}") for k in dealt]
+    same += [F.col(f"l.{k}").between(F.col(f"a.{k}"), F.col(f"a.{k}")) for k in keys if k not in dealt]
     return l.join(a, same, "full_outer").select(
         *shared,
         *[f"l.{c}" for c in LOCAL_ONLY_COLUMNS],
@@ -393,18 +415,23 @@ class Star:
         return spark.read.parquet(self.paths[name])
 
 
-def merge_tasks(trusted_local: DataFrame, trusted_details: DataFrame) -> int | None:
-    """Tasks that keep the merge's sorts in memory; None if the session's own number does."""
-    people = [F.coalesce(F.size(F.col(f"credits.{part}")), F.lit(0)) for part in ("cast", "crew")]
-    stacked = trusted_details.agg(F.sum(F.greatest(people[0], F.lit(0)) + F.greatest(people[1], F.lit(0)))).first()[0]
-    needed = (trusted_local.count() + (stacked or 0)) // CREDITS_PER_TASK + 1
-    return needed if needed > int(trusted_local.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+def deal_credits(trusted_local: DataFrame, trusted_details: DataFrame) -> Dealing:
+    """Parts that keep the merge's comparisons few, and tasks that keep its sorts in memory."""
+    checkpoint_root(trusted_local.sparkSession)
+    people = [F.greatest(F.coalesce(F.size(F.col(f"credits.{part}")), F.lit(0)), F.lit(0)) for part in ("cast", "crew")]
+    credits = trusted_local.select("title", F.lit(1).alias("n")).union(trusted_details.select("title", people[0] + people[1]))
+    titles = credits.groupBy(F.lower("title").alias("title_key")).agg(F.sum("n").alias("n")).checkpoint()
+    needed = (titles.agg(F.sum("n")).first()[0] or 0) // CREDITS_PER_TASK + 1
+    long = titles.filter((F.col("n") > CREDITS_PER_PART) & F.col("title_key").isNotNull())
+    parts = long.select("title_key", F.ceil(F.col("n") / CREDITS_PER_PART).alias("parts"))
+    own = int(trusted_local.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return Dealing(parts, needed if needed > own else None)
 
 
 def prepared_sources(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     local, details = trusted_local_table(spark, root), trusted_details_table(spark, root)
-    tasks = merge_tasks(local, details)
-    return prepare_local_credits(local, tasks), prepare_api_credits(details, tasks)
+    dealing = deal_credits(local, details)
+    return prepare_local_credits(local, dealing), prepare_api_credits(details, dealing)
 
 
 def build_star(spark: SparkSession, root: str, out: str, register: bool = False) -> Star:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cascata.operators import relational
 from cascata.plans import dashboard, refined
@@ -103,3 +104,21 @@ def test_long_sources_are_merged_in_more_tasks(spark, data_root, monkeypatch):
     assert merged.rdd.getNumPartitions() > 8
     stored = refined.star_for(spark, f"{data_root}/sf0.001").table(spark, "unified_credits")
     assert merged.count() == stored.count()
+
+
+def test_credits_of_a_title_are_dealt_together_unless_it_is_long(spark, monkeypatch):
+    # Titles and people are made up for the test: "long" has 300 credits, each other title has 15.
+    credits = spark.range(600).selectExpr(
+        "if(id < 300, 'Long', concat('Title ', id % 20)) as title", "concat('P', id) as person", "'c' as character"
+    )
+    details = spark.createDataFrame([], "title string, credits struct<cast:array<int>,crew:array<int>>")
+    monkeypatch.setattr(refined, "CREDITS_PER_PART", 30)
+    monkeypatch.setattr(refined, "CREDITS_PER_TASK", 20)
+    dealing = refined.deal_credits(credits, details)
+    assert [tuple(r) for r in dealing.parts.collect()] == [("long", 10)]
+    dealt = refined._distinct_credits(credits, "person", dealing).withColumn("task", F.spark_partition_id())
+    tasks = {r.title_key: (r.tasks, r.rows) for r in dealt.groupBy("title_key").agg(
+        F.count_distinct("task").alias("tasks"), F.count("*").alias("rows")).collect()}
+    long = tasks.pop("long")
+    assert long[0] > 3 and long[1] == 300
+    assert len(tasks) == 20 and set(tasks.values()) == {(1, 15)}
